@@ -57,17 +57,6 @@ FROM raw_book_records
 WHERE make_date(year, month, day) IN (SELECT run_date FROM promote_requests)
 """
 
-# A week promoted, then 2026-03-03 rewritten from its rows before noon
-# (overwrite_date_partitions).
-REWRITTEN_WEEK_SQL = """
-SELECT trim(id, ' ') AS id, trim(title, ' ') AS title, trim(author_fname, ' ') AS author_fname,
-       trim(author_lname, ' ') AS author_lname, trim(isbn, ' ') AS isbn, trim(edition, ' ') AS edition,
-       processing_time, hour, make_date(year, month, day) AS date_partition
-FROM raw_book_records
-WHERE make_date(year, month, day) BETWEEN DATE '2026-03-01' AND DATE '2026-03-07'
-  AND (make_date(year, month, day) <> DATE '2026-03-03' OR hour < 12)
-"""
-
 # Raw-zone dates no request covers, with row counts (unpromoted_days).
 UNREQUESTED_DATES_SQL = """
 SELECT make_date(year, month, day) AS run_date, count(*) AS records
