@@ -39,6 +39,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def parallelism(spark: SparkSession) -> int:
+    return spark.sparkContext.defaultParallelism
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """outbound_xml spread over every core before the per-document parse."""
+    return topics.spread_rows(read_table(spark, data_dir, "outbound_xml"), parallelism(spark))
+
+
 def declared(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "declared_schemas")
 
@@ -47,8 +56,17 @@ def declared_version(spark: SparkSession, data_dir: str, name: str, version: int
     return schemas.declared_fields(declared(spark, data_dir), name, version)
 
 
-def messages(spark: SparkSession, data_dir: str, topic: str | None = None, streaming: bool = False) -> DataFrame:
-    return topics.read_topic(spark, table_path(data_dir, "topic_messages"), topic, streaming=streaming)
+def messages(
+    spark: SparkSession, data_dir: str, topic: str | None = None, streaming: bool = False, parse: bool = True
+) -> DataFrame:
+    """The feed's topic records; when they will be parsed, read on every core."""
+    return topics.read_topic(
+        spark,
+        table_path(data_dir, "topic_messages"),
+        topic,
+        streaming=streaming,
+        min_partitions=parallelism(spark) if parse else None,
+    )
 
 
 def _book_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +81,17 @@ def _book_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _written(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new table under the checkpoint folder and read it back.
+
+    Used where a plan would otherwise reach the same parse from two branches (a
+    join of records with their own aggregate): the documents are parsed once and
+    the lineage is cut, so a lost executor does not re-parse them."""
+    path = f"{new_work_dir(spark, purpose)}/table"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------------------
 # Schemas and validation
 
@@ -107,12 +136,14 @@ def declared_schema_problems(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's payload as UTF-8 text, flagging invalid UTF-8."""
-    return records.decode_payload(messages(spark, data_dir)).select("topic", "partition", "offset", "text", "valid_utf8")
+    return records.decode_payload(messages(spark, data_dir, parse=False)).select(
+        "topic", "partition", "offset", "text", "valid_utf8"
+    )
 
 
 def invalid_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose payload is missing or not valid UTF-8, once per message."""
-    msgs = records.decode_payload(messages(spark, data_dir))
+    msgs = records.decode_payload(messages(spark, data_dir, parse=False))
     problem = F.when(F.col("value").isNull(), F.lit("null")).when(~F.col("valid_utf8"), F.lit("invalid_utf8"))
     return (
         msgs.select("topic", "partition", "offset", "timestamp", problem.alias("problem"))
@@ -133,12 +164,12 @@ def malformed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stamp_processing_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages with processing_time added, the clock being each message's timestamp."""
-    return records.stamp_processing_time(messages(spark, data_dir), clock=F.col("timestamp"))
+    return records.stamp_processing_time(messages(spark, data_dir, parse=False), clock=F.col("timestamp"))
 
 
 def hour_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC year, month, day and hour of each message's processing time."""
-    stamped = records.stamp_processing_time(messages(spark, data_dir), clock=F.col("timestamp"))
+    stamped = records.stamp_processing_time(messages(spark, data_dir, parse=False), clock=F.col("timestamp"))
     return records.with_hour_partitions(stamped).select(
         "topic", "partition", "offset", "processing_time", *HOUR_COLUMNS
     )
@@ -148,7 +179,7 @@ def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to catalog-books from the earliest offset, as a stream; the
     records land in a Parquet sink and are read back."""
     work = new_work_dir(spark, "read-topic")
-    stream = messages(spark, data_dir, BOOKS_TOPIC, streaming=True)
+    stream = messages(spark, data_dir, BOOKS_TOPIC, streaming=True, parse=False)
     q = (
         stream.writeStream.format("parquet")
         .option("path", f"{work}/records")
@@ -173,25 +204,25 @@ def read_topic_from_offsets(spark: SparkSession, data_dir: str, start_offset: in
 
 def xml_path_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outbound document as a map from element path to element text."""
-    docs = read_table(spark, data_dir, "outbound_xml")
+    docs = read_documents(spark, data_dir)
     return documents.with_path_map(docs, "xml_content").select("doc_id", documents.FIELDS)
 
 
 def xml_path_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outbound document's paths and texts in long form."""
-    docs = read_table(spark, data_dir, "outbound_xml")
+    docs = read_documents(spark, data_dir)
     return documents.path_pairs(documents.with_path_map(docs.select("doc_id", "xml_content"), "xml_content"), ["doc_id"])
 
 
 def discover_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Element paths with non-blank text somewhere in outbound_xml."""
-    docs = read_table(spark, data_dir, "outbound_xml").select("xml_content")
+    docs = read_documents(spark, data_dir).select("xml_content")
     return documents.discover_paths(documents.with_path_map(docs, "xml_content"))
 
 
 def flatten_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """outbound_xml as one string column per discovered path."""
-    docs = read_table(spark, data_dir, "outbound_xml")
+    docs = read_documents(spark, data_dir)
     return documents.flatten_inferred(
         spark, docs, "xml_content", ["doc_id", "created_at"], new_work_dir(spark, "flatten-inferred")
     )
@@ -200,13 +231,13 @@ def flatten_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_declared(spark: SparkSession, data_dir: str) -> DataFrame:
     """outbound_xml flattened to the columns of book v2."""
     fields = declared_version(spark, data_dir, "book", 2)
-    docs = documents.with_path_map(read_table(spark, data_dir, "outbound_xml"), "xml_content")
+    docs = documents.with_path_map(read_documents(spark, data_dir), "xml_content")
     return documents.project_declared(docs, fields, keep=["doc_id", "created_at"])
 
 
 def normalize_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outbound document re-serialised in normal form, when well-formed."""
-    docs = read_table(spark, data_dir, "outbound_xml").select("doc_id", "xml_content")
+    docs = read_documents(spark, data_dir).select("doc_id", "xml_content")
     return documents.with_normal_form(docs, "xml_content").select("doc_id", "xml", "well_formed")
 
 
@@ -232,7 +263,7 @@ def quarantine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """outbound_xml rows that are null or not well-formed, set aside in a
     quarantine table; good rows are written on unchanged."""
     work = new_work_dir(spark, "quarantine-documents")
-    docs = read_table(spark, data_dir, "outbound_xml")
+    docs = read_documents(spark, data_dir)
     checked_path = f"{work}/checked"
     documents.with_document_error(docs, "xml_content").write.parquet(checked_path)
     good, bad = documents.split_documents(spark.read.parquet(checked_path))
@@ -294,7 +325,8 @@ def clean_records_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """catalog-books messages that repeat the record of an earlier message."""
-    return dedup.redeliveries(_book_records(spark, data_dir), BOOK_KEYS)
+    recs = _book_records(spark, data_dir).select("topic", "partition", "offset", "timestamp", *BOOK_KEYS)
+    return dedup.redeliveries(_written(spark, recs, "redelivered"), BOOK_KEYS)
 
 
 def dedup_state_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,7 +337,8 @@ def dedup_state_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book records a one-hour watermark on processing time drops as late,
     taking each partition's offset order as arrival order."""
-    recs = _book_records(spark, data_dir).dropDuplicates(["topic", "partition", "offset"])
+    recs = _book_records(spark, data_dir).select("topic", "partition", "offset", "processing_time", *BOOK_KEYS)
+    recs = _written(spark, recs, "late-messages").dropDuplicates(["topic", "partition", "offset"])
     return dedup.behind_watermark(recs).select(
         "topic", "partition", "offset", "processing_time", "watermark", *BOOK_KEYS
     )
@@ -316,7 +349,7 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_opener(spark: SparkSession, location: str, topic: str):
-    return lambda: topics.read_topic(spark, location, topic, streaming=True)
+    return lambda: topics.read_topic(spark, location, topic, streaming=True, min_partitions=parallelism(spark))
 
 
 def _ingest(

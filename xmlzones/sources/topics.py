@@ -74,6 +74,7 @@ def read_topic(
     streaming: bool = False,
     starting_offsets: StartingOffsets = "earliest",
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     kafka_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Subscribe to ``topic`` and return its records with the message columns.
@@ -81,7 +82,10 @@ def read_topic(
     ``location`` is the bootstrap servers for Kafka or the topic folder (or file)
     for the file transport.  ``starting_offsets`` is ``"earliest"``, one offset for
     every partition, or a map from partition to offset; offsets are inclusive.
-    ``topic=None`` reads every topic in the location.
+    ``topic=None`` reads every topic in the location.  ``min_partitions`` asks for
+    at least that many read tasks (Kafka splits offset ranges; the file transport
+    spreads rows when its files give fewer splits), so the parse that usually
+    follows runs on every core.
     """
     if transport == "kafka":
         reader = spark.readStream if streaming else spark.read
@@ -89,6 +93,8 @@ def read_topic(
         if topic is None:
             raise ValueError("the Kafka transport needs a topic")
         reader = reader.option("subscribe", topic)
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         if isinstance(starting_offsets, Mapping):
             import json
 
@@ -116,7 +122,19 @@ def read_topic(
     cond = _offset_filter(starting_offsets)
     if cond is not None:
         df = df.where(cond)
-    return df.select(*MESSAGE_COLUMNS)
+    df = df.select(*MESSAGE_COLUMNS)
+    if min_partitions:
+        df = df.repartition(min_partitions) if streaming else spread_rows(df, min_partitions)
+    return df
+
+
+def spread_rows(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Round-robin the rows of a batch DataFrame over ``min_partitions`` tasks when
+    its scan yields fewer splits (a few large files or row groups); otherwise leave
+    the plan without a shuffle."""
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
 
 
 def to_messages(
