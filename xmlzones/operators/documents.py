@@ -104,14 +104,21 @@ def flatten_inferred(
     text: str,
     keep: list[str],
     work_dir: str,
+    *,
+    well_formed_only: bool = False,
 ) -> DataFrame:
     """Flatten an XML column into one string column per discovered path.
 
     Discovery must see the whole table before any column is known, so documents
     are parsed once into a Parquet table under ``work_dir``; discovery and the
-    projection both read that table instead of parsing again."""
+    projection both read that table instead of parsing again.  Null or malformed
+    documents give nulls in every path column, or are left out with
+    ``well_formed_only``."""
     parsed_path = f"{work_dir}/parsed"
-    with_path_map(df.select(*keep, text), text).select(*keep, FIELDS).write.mode("overwrite").parquet(parsed_path)
+    parsed = with_path_map(df.select(*keep, text), text)
+    if well_formed_only:
+        parsed = parsed.where(F.col(ERROR).isNull())
+    parsed.select(*keep, FIELDS).write.mode("overwrite").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     columns = collect_paths(discover_paths(parsed))
     return project_paths(parsed, columns, keep)

@@ -25,7 +25,7 @@ from xmlzones.sources.zones import PROCESSED_PARTITION, overwrite_date_partition
 
 log = logging.getLogger(__name__)
 
-# Most files written per date (the reference layout caps each date at eight).
+# Most files written per date: the processed zone keeps each date in at most eight files.
 MAX_FILES_PER_DATE = 8
 DATE_PARTS = ["year", "month", "day"]
 
@@ -59,10 +59,12 @@ def prepare_promotion(raw: DataFrame, run_dates: list[dt.date] | None, expected:
 def spread_for_write(df: DataFrame, max_files_per_date: int = MAX_FILES_PER_DATE) -> DataFrame:
     """Spread each date over at most ``max_files_per_date`` writer tasks.
 
-    Rows are hash-partitioned by (date, slot) where the slot cycles within each
-    input task, so a date never gets more files than slots while the scan keeps
-    its full parallelism and a large date is still written by several tasks."""
-    slot = F.pmod(F.monotonically_increasing_id(), F.lit(max_files_per_date))
+    Rows are hash-partitioned by (date, slot), where the slot is a hash of the
+    row's own values.  A date never gets more files than slots, the scan keeps its
+    full parallelism, and a large date is still written by several tasks.  The
+    slot is deterministic, so a map task re-run after a lost executor sends every
+    row to the same place again."""
+    slot = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(max_files_per_date))
     return df.repartition(F.col(PROCESSED_PARTITION), slot)
 
 
