@@ -157,3 +157,25 @@ def test_raw_records_encode_law(spark, table_dir):
                 assert m[k] == r[k].replace("\r\n", "\n").replace("\r", "\n")
                 checked += 1
     assert checked > 0
+
+
+def test_topic_load_report(spark, table_dir):
+    msgs = bf.load(table_dir, "topic_messages")
+    msgs["k"] = [None if k is None else bytes(k).decode() for k in msgs.key]
+    expected = {}
+    for (topic, part), g in msgs.groupby(["topic", "partition"]):
+        counts = g.k.fillna("\0null").value_counts()
+        top = counts.max()
+        expected[(topic, part)] = (len(g), len(counts), top)
+    got = {(r.topic, r.partition): (r.messages, r.keys, r.top_key_messages) for r in jobs.topic_load_report(spark, table_dir).collect()}
+    assert got == expected
+
+
+def test_raw_zone_file_report(spark, sf001):
+    report = jobs.raw_zone_file_report(spark, sf001).collect()
+    assert all(r.files >= 1 and r.rows >= 1 for r in report)
+    hours = {(r.year, r.month, r.day, r.hour) for r in report}
+    recs = bf.book_records(sf001)
+    triples = {(t, f, l) for t, f, l in zip(recs.title, recs.author_fname, recs.author_lname)}
+    assert sum(r.rows for r in report) == len(triples)
+    assert len(hours) == len(report)

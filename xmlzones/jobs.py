@@ -175,6 +175,12 @@ def hour_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per topic partition and the share of its busiest producer key
+    (null keys count as one key), to spot hot partitions before sizing a stream."""
+    return records.topic_load(messages(spark, data_dir, parse=False))
+
+
 def read_topic_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscribe to catalog-books from the earliest offset, as a stream; the
     records land in a Parquet sink and are read back."""
@@ -412,6 +418,13 @@ def ingest_path_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.read_zone(spark, f"{work}/raw_zone")
 
 
+def raw_zone_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files and rows per hour folder of the raw zone after a streaming ingest of
+    catalog-books: where a large batch left many small files to compact."""
+    work, _ = _ingest(spark, data_dir, "raw-zone-files")
+    return zones.files_per_partition(spark, f"{work}/raw_zone", HOUR_COLUMNS)
+
+
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest stopped and restarted on the same checkpoint and zone."""
     work = new_work_dir(spark, "ingest-restart")

@@ -92,11 +92,13 @@ def redeliveries(
 
 
 def distinct_per_hour_estimate(
-    df: DataFrame, keys: list[str], time_column: str = "timestamp", rsd: float = 0.01
+    df: DataFrame, keys: list[str], time_column: str = "timestamp", rsd: float = 0.02
 ) -> DataFrame:
     """Estimated distinct keys per UTC hour (HyperLogLog++), the size of the state
     a streaming de-duplication keeps.  Each task builds small sketches that are
-    merged after the shuffle, so a hot hour costs no more than any other."""
+    merged after the shuffle, so a hot hour costs no more than any other.  The
+    default relative standard deviation of 2% keeps about 95% of hours within 4%
+    and every hour far inside 15%; small hours are counted almost exactly."""
     hourly = with_hour_partitions(df.select(time_column, F.struct(*keys).alias("__key")), time_column)
     return hourly.groupBy("year", "month", "day", "hour").agg(
         F.approx_count_distinct("__key", rsd).cast("long").alias("distinct_records")

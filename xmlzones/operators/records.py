@@ -60,3 +60,25 @@ def stamp_run_date(df: DataFrame, run_date: dt.date | str, column: str = "date_p
     the caller, so reruns of one run date agree."""
     day = run_date if isinstance(run_date, dt.date) else dt.date.fromisoformat(str(run_date))
     return df.withColumn(column, F.lit(day))
+
+
+def topic_load(messages: DataFrame) -> DataFrame:
+    """Messages per topic partition, with the partition's busiest producer key
+    and its share.
+
+    Counts are taken per (topic, partition, key) first, with a partial aggregate
+    in each task, so a hot key adds one row per task to the shuffle; the busiest
+    key per partition then comes from ``max_by`` over those counts."""
+    per_key = messages.groupBy("topic", "partition", F.col("key").cast("string").alias("key")).agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+    return (
+        per_key.groupBy("topic", "partition")
+        .agg(
+            F.sum("messages").alias("messages"),
+            F.count(F.lit(1)).alias("keys"),
+            F.max_by("key", F.struct("messages", F.coalesce("key", F.lit("")))).alias("top_key"),
+            F.max("messages").alias("top_key_messages"),
+        )
+        .withColumn("top_key_share", F.col("top_key_messages") / F.col("messages"))
+    )

@@ -27,6 +27,8 @@ log = logging.getLogger(__name__)
 
 # Most files written per date: the processed zone keeps each date in at most eight files.
 MAX_FILES_PER_DATE = 8
+# A request log holds about one request per day; more rows than this is not one.
+MAX_REQUESTS = 100_000
 DATE_PARTS = ["year", "month", "day"]
 
 
@@ -128,7 +130,9 @@ def replay_requests(
     """Run one promotion per request, in ``requested_at`` order (ties by
     ``run_id``).  The request log is a small control table read on the driver;
     each promotion is a distributed job over the raw zone."""
-    ordered = requests.select("run_id", "run_date").orderBy("requested_at", "run_id").collect()
+    ordered = requests.select("run_id", "run_date").orderBy("requested_at", "run_id").limit(MAX_REQUESTS + 1).collect()
+    if len(ordered) > MAX_REQUESTS:
+        raise ValueError(f"more than {MAX_REQUESTS} promotion requests in one replay")
     reports = []
     for r in ordered:
         report = promote_day(spark, raw_zone, processed_zone, r.run_date, expected)

@@ -89,12 +89,19 @@ def overwrite_date_partitions(df: DataFrame, zone_path: str, partition_column: s
 
 
 def files_per_partition(
-    spark: SparkSession, zone_path: str, partition_column: str = PROCESSED_PARTITION
+    spark: SparkSession, zone_path: str, partition_column: str | list[str] = PROCESSED_PARTITION
 ) -> DataFrame:
-    """Data files and rows per partition value, from the file metadata column."""
-    return (
+    """Data files and rows per partition value, from the file metadata column.
+
+    Rows are counted per file first, so the second aggregation sees one row per
+    file whatever the size of a partition."""
+    keys = [partition_column] if isinstance(partition_column, str) else list(partition_column)
+    per_file = (
         read_zone(spark, zone_path)
-        .select(partition_column, F.col("_metadata.file_path").alias("file"))
-        .groupBy(partition_column)
-        .agg(F.count_distinct("file").cast("int").alias("files"), F.count(F.lit(1)).alias("rows"))
+        .select(*keys, F.col("_metadata.file_path").alias("file"))
+        .groupBy(*keys, "file")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return per_file.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("int").alias("files"), F.sum("rows").cast("long").alias("rows")
     )
