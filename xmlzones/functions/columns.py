@@ -106,27 +106,36 @@ def utc_iso_micros(ts: Column | str) -> Column:
     )
 
 
+def shortest_scientific(x: Column | str) -> Column:
+    """A double in ``d.ddde±XX`` form with the fewest significant digits that
+    read back as the same double (1 to 17 digits, correctly rounded).  Built
+    this way rather than from the JVM's own double-to-text, which does not give
+    the shortest digits for every value on every JDK."""
+    value = _col(x).cast("double")
+    result = None
+    for digits in range(17, 0, -1):
+        candidate = F.format_string(f"%.{digits - 1}e", value)
+        result = candidate if result is None else F.when(candidate.cast("double") == value, candidate).otherwise(result)
+    return F.when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), value.cast("string")).otherwise(result)
+
+
 def plain_decimal(x: Column | str) -> Column:
     """A double as plain decimal text: shortest round-trip digits, no exponent,
-    at least one digit after the point.
-
-    Spark's cast gives the JVM's shortest digits, switching to ``d.dddE±n`` outside
-    [1e-3, 1e7); the exponent form is rewritten by moving the point.
-    """
-    text = _col(x).cast("string")
-    pattern = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
-    is_exp = text.rlike(pattern)
+    at least one digit after the point (``25.99``, ``56770000.5``, ``0.001``)."""
+    text = shortest_scientific(x)
+    pattern = r"^(-?)(\d)(?:\.(\d+))?e([+-]\d+)$"
+    is_sci = text.rlike(pattern)
     sign = F.regexp_extract(text, pattern, 1)
     frac = F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", "")
     digits = F.concat(F.regexp_extract(text, pattern, 2), frac)
     exp = F.regexp_extract(text, pattern, 4).cast("int")
     n_digits = F.length(digits)
     int_len = exp + F.lit(1)
-    # Positive exponent: the point moves right by exp places.
+    # Non-negative exponent: the point moves right by exp places.
     plain_pos = F.when(
         n_digits > int_len,
         F.concat(sign, digits.substr(F.lit(1), int_len), F.lit("."), digits.substr(int_len + 1, n_digits)),
     ).otherwise(F.concat(sign, F.rpad(digits, int_len, "0"), F.lit(".0")))
     # Negative exponent: zeros between the point and the digits.
     plain_neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - F.lit(1)), digits)
-    return F.when(~is_exp, text).when(exp >= 0, plain_pos).otherwise(plain_neg)
+    return F.when(~is_sci, text).when(exp >= 0, plain_pos).otherwise(plain_neg)
