@@ -426,11 +426,12 @@ def raw_zone_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ingest stopped and restarted on the same checkpoint and zone."""
+    """The ingest stopped and restarted on the same checkpoint and zone.  The
+    restart must read nothing again; the job raises if it does."""
     work = new_work_dir(spark, "ingest-restart")
     fields = declared_version(spark, data_dir, "book", 1)
     opener = _stream_opener(spark, table_path(data_dir, "topic_messages"), BOOKS_TOPIC)
-    for _ in range(2):
+    runs = [
         ingest.run_ingest(
             opener,
             f"{work}/raw_zone",
@@ -439,6 +440,10 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             clock=F.col("timestamp"),
             quarantine=f"{work}/quarantine",
         )
+        for _ in range(2)
+    ]
+    if runs[1].rows_read():
+        raise RuntimeError(f"the restarted ingest read {runs[1].rows_read()} rows again")
     return zones.read_zone(spark, f"{work}/raw_zone")
 
 
@@ -494,10 +499,11 @@ def publish_documents_job(spark: SparkSession, data_dir: str, topic: str = DEFAU
 
 def publish_documents_stream(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
     """outbound_xml published as a stream on a 10-second trigger, then restarted
-    on its checkpoint (which publishes nothing new)."""
+    on its checkpoint, which must publish nothing new (the job raises if it does)."""
     work = new_work_dir(spark, "publish-stream")
     source = table_path(data_dir, "outbound_xml")
     schema = read_table(spark, data_dir, "outbound_xml").schema
+    published = []
     for _ in range(2):
         docs = spark.readStream.schema(schema).parquet(topics._file_glob(source))
         q = start_document_stream(docs, "xml_content", topic, f"{work}/topic", f"{work}/checkpoint")
@@ -505,6 +511,9 @@ def publish_documents_stream(spark: SparkSession, data_dir: str, topic: str = DE
             q.processAllAvailable()
         finally:
             q.stop()
+        published.append(sum(int(p.get("numInputRows", 0)) for p in q.recentProgress))
+    if published[1]:
+        raise RuntimeError(f"the restarted publisher sent {published[1]} documents again")
     return _read_back(spark, f"{work}/topic")
 
 

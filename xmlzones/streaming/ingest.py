@@ -127,6 +127,10 @@ class IngestRun:
     quarantine: str | None
     queries: list[StreamingQuery] = field(default_factory=list)
 
+    def rows_read(self) -> int:
+        """Input rows the queries of this run read, summed over their batches."""
+        return sum(int(p.get("numInputRows", 0)) for q in self.queries for p in q.recentProgress)
+
     def await_all(self) -> None:
         """Wait for every query; stop the others and raise if one fails."""
         try:
