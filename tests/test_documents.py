@@ -77,3 +77,26 @@ def test_parse_runs_once_per_document(spark, sf001):
     )
     plan = parsed._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+def test_jvm_flatten_agrees_on_regular_documents(spark, table_dir):
+    from xmlzones.operators import encode, schemas
+
+    catalog = spark.read.parquet(f"{table_dir}/book_catalog.parquet")
+    docs = catalog.select("book_id", encode.encode_rows(catalog, "book").alias("xml")).where("xml IS NOT NULL")
+    fields = [
+        schemas.DeclaredField(1, "title", "string"),
+        schemas.DeclaredField(2, "author/fname", "string"),
+        schemas.DeclaredField(3, "author/lname", "string"),
+        schemas.DeclaredField(4, "isbn", "string"),
+    ]
+    exact = documents.project_declared(documents.with_path_map(docs, "xml"), fields, keep=["book_id"])
+    fast = documents.flatten_declared_in_jvm(docs, "xml", fields, keep=["book_id"])
+    cols = ["book_id", "title", "author_fname", "author_lname", "isbn"]
+    assert bf.spark_rows(fast, cols) == bf.spark_rows(exact, cols)
+    assert operators_in(fast, "ArrowEvalPython") == 0
+
+
+def operators_in(df, name: str) -> int:
+    plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return sum(1 for line in plan.splitlines() if line.startswith("(") and line.split(") ", 1)[-1].startswith(name))

@@ -68,6 +68,8 @@ def _ingest(args) -> None:
             streaming=True,
             starting_offsets=args.starting_offsets,
             min_partitions=args.min_partitions,
+            max_offsets_per_trigger=args.max_offsets_per_trigger,
+            max_files_per_trigger=args.max_files_per_trigger,
         )
 
     run = ingest.start_ingest(
@@ -123,6 +125,8 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--topic-location", required=True)
     i.add_argument("--starting-offsets", default="earliest")
     i.add_argument("--min-partitions", type=int, default=None)
+    i.add_argument("--max-offsets-per-trigger", type=int, default=None, help="Kafka: most records per micro-batch")
+    i.add_argument("--max-files-per-trigger", type=int, default=None, help="files: most files per micro-batch")
     i.add_argument("--declared", help="declared_schemas table")
     i.add_argument("--schema", help="NAME:VERSION of the declared schema; omit to store path maps")
     i.add_argument("--raw-zone", required=True)

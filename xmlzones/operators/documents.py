@@ -149,3 +149,49 @@ def split_documents(checked: DataFrame, error: str = ERROR) -> tuple[DataFrame,
     good = checked.where(F.col(error).isNull()).drop(error)
     bad = checked.where(F.col(error).isNotNull())
     return good, bad
+
+
+# from_xml options that keep text as the path-map rules read it: surrounding
+# white space kept, an empty element read as null, bad documents set to null.
+FROM_XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "nullValue": "", "mode": "PERMISSIVE"}
+
+
+def declared_struct_ddl(declared: list[DeclaredField]) -> str:
+    """The nested struct a declared schema describes, as DDL: fields sharing a
+    parent become one struct, in ordinal order."""
+    tree: dict = {}
+    for f in sorted(declared, key=lambda f: f.ordinal):
+        node = tree
+        for part in f.parts[:-1]:
+            node = node.setdefault(part, {})
+        node[f.parts[-1]] = f.data_type
+
+    def render(node: dict, nested: bool) -> str:
+        sep = ": " if nested else " "
+        items = []
+        for name, child in node.items():
+            quoted = "`" + name.replace("`", "``") + "`"
+            kind = f"struct<{render(child, True)}>" if isinstance(child, dict) else child
+            items.append(f"{quoted}{sep}{kind}")
+        return ", ".join(items)
+
+    return render(tree, False)
+
+
+def flatten_declared_in_jvm(df: DataFrame, text: str, declared: list[DeclaredField], keep: list[str]) -> DataFrame:
+    """Declared columns read with Spark's built-in ``from_xml``, with no Python.
+
+    The fast path for regular documents; it differs from the path-map rules on
+    irregular ones: tag names match ignoring case, a default namespace is dropped,
+    a repeated container keeps only its last copy, markup inside a string field
+    is kept as text, and trailing junk or an undeclared prefix is accepted.  Use
+    :func:`project_declared` over :func:`with_path_map` for the exact rules."""
+    doc = F.from_xml(F.col(text), declared_struct_ddl(declared), FROM_XML_OPTIONS)
+    parsed = df.select(*keep, doc.alias("__doc"))
+    cols = []
+    for f in declared:
+        c = F.col("__doc")
+        for part in f.parts:
+            c = c.getField(part)
+        cols.append(c.alias(f.column))
+    return parsed.select(*keep, *cols)

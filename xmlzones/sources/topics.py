@@ -74,6 +74,7 @@ def read_topic(
     streaming: bool = False,
     starting_offsets: StartingOffsets = "earliest",
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
     kafka_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
@@ -85,7 +86,9 @@ def read_topic(
     ``topic=None`` reads every topic in the location.  ``min_partitions`` asks for
     at least that many read tasks (Kafka splits offset ranges; the file transport
     spreads rows when its files give fewer splits), so the parse that usually
-    follows runs on every core.
+    follows runs on every core.  ``max_offsets_per_trigger`` (Kafka) and
+    ``max_files_per_trigger`` (files) bound the size of one micro-batch, which
+    also bounds how many hour folders one batch writes to.
     """
     if transport == "kafka":
         reader = spark.readStream if streaming else spark.read
@@ -95,6 +98,8 @@ def read_topic(
         reader = reader.option("subscribe", topic)
         if min_partitions:
             reader = reader.option("minPartitions", str(min_partitions))
+        if max_offsets_per_trigger and streaming:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         if isinstance(starting_offsets, Mapping):
             import json
 
