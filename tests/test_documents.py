@@ -100,3 +100,11 @@ def test_jvm_flatten_agrees_on_regular_documents(spark, table_dir):
 def operators_in(df, name: str) -> int:
     plan = df.sparkSession._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     return sum(1 for line in plan.splitlines() if line.startswith("(") and line.split(") ", 1)[-1].startswith(name))
+
+
+def test_case_clashing_paths_cannot_be_stored():
+    import pytest
+
+    documents.check_storable(["id", "title", "processing_time"])
+    with pytest.raises(ValueError, match="case"):
+        documents.check_storable(["Title", "id", "title"])

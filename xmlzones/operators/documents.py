@@ -80,6 +80,19 @@ def collect_paths(paths: DataFrame) -> list[str]:
     return sorted(names)
 
 
+def check_storable(columns: list[str]) -> None:
+    """Raise when discovered columns cannot be stored together: Parquet columns
+    that differ only in case collide under Spark's default resolution."""
+    seen: dict[str, str] = {}
+    clashes = []
+    for c in columns:
+        other = seen.setdefault(c.lower(), c)
+        if other != c:
+            clashes.append((other, c))
+    if clashes:
+        raise ValueError(f"element paths differ only in case and cannot be stored together: {clashes}")
+
+
 def _key_of(column: str) -> str:
     return "" if column == ROOT_TEXT_COLUMN else column
 
@@ -106,6 +119,7 @@ def flatten_inferred(
     work_dir: str,
     *,
     well_formed_only: bool = False,
+    storable: bool = False,
 ) -> DataFrame:
     """Flatten an XML column into one string column per discovered path.
 
@@ -113,7 +127,8 @@ def flatten_inferred(
     are parsed once into a Parquet table under ``work_dir``; discovery and the
     projection both read that table instead of parsing again.  Null or malformed
     documents give nulls in every path column, or are left out with
-    ``well_formed_only``."""
+    ``well_formed_only``.  With ``storable`` the job fails early when two paths
+    differ only in case, as such columns cannot be written to one table."""
     parsed_path = f"{work_dir}/parsed"
     parsed = with_path_map(df.select(*keep, text), text)
     if well_formed_only:
@@ -121,6 +136,8 @@ def flatten_inferred(
     parsed.select(*keep, FIELDS).write.mode("overwrite").parquet(parsed_path)
     parsed = spark.read.parquet(parsed_path)
     columns = collect_paths(discover_paths(parsed))
+    if storable:
+        check_storable(columns + keep)
     return project_paths(parsed, columns, keep)
 
 
