@@ -106,24 +106,48 @@ def utc_iso_micros(ts: Column | str) -> Column:
     )
 
 
-def shortest_scientific(x: Column | str) -> Column:
-    """A double in ``d.ddde±XX`` form with the fewest significant digits that
-    read back as the same double (1 to 17 digits, correctly rounded).  Built
-    this way rather than from the JVM's own double-to-text, which does not give
-    the shortest digits for every value on every JDK."""
+def _digits_chain(value: Column) -> Column:
+    """The fewest significant digits (1 to 17) whose correctly rounded
+    ``d.ddde±XX`` form reads back as ``value``, tried in order of length."""
+
+    def first_that_reads_back(found: Column, digits: Column) -> Column:
+        candidate = F.call_function(
+            "format_string", F.concat(F.lit("%."), (digits - F.lit(1)).cast("string"), F.lit("e")), value
+        )
+        return F.coalesce(found, F.when(candidate.try_cast("double") == value, candidate))
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(17)), F.lit(None).cast("string"), first_that_reads_back)
+
+
+def shortest_decimal_text(x: Column | str) -> Column:
+    """A double as text with the fewest significant digits that read back as the
+    same double.
+
+    The JVM's own text is shortest for almost every value, but not for all on
+    every JDK.  It is kept when one digit fewer does not read back (a correctly
+    rounded shorter form reads back whenever any shorter form does); otherwise the
+    digits are chosen one count at a time.  The result is plain (``25.99``) or
+    scientific (``5.67700005E7``, ``6.749640945984559e+16``)."""
     value = _col(x).cast("double")
-    result = None
-    for digits in range(17, 0, -1):
-        candidate = F.format_string(f"%.{digits - 1}e", value)
-        result = candidate if result is None else F.when(candidate.cast("double") == value, candidate).otherwise(result)
-    return F.when(F.isnan(value) | (F.abs(value) == F.lit(float("inf"))), value.cast("string")).otherwise(result)
+    jvm = value.cast("string")
+    mantissa = F.regexp_extract(jvm, r"^-?([0-9.]+)", 1)
+    significant = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "^0+|0+$", "")
+    n = F.length(significant)
+    fewer = F.call_function("format_string", F.concat(F.lit("%."), (n - F.lit(2)).cast("string"), F.lit("e")), value)
+    fewer_reads_back = F.coalesce(fewer.try_cast("double") == value, F.lit(False))
+    special = F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return (
+        F.when(value.isNull(), F.lit(None).cast("string"))
+        .when(special | (n <= 1) | ~fewer_reads_back, jvm)
+        .otherwise(_digits_chain(value))
+    )
 
 
 def plain_decimal(x: Column | str) -> Column:
     """A double as plain decimal text: shortest round-trip digits, no exponent,
     at least one digit after the point (``25.99``, ``56770000.5``, ``0.001``)."""
-    text = shortest_scientific(x)
-    pattern = r"^(-?)(\d)(?:\.(\d+))?e([+-]\d+)$"
+    text = shortest_decimal_text(x)
+    pattern = r"^(-?)(\d)(?:\.(\d+))?[eE]([+-]?\d+)$"
     is_sci = text.rlike(pattern)
     sign = F.regexp_extract(text, pattern, 1)
     frac = F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", "")
@@ -138,4 +162,9 @@ def plain_decimal(x: Column | str) -> Column:
     ).otherwise(F.concat(sign, F.rpad(digits, int_len, "0"), F.lit(".0")))
     # Negative exponent: zeros between the point and the digits.
     plain_neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - F.lit(1)), digits)
-    return F.when(~is_sci, text).when(exp >= 0, plain_pos).otherwise(plain_neg)
+    # Already plain: drop trailing zeros after the point, keeping one digit.
+    trimmed = F.regexp_replace(text, r"(\.\d*?)0+$", "$1")
+    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.when(text.isNull(), text).when(~is_sci & text.contains("."), plain).when(~is_sci, text).when(
+        exp >= 0, plain_pos
+    ).otherwise(plain_neg)

@@ -14,9 +14,9 @@ Reads always declare the message schema up front and never add columns.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -167,13 +167,12 @@ def to_messages(
     return df.select(*cols)
 
 
-def _file_messages(messages: DataFrame, epoch: int) -> DataFrame:
+def _file_messages(messages: DataFrame, base_offset: int) -> DataFrame:
     """Fill in the broker's columns for the file transport.
 
-    The writing task is the partition.  An offset is ``epoch << 33`` plus the row's
-    place in its task, so offsets rise within a partition and differ between
-    publishes with different epochs (a stream's micro-batch id, or the second of a
-    batch publish)."""
+    The writing task is the partition; offsets start at ``base_offset`` and rise
+    with the row's place in its task, so ``(partition, offset)`` names one
+    message."""
     has_ts = "timestamp" in messages.columns
     row_in_task = F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33)
     return messages.select(
@@ -181,15 +180,21 @@ def _file_messages(messages: DataFrame, epoch: int) -> DataFrame:
         "value",
         "topic",
         F.spark_partition_id().alias("partition"),
-        (F.shiftleft(F.lit(epoch).cast("long"), 33) + row_in_task).alias("offset"),
+        (F.lit(base_offset).cast("long") + row_in_task).alias("offset"),
         (F.col("timestamp") if has_ts else F.current_timestamp()).alias("timestamp"),
         F.lit(CREATE_TIME if has_ts else LOG_APPEND_TIME).alias("timestampType"),
     )
 
 
-def _batch_epoch() -> int:
-    """Seconds since 2024-01-01: the offset epoch of one batch publish."""
-    return int(time.time()) - 1_704_067_200
+def next_offset(spark: SparkSession, location: str) -> int:
+    """One past the highest offset stored in a topic folder (0 for a new topic).
+    Offsets of a new publish start here, as a broker appends after the log end;
+    a folder takes one publisher at a time."""
+    try:
+        top = spark.read.schema(MESSAGE_SCHEMA).parquet(location).agg(F.max("offset")).first()[0]
+    except AnalysisException:
+        return 0
+    return 0 if top is None else int(top) + 1
 
 
 def write_messages(
@@ -213,7 +218,8 @@ def write_messages(
         return
     if transport != "files":
         raise ValueError(f"unknown transport {transport!r}")
-    _file_messages(messages, _batch_epoch()).write.mode("append").parquet(location)
+    base = next_offset(messages.sparkSession, location)
+    _file_messages(messages, base).write.mode("append").parquet(location)
 
 
 def start_message_stream(
@@ -245,9 +251,12 @@ def start_message_stream(
         for k, v in (kafka_options or {}).items():
             writer = writer.option(k, v)
     elif transport == "files":
+        # Offsets continue after the topic's end at start-up; each micro-batch
+        # gets its own range of 2^33 offsets per partition.
+        base = next_offset(messages.sparkSession, location)
 
         def append_batch(batch: DataFrame, batch_id: int) -> None:
-            _file_messages(batch, batch_id).write.mode("append").parquet(location)
+            _file_messages(batch, base + (batch_id << 33)).write.mode("append").parquet(location)
 
         writer = messages.writeStream.foreachBatch(append_batch)
     else:
