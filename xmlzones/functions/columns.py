@@ -143,10 +143,10 @@ def shortest_decimal_text(x: Column | str) -> Column:
     )
 
 
-def plain_decimal(x: Column | str) -> Column:
-    """A double as plain decimal text: shortest round-trip digits, no exponent,
-    at least one digit after the point (``25.99``, ``56770000.5``, ``0.001``)."""
-    text = shortest_decimal_text(x)
+def plain_from_decimal_text(text: Column | str) -> Column:
+    """Rewrite the text of :func:`shortest_decimal_text` as a plain decimal: no
+    exponent, at least one digit after the point."""
+    text = _col(text)
     pattern = r"^(-?)(\d)(?:\.(\d+))?[eE]([+-]?\d+)$"
     is_sci = text.rlike(pattern)
     sign = F.regexp_extract(text, pattern, 1)
@@ -168,3 +168,21 @@ def plain_decimal(x: Column | str) -> Column:
     return F.when(text.isNull(), text).when(~is_sci & text.contains("."), plain).when(~is_sci, text).when(
         exp >= 0, plain_pos
     ).otherwise(plain_neg)
+
+
+def plain_decimal(x: Column | str) -> Column:
+    """A double as plain decimal text: shortest round-trip digits, no exponent,
+    at least one digit after the point (``25.99``, ``56770000.5``, ``0.001``).
+
+    One expression, convenient for small plans; :func:`with_plain_decimal`
+    computes the same text in two projections, which keeps generated code small
+    when it feeds a larger expression."""
+    return plain_from_decimal_text(shortest_decimal_text(x))
+
+
+def with_plain_decimal(df, column: str, out: str):
+    """Add ``out``, the plain decimal text of ``column``, in two projections: the
+    shortest digits first, then their plain form."""
+    return df.withColumn(out, shortest_decimal_text(F.col(f"`{column}`"))).withColumn(
+        out, plain_from_decimal_text(F.col(f"`{out}`"))
+    )

@@ -281,7 +281,7 @@ def quarantine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_catalog_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """One compact XML book document per book_catalog row."""
     catalog = read_table(spark, data_dir, "book_catalog")
-    return catalog.select("book_id", encode.encode_rows(catalog, "book").alias("xml"))
+    return encode.with_encoded_rows(catalog, "book").select("book_id", "xml")
 
 
 def encode_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,7 +294,7 @@ def encode_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """book_catalog encoded as XML and flattened back into typed columns."""
     catalog = read_table(spark, data_dir, "book_catalog")
-    encoded = catalog.select(encode.encode_rows(catalog, "book").alias("xml")).where(F.col("xml").isNotNull())
+    encoded = encode.with_encoded_rows(catalog, "book").select("xml").where(F.col("xml").isNotNull())
     m = F.col(documents.FIELDS)
     flat = documents.with_path_map(encoded, "xml")
     return flat.select(
@@ -521,7 +521,8 @@ def publish_catalog(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
     """book_catalog encoded and published; rows XML cannot hold are rejected."""
     work = new_work_dir(spark, "publish-catalog")
     catalog = read_table(spark, data_dir, "book_catalog")
-    publish_encoded(catalog, encode.encode_rows(catalog, "book"), topic, f"{work}/topic", f"{work}/rejects", ["book_id"])
+    encoded = encode.with_encoded_rows(catalog, "book", out="__document")
+    publish_encoded(encoded, F.col("__document"), topic, f"{work}/topic", f"{work}/rejects", ["book_id"])
     return _read_back(spark, f"{work}/topic")
 
 
@@ -663,8 +664,8 @@ def zones_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "end-to-end")
     catalog = read_table(spark, data_dir, "book_catalog")
     publish_encoded(
-        catalog,
-        encode.encode_rows(catalog, "book"),
+        encode.with_encoded_rows(catalog, "book", out="__document"),
+        F.col("__document"),
         BOOKS_TOPIC,
         f"{work}/topic",
         f"{work}/rejects",

@@ -19,7 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from xmlzones.functions.columns import has_forbidden_xml_chars, plain_decimal, utc_iso_micros, xml_escape
+from xmlzones.functions.columns import (
+    has_forbidden_xml_chars,
+    plain_decimal,
+    utc_iso_micros,
+    with_plain_decimal,
+    xml_escape,
+)
 from xmlzones.operators.schemas import DeclaredField
 
 
@@ -70,13 +76,42 @@ def reject_forbidden(xml: Column) -> Column:
 def encode_rows(df: DataFrame, root: str, columns: list[str] | None = None, item_tags: Mapping[str, str] | None = None) -> Column:
     """A ``<root>`` document per row with one element per non-null column, in
     column order.  Array items take the singular of the array's tag unless
-    ``item_tags`` names them."""
+    ``item_tags`` names them.  See :func:`with_encoded_rows` for large tables."""
     names = columns if columns is not None else df.columns
     fields = {f.name: f for f in df.schema.fields}
     parts = [encode_value(n, F.col(f"`{n}`"), fields[n].dataType, item_tags or {}) for n in names]
     return reject_forbidden(element(root, F.concat_ws("", *parts)))
 
 
+def with_encoded_rows(
+    df: DataFrame,
+    root: str,
+    out: str = "xml",
+    columns: list[str] | None = None,
+    item_tags: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add ``out``, the document :func:`encode_rows` builds, with the text of
+    top-level double columns computed in projections of their own first.  The
+    result is the same; the generated code stays small."""
+    names = columns if columns is not None else df.columns
+    fields = {f.name: f for f in df.schema.fields}
+    staged = df
+    texts: dict[str, str] = {}
+    for n in names:
+        if isinstance(fields[n].dataType, (T.DoubleType, T.FloatType)):
+            texts[n] = f"__{n}_text"
+            staged = with_plain_decimal(staged, n, texts[n])
+    parts = []
+    for n in names:
+        value = F.col(f"`{n}`")
+        if n in texts:
+            parts.append(F.when(value.isNotNull(), element(n, F.col(f"`{texts[n]}`"))))
+        else:
+            parts.append(encode_value(n, value, fields[n].dataType, item_tags or {}))
+    xml = reject_forbidden(element(root, F.concat_ws("", *parts)))
+    return staged.withColumn(out, xml).drop(*texts.values())
+
+
 def encode_declared(df: DataFrame, root: str, declared: list[DeclaredField]) -> Column:
     """A ``<root>`` document per row following a declared schema.
 
