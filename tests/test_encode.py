@@ -54,3 +54,24 @@ def test_raw_records_round_trip_through_path_map(spark, table_dir):
             if r[k] and m.get(k) is not None:
                 checked += 1
     assert checked > 0
+
+
+def test_utc_parts_and_text_for_far_and_early_times(spark):
+    import datetime as dt
+
+    from xmlzones.functions.columns import utc_iso_micros, utc_parts
+
+    utc = dt.timezone.utc
+    times = [
+        dt.datetime(9999, 12, 31, 23, 59, 59, 999999, tzinfo=utc),
+        dt.datetime(2999, 1, 1, 0, 0, 0, 1, tzinfo=utc),
+        dt.datetime(1969, 12, 31, 23, 0, 0, 5, tzinfo=utc),
+        dt.datetime(1, 1, 1, 0, 0, 0, tzinfo=utc),
+        dt.datetime(2026, 3, 5, 23, 59, 59, 123456, tzinfo=utc),
+    ]
+    df = spark.createDataFrame([(t,) for t in times], "ts timestamp")
+    parts = utc_parts("ts")
+    got = df.select(*[c.alias(k) for k, c in parts.items()], utc_iso_micros("ts").alias("iso")).collect()
+    for t, r in zip(times, got):
+        assert (r.year, r.month, r.day, r.hour) == (t.year, t.month, t.day, t.hour)
+        assert r.iso == f"{t.year:04d}-{t:%m-%dT%H:%M:%S}.{t.microsecond:06d}Z"

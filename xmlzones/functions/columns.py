@@ -57,7 +57,8 @@ def epoch_micros(ts: Column | str) -> Column:
 
 
 def _floor_div(micros: Column, unit: int) -> Column:
-    return (micros - F.pmod(micros, F.lit(unit))) / F.lit(unit)
+    """Integer division rounding toward minus infinity, exact for every long."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
 
 
 def utc_date(ts: Column | str) -> Column:
@@ -68,7 +69,7 @@ def utc_date(ts: Column | str) -> Column:
 
 def utc_hour(ts: Column | str) -> Column:
     """UTC hour (0-23) of a timestamp."""
-    return (F.pmod(epoch_micros(ts), F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_HOUR)).cast("int")
+    return _floor_div(F.pmod(epoch_micros(ts), F.lit(MICROS_PER_DAY)), MICROS_PER_HOUR).cast("int")
 
 
 def utc_parts(ts: Column | str) -> dict[str, Column]:
@@ -88,7 +89,7 @@ def utc_iso_micros(ts: Column | str) -> Column:
     of_day = F.pmod(micros, F.lit(MICROS_PER_DAY))
 
     def two(unit_micros: int, modulo: int) -> Column:
-        part = F.pmod((of_day / F.lit(unit_micros)).cast("long"), F.lit(modulo))
+        part = F.pmod(_floor_div(of_day, unit_micros), F.lit(modulo))
         return F.lpad(part.cast("string"), 2, "0")
 
     fraction = F.lpad(F.pmod(micros, F.lit(MICROS_PER_SECOND)).cast("string"), 6, "0")
