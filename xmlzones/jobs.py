@@ -293,7 +293,7 @@ def encode_raw_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """book_catalog encoded as XML and flattened back into typed columns."""
-    catalog = read_table(spark, data_dir, "book_catalog")
+    catalog = topics.spread_rows(read_table(spark, data_dir, "book_catalog"), parallelism(spark))
     encoded = encode.with_encoded_rows(catalog, "book").select("xml").where(F.col("xml").isNotNull())
     m = F.col(documents.FIELDS)
     flat = documents.with_path_map(encoded, "xml")
