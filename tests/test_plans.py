@@ -69,3 +69,11 @@ def test_redelivery_join_uses_an_aggregate_not_a_window(spark, sf001):
     assert operators(plan, "Window") == 0
     assert operators(plan, "ArrowEvalPython") == 0
     assert "partial_min" in plan
+
+
+def test_large_days_are_spread_small_ones_are_not(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_book_records.parquet")
+    small = promotion.prepare_promotion(raw, None, None)
+    assert operators(plan_of(promotion.spread_for_write(small)), "Exchange") == 0
+    many = small.repartition(32)
+    assert "hashpartitioning(date_partition" in plan_of(promotion.spread_for_write(many))

@@ -65,7 +65,11 @@ def spread_for_write(df: DataFrame, max_files_per_date: int = MAX_FILES_PER_DATE
     row's own values.  A date never gets more files than slots, the scan keeps its
     full parallelism, and a large date is still written by several tasks.  The
     slot is deterministic, so a map task re-run after a lost executor sends every
-    row to the same place again."""
+    row to the same place again.  When the scan itself has no more tasks than
+    slots, each task writes at most one file per date already, and no shuffle is
+    added."""
+    if df.rdd.getNumPartitions() <= max_files_per_date:
+        return df
     slot = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(max_files_per_date))
     return df.repartition(F.col(PROCESSED_PARTITION), slot)
 
