@@ -1,7 +1,7 @@
 """Streaming ingest: messages -> decode -> parse -> flatten -> de-duplicate -> raw zone.
 
 One Structured Streaming query lands good records in the hourly raw zone through
-the exact-once file sink.  Malformed or null messages either fail the run (the
+the exactly-once file sink.  Malformed or null messages either fail the run (the
 strict mode) or are written, once per ``(topic, partition, offset)``, to a
 quarantine table by a second query over the same source.  Each query keeps its
 offsets and state in its own folder under the ingest checkpoint, so a restart on
