@@ -179,3 +179,45 @@ def test_raw_zone_file_report(spark, sf001):
     triples = {(t, f, l) for t, f, l in zip(recs.title, recs.author_fname, recs.author_lname)}
     assert sum(r.rows for r in report) == len(triples)
     assert len(hours) == len(report)
+
+
+def test_media_declared_flatten(spark, table_dir):
+    msgs = bf.load(table_dir, "topic_messages")
+    msgs = msgs[msgs.topic == "catalog-media"]
+    cols = ["id", "name", "issue_number", "issue_month", "publisher"]
+    expected = []
+    for v, ts in zip(msgs.value, msgs.timestamp):
+        m = bf.path_map(bf.decode(v)) or {}
+        expected.append((*[m.get(c) for c in cols], bf.norm(ts)))
+    got = jobs.flatten_media_declared(spark, table_dir)
+    assert got.columns == [*cols, "processing_time"]
+    assert bf.spark_rows(got, got.columns) == sorted(expected, key=repr)
+
+
+def test_raw_zone_sink_keeps_every_good_row(spark, table_dir):
+    recs = bf.book_records(table_dir)
+    expected = sorted(
+        ((t, f, l, bf.norm(ts), *bf.utc_parts(ts)) for t, f, l, ts in zip(recs.title, recs.author_fname, recs.author_lname, recs.timestamp)),
+        key=repr,
+    )
+    got = jobs.raw_zone_sink(spark, table_dir)
+    cols = ["title", "author_fname", "author_lname", "processing_time", "year", "month", "day", "hour"]
+    assert bf.spark_rows(got, cols) == expected
+
+
+def test_all_time_dedup_job_keeps_one_row_per_triple(spark, table_dir):
+    recs = bf.book_records(table_dir)
+    triples = {(t, f, l) for t, f, l in zip(recs.title, recs.author_fname, recs.author_lname)}
+    got = [(r.title, r.author_fname, r.author_lname) for r in jobs.ingest_raw_zone_forever(spark, table_dir).collect()]
+    assert len(got) == len(set(got)) and set(got) == triples
+
+
+def test_published_catalog_and_records_match_their_encoders(spark, table_dir):
+    catalog_docs = sorted(bf.norm(d.encode()) for _, d in bf.encode_catalog(table_dir) if d is not None)
+    published = jobs.publish_catalog(spark, table_dir).collect()
+    assert all(r.key is None and r.topic == "catalog-books-out" for r in published)
+    assert sorted(bf.norm(r.value) for r in published) == catalog_docs
+    docs = sorted(bf.norm(r.xml.encode()) for r in jobs.encode_raw_records(spark, table_dir).collect() if r.xml is not None)
+    replayed = jobs.publish_raw_records(spark, table_dir).collect()
+    assert all(r.topic == "catalog-books-replay" for r in replayed)
+    assert sorted(bf.norm(r.value) for r in replayed) == docs
