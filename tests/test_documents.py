@@ -108,3 +108,14 @@ def test_case_clashing_paths_cannot_be_stored():
     documents.check_storable(["id", "title", "processing_time"])
     with pytest.raises(ValueError, match="case"):
         documents.check_storable(["Title", "id", "title"])
+
+
+def test_jvm_flatten_sets_unreadable_documents_aside(spark):
+    from xmlzones.operators import schemas
+
+    # Made-up documents: one regular, one truncated.
+    docs = spark.createDataFrame([(1, "<book><title> A </title></book>"), (2, "<book><title>B</ti")], "id int, xml string")
+    fields = [schemas.DeclaredField(1, "title", "string")]
+    got = {r.id: r for r in documents.flatten_declared_in_jvm(docs, "xml", fields, ["id"], corrupt_column="_corrupt").collect()}
+    assert got[1].title == " A " and got[1]._corrupt is None
+    assert got[2].title is None and got[2]._corrupt == "<book><title>B</ti"

@@ -94,3 +94,18 @@ def test_trailing_comment_and_whitespace_are_allowed():
 def test_decode_replaces_each_bad_byte_run():
     assert xmltree.decode_payload(b"caf\xe9") == "caf�"
     assert xmltree.decode_payload(None) is None
+
+
+def test_entity_expansion_bomb_is_rejected():
+    # A made-up document whose nested entities would expand to gigabytes.
+    levels = "".join(f'<!ENTITY e{i} "{f"&e{i - 1};" * 10}">' for i in range(1, 10))
+    doc = f'<!DOCTYPE r [<!ENTITY e0 "ha">{levels}]><r>&e9;</r>'
+    value, error = xmltree.fields_or_error(doc)
+    assert value is None and error
+
+
+def test_external_entities_are_not_fetched():
+    # A made-up document pointing an entity at a local file.
+    doc = '<!DOCTYPE r [<!ENTITY x SYSTEM "file:///etc/hostname">]><r>&x;</r>'
+    value, error = xmltree.fields_or_error(doc)
+    assert value is None or value.get("") in (None, "")

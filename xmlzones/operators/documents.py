@@ -195,15 +195,24 @@ def declared_struct_ddl(declared: list[DeclaredField]) -> str:
     return render(tree, False)
 
 
-def flatten_declared_in_jvm(df: DataFrame, text: str, declared: list[DeclaredField], keep: list[str]) -> DataFrame:
+def flatten_declared_in_jvm(
+    df: DataFrame, text: str, declared: list[DeclaredField], keep: list[str], corrupt_column: str | None = None
+) -> DataFrame:
     """Declared columns read with Spark's built-in ``from_xml``, with no Python.
 
     The fast path for regular documents; it differs from the path-map rules on
     irregular ones: tag names match ignoring case, a default namespace is dropped,
     a repeated container keeps only its last copy, markup inside a string field
     is kept as text, and trailing junk or an undeclared prefix is accepted.  Use
-    :func:`project_declared` over :func:`with_path_map` for the exact rules."""
-    doc = F.from_xml(F.col(text), declared_struct_ddl(declared), FROM_XML_OPTIONS)
+    :func:`project_declared` over :func:`with_path_map` for the exact rules.
+    With ``corrupt_column`` the text of a document the parser could not read is
+    kept in that column (null otherwise), so such rows can be set aside."""
+    ddl = declared_struct_ddl(declared)
+    options = dict(FROM_XML_OPTIONS)
+    if corrupt_column:
+        ddl = f"{ddl}, `{corrupt_column}` string"
+        options["columnNameOfCorruptRecord"] = corrupt_column
+    doc = F.from_xml(F.col(text), ddl, options)
     parsed = df.select(*keep, doc.alias("__doc"))
     cols = []
     for f in declared:
@@ -211,4 +220,6 @@ def flatten_declared_in_jvm(df: DataFrame, text: str, declared: list[DeclaredFie
         for part in f.parts:
             c = c.getField(part)
         cols.append(c.alias(f.column))
+    if corrupt_column:
+        cols.append(F.col("__doc").getField(corrupt_column).alias(corrupt_column))
     return parsed.select(*keep, *cols)
