@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,14 +185,20 @@ def _file_messages(messages: DataFrame, base_offset: int) -> DataFrame:
     )
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, on any Hadoop-compatible file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def next_offset(spark: SparkSession, location: str) -> int:
     """One past the highest offset stored in a topic folder (0 for a new topic).
     Offsets of a new publish start here, as a broker appends after the log end;
     a folder takes one publisher at a time."""
-    try:
-        top = spark.read.schema(MESSAGE_SCHEMA).parquet(location).agg(F.max("offset")).first()[0]
-    except AnalysisException:
+    if not path_exists(spark, location):
         return 0
+    top = spark.read.schema(MESSAGE_SCHEMA).parquet(location).agg(F.max("offset")).first()[0]
     return 0 if top is None else int(top) + 1
 
 
