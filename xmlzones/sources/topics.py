@@ -14,6 +14,7 @@ Reads always declare the message schema up front and never add columns.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -100,8 +101,6 @@ def read_topic(
         if max_offsets_per_trigger and streaming:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         if isinstance(starting_offsets, Mapping):
-            import json
-
             spec = {topic: {str(p): int(o) for p, o in starting_offsets.items()}}
             reader = reader.option("startingOffsets", json.dumps(spec))
         elif isinstance(starting_offsets, int):
