@@ -221,3 +221,8 @@ def test_published_catalog_and_records_match_their_encoders(spark, table_dir):
     replayed = jobs.publish_raw_records(spark, table_dir).collect()
     assert all(r.topic == "catalog-books-replay" for r in replayed)
     assert sorted(bf.norm(r.value) for r in replayed) == docs
+
+
+def test_bookkeeping_columns_are_not_extra():
+    table = T._parse_datatype_string(f"{BASE}, processing_time timestamp, year int, hour int, edition string")
+    assert schemas.validate_schema(table, BASE) == ["edition"]

@@ -139,7 +139,7 @@ def validate_schema(actual: T.StructType, expected: T.StructType | str | None) -
     Skipped when ``expected`` is None or empty.  Raises ``ValueError`` naming all
     missing columns (case-sensitive), then ``TypeError`` at the first column whose
     type differs (nullability ignored, no casting).  Extra columns are logged as a
-    warning and kept."""
+    warning and kept; the zones' own bookkeeping columns are not extra."""
     expected_struct = as_struct(expected)
     if not expected_struct or not expected_struct.fields:
         return []
@@ -148,7 +148,7 @@ def validate_schema(actual: T.StructType, expected: T.StructType | str | None) -
     missing = [n for n in dict.fromkeys(expected_names) if n not in actual_names]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
-    extra = [n for n in actual_names if n not in expected_names]
+    extra = [n for n in actual_names if n not in expected_names and n not in BOOKKEEPING_COLUMNS]
     if extra:
         log.warning("extra columns kept: %s", ", ".join(extra))
     by_name = {f.name: f for f in actual.fields}
