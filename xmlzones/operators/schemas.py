@@ -129,10 +129,6 @@ def as_struct(expected: T.StructType | str | None) -> T.StructType | None:
     raise TypeError(f"expected schema must be a StructType or DDL string, not {type(expected).__name__}")
 
 
-def _strip_nullability(t: T.DataType) -> str:
-    return type_name(t)
-
-
 def validate_schema(actual: T.StructType, expected: T.StructType | str | None) -> list[str]:
     """Check a table schema against an expected one; returns the extra columns.
 
@@ -154,7 +150,7 @@ def validate_schema(actual: T.StructType, expected: T.StructType | str | None) -
     by_name = {f.name: f for f in actual.fields}
     for f in expected_struct.fields:
         got = by_name[f.name].dataType
-        if _strip_nullability(got) != _strip_nullability(f.dataType):
+        if type_name(got) != type_name(f.dataType):
             raise TypeError(f"column {f.name!r} has type {type_name(got)}, expected {type_name(f.dataType)}")
     return extra
 
@@ -191,8 +187,7 @@ def declared_schema_problems(declared: DataFrame) -> DataFrame:
     ``path_collision`` (another field has the same column), ``case_collision``
     (another field's column differs only in case), ``reserved_name`` (a
     bookkeeping column, ignoring case) and ``needs_quoting`` (a dot in the name)."""
-    cols = declared_columns(declared).select("schema_name", "version", "ordinal", "column")
-    cols = cols.join(declared.select("schema_name", "version", "ordinal", "field_path"), ["schema_name", "version", "ordinal"])
+    cols = declared.select("schema_name", "version", "field_path", column_expr(F.col("field_path")).alias("column"))
     same_name = Window.partitionBy("schema_name", "version", "column")
     same_lower = Window.partitionBy("schema_name", "version", F.lower("column"))
     flagged = cols.select(
