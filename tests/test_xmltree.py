@@ -13,6 +13,7 @@ def fields(text):
     return value
 
 
+# The documents below are made up for these tests.
 @pytest.mark.parametrize(
     "doc, expected",
     [
@@ -66,6 +67,7 @@ def test_normal_form(doc, expected):
     assert again == xml
 
 
+# Deliberately broken documents, made up for this test.
 @pytest.mark.parametrize(
     "doc",
     [
