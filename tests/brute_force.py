@@ -78,18 +78,17 @@ def parse(text):
         return None
 
 
-def flatten(elem, parent=""):
-    items = {}
+def post_order(elem, path=""):
+    """(path, leading text) of every element, children before their parent."""
     for child in elem:
-        key = parent + "_" + child.tag if parent else child.tag
-        items.update(flatten(child, key))
-    items[parent] = elem.text
-    return items
+        yield from post_order(child, f"{path}_{child.tag}" if path else child.tag)
+    yield path, elem.text
 
 
 def path_map(text):
+    """The rule as written: a dict built in post-order keeps the last value."""
     root = parse(text)
-    return None if root is None else flatten(root)
+    return None if root is None else dict(post_order(root))
 
 
 def decode(value):
