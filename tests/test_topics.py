@@ -38,3 +38,11 @@ def test_kafka_reader_is_wired_to_the_kafka_source(spark):
         topics.read_topic(spark, "broker:9092", "catalog-books", transport="kafka", starting_offsets={0: 5})
     with pytest.raises(ValueError):
         topics.read_topic(spark, "broker:9092", "catalog-books", transport="kafka", starting_offsets=5)
+
+
+def test_kafka_writer_sends_only_the_sink_columns(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/outbound_xml.parquet")
+    msgs = topics.to_messages(docs, "t", value="xml_content", timestamp="created_at")
+    assert topics._kafka_columns(msgs).columns == ["key", "value", "topic"]
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        topics.write_messages(msgs, "broker:9092", transport="kafka")

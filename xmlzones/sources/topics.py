@@ -15,6 +15,7 @@ Reads always declare the message schema up front and never add columns.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +35,8 @@ MESSAGE_SCHEMA = T.StructType(
 )
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
+log = logging.getLogger(__name__)
+
 # Kafka's timestamp types: set by the producer, or by the broker on append.
 CREATE_TIME = 0
 LOG_APPEND_TIME = 1
@@ -191,6 +194,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def _kafka_columns(messages: DataFrame) -> DataFrame:
+    """The columns Spark's Kafka sink writes.  It takes no record timestamp, so a
+    requested message time is dropped and the producer's send time is used."""
+    if "timestamp" in messages.columns:
+        log.warning("the Kafka sink sets record times itself; the given timestamp column is not sent")
+    return messages.select("key", "value", "topic")
+
+
 def next_offset(spark: SparkSession, location: str) -> int:
     """One past the highest offset stored in a topic folder (0 for a new topic).
     Offsets of a new publish start here, as a broker appends after the log end;
@@ -214,8 +225,7 @@ def write_messages(
     files to the topic folder.
     """
     if transport == "kafka":
-        writer = messages.select("key", "value", "topic", *(["timestamp"] if "timestamp" in messages.columns else []))
-        writer = writer.write.format("kafka").option("kafka.bootstrap.servers", location)
+        writer = _kafka_columns(messages).write.format("kafka").option("kafka.bootstrap.servers", location)
         for k, v in (kafka_options or {}).items():
             writer = writer.option(k, v)
         writer.save()
@@ -246,9 +256,8 @@ def start_message_stream(
     if not checkpoint_location:
         raise ValueError("a checkpoint location is required to publish a stream")
     if transport == "kafka":
-        cols = ["key", "value", "topic"] + (["timestamp"] if "timestamp" in messages.columns else [])
         writer = (
-            messages.select(*cols)
+            _kafka_columns(messages)
             .writeStream.format("kafka")
             .option("kafka.bootstrap.servers", location)
         )
