@@ -190,9 +190,10 @@ def start_ingest(
             .option("path", quarantine)
             .option("checkpointLocation", f"{checkpoint}/quarantine")
         )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-            processingTime=f"{trigger_seconds or 10} seconds"
-        )
+        if available_now:
+            writer = writer.trigger(availableNow=True)
+        elif trigger_seconds is not None:
+            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
         run.queries.append(writer.start())
     return run
 
