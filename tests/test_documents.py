@@ -119,3 +119,13 @@ def test_jvm_flatten_sets_unreadable_documents_aside(spark):
     got = {r.id: r for r in documents.flatten_declared_in_jvm(docs, "xml", fields, ["id"], corrupt_column="_corrupt").collect()}
     assert got[1].title == " A " and got[1]._corrupt is None
     assert got[2].title is None and got[2]._corrupt == "<book><title>B</ti"
+
+
+def test_declared_types_read_leniently(spark):
+    from xmlzones.operators import schemas
+
+    # Made-up documents with a count that is not a number in the second one.
+    docs = spark.createDataFrame([(1, "<r><n>007</n></r>"), (2, "<r><n>seven</n></r>")], "id int, xml string")
+    fields = [schemas.DeclaredField(1, "n", "int")]
+    got = {r.id: r.n for r in documents.project_declared(documents.with_path_map(docs, "xml"), fields, ["id"]).collect()}
+    assert got == {1: 7, 2: None}

@@ -103,11 +103,13 @@ def project_paths(df: DataFrame, columns: list[str], keep: list[str], fields: st
 
 
 def project_declared(df: DataFrame, declared: list[DeclaredField], keep: list[str], fields: str = FIELDS) -> DataFrame:
-    """Columns of a declared schema, named by joined path, in ordinal order, cast
-    to the declared type.  Keys match exactly (case and namespace included)."""
+    """Columns of a declared schema, named by joined path, in ordinal order, read
+    as the declared type.  Keys match exactly (case and namespace included).  A
+    text that does not read as the declared type gives null, as ``from_xml`` does
+    in its permissive mode, rather than failing the job."""
     return df.select(
         *keep,
-        *[F.col(fields).getItem(f.column).cast(type_from_name(f.data_type)).alias(f.column) for f in declared],
+        *[F.col(fields).getItem(f.column).try_cast(type_from_name(f.data_type)).alias(f.column) for f in declared],
     )
 
 
