@@ -204,3 +204,19 @@ def test_publish_stream_resumes_without_republishing(spark, sf001, scratch):
     docs = spark.readStream.schema("xml_content string").parquet(src)
     with pytest.raises(ValueError):
         start_document_stream(docs, "xml_content", "t", f"{scratch}/x", "")
+
+
+def test_new_streams_get_one_state_partition_per_core(spark, sf001, scratch):
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "200")
+    try:
+        def opener():
+            return topics.read_topic(spark, f"{sf001}/topic_messages.parquet", "catalog-books", streaming=True)
+
+        run = ingest.run_ingest(opener, f"{scratch}/raw", f"{scratch}/ckpt", BOOK_V1, clock=F.col("timestamp"), quarantine=f"{scratch}/q")
+        assert spark.conf.get(key) == "200"
+        progress = run.queries[0].recentProgress[-1]
+        assert progress["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set(key, before)

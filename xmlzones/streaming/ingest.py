@@ -10,6 +10,7 @@ the same checkpoint resumes where the last committed micro-batch ended.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -118,6 +119,57 @@ def raw_zone_records(
     return with_hour_partitions(records, PROCESSING_TIME)
 
 
+@contextmanager
+def _state_partitions(spark, partitions: int | None):
+    """Start queries with ``partitions`` shuffle (and state) partitions.
+
+    A stream copies the session's settings when it starts, and its first
+    checkpoint fixes the number of state partitions for good; the session's own
+    value is restored right after the queries start."""
+    if partitions is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(partitions))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
+def _local_cores(spark) -> int | None:
+    """The cores of a local session; None on a cluster, where the cores seen when
+    a stream starts (with dynamic allocation, possibly few) must not fix its
+    layout for good."""
+    sc = spark.sparkContext
+    return sc.defaultParallelism if sc.master.startswith("local") else None
+
+
+def default_state_partitions(spark) -> int | None:
+    """In a local session, one state partition per core when the session asks
+    for more: extra partitions only add state-store commits and small files per
+    micro-batch.  On a cluster the session's setting is kept."""
+    cores = _local_cores(spark)
+    if cores is not None and int(spark.conf.get("spark.sql.shuffle.partitions")) > cores:
+        return cores
+    return None
+
+
+def _writer_tasks(records: DataFrame) -> DataFrame:
+    """In a local session, at most one writer task per core.
+
+    Each writer task writes one file per hour folder it meets, so state
+    partitions beyond the cores that run them (say, from a checkpoint made with
+    more) only multiply small files.  The merge is narrow: no shuffle, and state
+    stays in its partitions."""
+    spark = records.sparkSession
+    cores = _local_cores(spark)
+    if cores is not None and int(spark.conf.get("spark.sql.shuffle.partitions")) > cores:
+        return records.coalesce(cores)
+    return records
+
+
 @dataclass
 class IngestRun:
     """The queries of one ingest run and where they write."""
@@ -158,43 +210,50 @@ def start_ingest(
     watermark_delay: str = WATERMARK_DELAY,
     available_now: bool = True,
     trigger_seconds: int | None = None,
+    state_partitions: int | None = None,
 ) -> IngestRun:
     """Start the ingest queries.
 
     ``open_stream()`` returns a fresh streaming DataFrame of messages (one per
     query).  Without ``quarantine`` a bad message fails the run; with it, bad
-    messages go to that table and the raw zone gets only good records."""
+    messages go to that table and the raw zone gets only good records.
+    ``state_partitions`` sets the de-duplication state partitions of a new
+    checkpoint (default: one per core when the session asks for more); a restart
+    keeps the number its checkpoint recorded."""
     run = IngestRun(raw_zone=raw_zone, checkpoint=checkpoint, quarantine=quarantine)
-    records = raw_zone_records(
-        open_stream(),
-        declared,
-        dedup=dedup,
-        fail_on_bad=quarantine is None,
-        clock=clock,
-        watermark_delay=watermark_delay,
-    )
-    run.queries.append(
-        start_raw_zone_sink(
-            records,
-            raw_zone,
-            f"{checkpoint}/raw_zone",
-            available_now=available_now,
-            trigger_seconds=trigger_seconds,
+    stream = open_stream()
+    spark = stream.sparkSession
+    with _state_partitions(spark, state_partitions or default_state_partitions(spark)):
+        records = raw_zone_records(
+            stream,
+            declared,
+            dedup=dedup,
+            fail_on_bad=quarantine is None,
+            clock=clock,
+            watermark_delay=watermark_delay,
         )
-    )
-    if quarantine is not None:
-        bad = drop_repeats_forever(bad_messages(parse_messages(open_stream(), clock)), ID_COLUMNS)
-        writer = (
-            bad.writeStream.format("parquet")
-            .outputMode("append")
-            .option("path", quarantine)
-            .option("checkpointLocation", f"{checkpoint}/quarantine")
+        run.queries.append(
+            start_raw_zone_sink(
+                _writer_tasks(records),
+                raw_zone,
+                f"{checkpoint}/raw_zone",
+                available_now=available_now,
+                trigger_seconds=trigger_seconds,
+            )
         )
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        elif trigger_seconds is not None:
-            writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-        run.queries.append(writer.start())
+        if quarantine is not None:
+            bad = drop_repeats_forever(bad_messages(parse_messages(open_stream(), clock)), ID_COLUMNS)
+            writer = (
+                bad.writeStream.format("parquet")
+                .outputMode("append")
+                .option("path", quarantine)
+                .option("checkpointLocation", f"{checkpoint}/quarantine")
+            )
+            if available_now:
+                writer = writer.trigger(availableNow=True)
+            elif trigger_seconds is not None:
+                writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
+            run.queries.append(writer.start())
     return run
 
 
