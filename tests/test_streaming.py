@@ -220,3 +220,39 @@ def test_new_streams_get_one_state_partition_per_core(spark, sf001, scratch):
         assert progress["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
     finally:
         spark.conf.set(key, before)
+
+
+def test_jvm_parser_lands_the_same_records_for_a_regular_feed(spark, sf001, scratch):
+    from xmlzones.operators import encode
+    from xmlzones.plans.publish import publish_encoded
+
+    catalog = spark.read.parquet(f"{sf001}/book_catalog.parquet")
+    encoded = encode.with_encoded_rows(catalog, "book", out="doc")
+    publish_encoded(encoded, F.col("doc"), "books", f"{scratch}/topic", f"{scratch}/rejects", ["book_id"], timestamp="updated_at")
+
+    def opener():
+        return topics.read_topic(spark, f"{scratch}/topic", "books", streaming=True)
+
+    zones_by_parser = {}
+    for parser in ("exact", "from_xml"):
+        ingest.run_ingest(
+            opener,
+            f"{scratch}/raw_{parser}",
+            f"{scratch}/ckpt_{parser}",
+            BOOK_V1,
+            dedup="none",
+            clock=F.col("timestamp"),
+            quarantine=f"{scratch}/q_{parser}",
+            parser=parser,
+        )
+        zones_by_parser[parser] = sorted(map(tuple, zones.read_zone(spark, f"{scratch}/raw_{parser}").collect()), key=repr)
+    assert zones_by_parser["exact"] == zones_by_parser["from_xml"]
+    assert len(zones_by_parser["exact"]) == catalog.count() - spark.read.parquet(f"{scratch}/rejects").count()
+
+
+def test_jvm_parser_still_fails_on_bad_messages(spark, sf001, scratch):
+    def opener():
+        return topics.read_topic(spark, f"{sf001}/topic_messages.parquet", "catalog-books", streaming=True)
+
+    with pytest.raises(ingest.MalformedMessageError):
+        ingest.run_ingest(opener, f"{scratch}/raw", f"{scratch}/ckpt", BOOK_V1, clock=F.col("timestamp"), parser="from_xml")

@@ -82,6 +82,7 @@ def _ingest(args) -> None:
         clock=F.col("timestamp") if args.message_time else None,
         available_now=args.available_now,
         trigger_seconds=args.trigger_seconds,
+        parser=args.parser,
     )
     run.await_all()
 
@@ -137,6 +138,12 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--available-now", action="store_true", help="process what is available, then stop")
     i.add_argument("--trigger-seconds", type=int, default=None)
     i.add_argument("--rocksdb", action="store_true", help="keep de-duplication state in RocksDB")
+    i.add_argument(
+        "--parser",
+        choices=ingest.PARSERS,
+        default="exact",
+        help="exact XML rules (default), or Spark's from_xml for regular feeds (no Python)",
+    )
     i.set_defaults(run=_ingest)
 
     b = sub.add_parser("promote", help="promote one day of the raw zone")

@@ -24,7 +24,7 @@ from xmlzones.operators.dedup import (
     drop_repeats_within_watermark,
     map_key,
 )
-from xmlzones.operators.documents import ERROR, FIELDS, project_declared, with_path_map
+from xmlzones.operators.documents import ERROR, FIELDS, flatten_declared_in_jvm, project_declared, with_path_map
 from xmlzones.operators.records import PROCESSING_TIME, stamp_processing_time, with_hour_partitions
 from xmlzones.operators.schemas import BOOKKEEPING_COLUMNS, DeclaredField
 from xmlzones.sources.zones import start_raw_zone_sink
@@ -44,6 +44,36 @@ def parse_messages(messages: DataFrame, clock: Column | None = None) -> DataFram
     return with_path_map(stamped, utf8_text("value"))
 
 
+PARSERS = ("exact", "from_xml")
+
+
+def parse_messages_in_jvm(messages: DataFrame, declared: list[DeclaredField], clock: Column | None = None) -> DataFrame:
+    """Like :func:`parse_messages`, but through Spark's ``from_xml`` with no
+    Python: the declared columns come straight out, and ``error`` marks null
+    payloads and documents the parser could not read.  For regular feeds only:
+    ``from_xml`` matches tags ignoring case and accepts trailing junk and
+    undeclared prefixes, which the exact rules reject."""
+    stamped = stamp_processing_time(messages, clock)
+    keep = list(stamped.columns)
+    flat = flatten_declared_in_jvm(
+        stamped.withColumn("__text", utf8_text("value")), "__text", declared, keep, corrupt_column="__corrupt"
+    )
+    error = F.when(F.col("value").isNull(), F.lit("null document")).when(
+        F.col("__corrupt").isNotNull(), F.lit("not well-formed")
+    )
+    return flat.withColumn(ERROR, error).drop("__corrupt")
+
+
+def _parse(messages: DataFrame, declared: list[DeclaredField] | None, clock: Column | None, parser: str) -> DataFrame:
+    if parser == "exact":
+        return parse_messages(messages, clock)
+    if parser == "from_xml":
+        if declared is None:
+            raise ValueError("the from_xml parser needs a declared schema")
+        return parse_messages_in_jvm(messages, declared, clock)
+    raise ValueError(f"unknown parser {parser!r}; use one of {PARSERS}")
+
+
 def check_declared(declared: list[DeclaredField]) -> None:
     """Reject declared columns that would collide with each other or with the
     zone's own columns when stored."""
@@ -60,8 +90,12 @@ def good_records(parsed: DataFrame, declared: list[DeclaredField] | None, *, fai
     """Records of well-formed messages: the declared columns (or the whole
     ``fields`` map when no schema is declared) plus ``processing_time``.
 
-    With ``fail_on_bad`` a null or malformed message raises in the task, which
-    fails the query; otherwise such messages are filtered out here."""
+    ``parsed`` carries either the path map (``fields``) or the declared columns
+    already (the ``from_xml`` parser).  With ``fail_on_bad`` a null or malformed
+    message raises in the task, which fails the query; otherwise such messages
+    are filtered out here."""
+    flat = FIELDS not in parsed.columns
+    guarded = declared[0].column if flat else FIELDS
     if fail_on_bad:
         reason = F.concat(
             F.lit("malformed message "),
@@ -70,15 +104,15 @@ def good_records(parsed: DataFrame, declared: list[DeclaredField] | None, *, fai
             F.col(ERROR),
         )
         checked = parsed.withColumn(
-            FIELDS, F.when(F.col(ERROR).isNotNull(), F.raise_error(reason)).otherwise(F.col(FIELDS))
+            guarded, F.when(F.col(ERROR).isNotNull(), F.raise_error(reason)).otherwise(F.col(f"`{guarded}`"))
         )
     else:
         checked = parsed.where(F.col(ERROR).isNull())
     if declared is None:
         return checked.select(FIELDS, PROCESSING_TIME)
-    return project_declared(checked, declared, keep=[PROCESSING_TIME]).select(
-        *[f.column for f in declared], PROCESSING_TIME
-    )
+    if not flat:
+        checked = project_declared(checked, declared, keep=[PROCESSING_TIME])
+    return checked.select(*[f"`{f.column}`" for f in declared], PROCESSING_TIME)
 
 
 def bad_messages(parsed: DataFrame) -> DataFrame:
@@ -106,11 +140,12 @@ def raw_zone_records(
     fail_on_bad: bool = True,
     clock: Column | None = None,
     watermark_delay: str = WATERMARK_DELAY,
+    parser: str = "exact",
 ) -> DataFrame:
     """The transformation from messages to raw-zone rows, for batch or stream."""
     if declared is not None:
         check_declared(declared)
-    records = good_records(parse_messages(messages, clock), declared, fail_on_bad=fail_on_bad)
+    records = good_records(_parse(messages, declared, clock, parser), declared, fail_on_bad=fail_on_bad)
     if declared is None:
         key = "__fields_key"
         records = deduplicate(records.withColumn(key, map_key(F.col(FIELDS))), [key], dedup, watermark_delay).drop(key)
@@ -211,6 +246,7 @@ def start_ingest(
     available_now: bool = True,
     trigger_seconds: int | None = None,
     state_partitions: int | None = None,
+    parser: str = "exact",
 ) -> IngestRun:
     """Start the ingest queries.
 
@@ -219,7 +255,8 @@ def start_ingest(
     messages go to that table and the raw zone gets only good records.
     ``state_partitions`` sets the de-duplication state partitions of a new
     checkpoint (default: one per core when the session asks for more); a restart
-    keeps the number its checkpoint recorded."""
+    keeps the number its checkpoint recorded.  ``parser="from_xml"`` reads
+    declared columns in the JVM with no Python, for regular feeds."""
     run = IngestRun(raw_zone=raw_zone, checkpoint=checkpoint, quarantine=quarantine)
     stream = open_stream()
     spark = stream.sparkSession
@@ -231,6 +268,7 @@ def start_ingest(
             fail_on_bad=quarantine is None,
             clock=clock,
             watermark_delay=watermark_delay,
+            parser=parser,
         )
         run.queries.append(
             start_raw_zone_sink(
@@ -242,7 +280,7 @@ def start_ingest(
             )
         )
         if quarantine is not None:
-            bad = drop_repeats_forever(bad_messages(parse_messages(open_stream(), clock)), ID_COLUMNS)
+            bad = drop_repeats_forever(bad_messages(_parse(open_stream(), declared, clock, parser)), ID_COLUMNS)
             writer = (
                 bad.writeStream.format("parquet")
                 .outputMode("append")
