@@ -256,3 +256,14 @@ def test_jvm_parser_still_fails_on_bad_messages(spark, sf001, scratch):
 
     with pytest.raises(ingest.MalformedMessageError):
         ingest.run_ingest(opener, f"{scratch}/raw", f"{scratch}/ckpt", BOOK_V1, clock=F.col("timestamp"), parser="from_xml")
+
+
+def test_raw_zone_records_on_a_batch_keep_first_arrivals(spark, table_dir):
+    batch = topics.read_topic(spark, f"{table_dir}/topic_messages.parquet", "catalog-books")
+    got = ingest.raw_zone_records(batch, BOOK_V1, fail_on_bad=False, clock=F.col("timestamp"))
+    recs = bf.book_records(table_dir)
+    first: dict[tuple, pd.Timestamp] = {}
+    for t, f, l, ts in zip(recs.title, recs.author_fname, recs.author_lname, recs.timestamp):
+        first[(t, f, l)] = min(first.get((t, f, l), ts), ts)
+    expected = sorted(((*k, bf.norm(ts), *bf.utc_parts(ts)) for k, ts in first.items()), key=repr)
+    assert bf.spark_rows(got, got.columns) == expected

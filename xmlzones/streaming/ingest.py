@@ -122,7 +122,15 @@ def bad_messages(parsed: DataFrame) -> DataFrame:
 
 def deduplicate(records: DataFrame, keys: list[str], mode: str, delay: str = WATERMARK_DELAY) -> DataFrame:
     """``watermark``: drop repeats within the watermark delay (bounded state);
-    ``forever``: drop repeats for all time; ``none``: keep every record."""
+    ``forever``: drop repeats for all time; ``none``: keep every record.
+
+    On a batch both de-duplicating modes keep each record's first arrival, with
+    a partial aggregate in each task before the shuffle."""
+    if mode in ("watermark", "forever") and not records.isStreaming:
+        others = [c for c in records.columns if c not in keys and c != PROCESSING_TIME]
+        return records.groupBy(*keys).agg(
+            *[F.first(c).alias(c) for c in others], F.min(PROCESSING_TIME).alias(PROCESSING_TIME)
+        ).select(*records.columns)
     if mode == "watermark":
         return drop_repeats_within_watermark(records, keys, PROCESSING_TIME, delay)
     if mode == "forever":
