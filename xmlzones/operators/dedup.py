@@ -141,3 +141,31 @@ def behind_watermark(
         .where(F.col(time_column) < F.col("watermark"))
         .drop(block, "__before_block", "__before_in_block")
     )
+
+
+def behind_batch_watermark(
+    records: DataFrame,
+    batch_column: str,
+    time_column: str = PROCESSING_TIME,
+    delay_seconds: int = 3600,
+    lag_batches: int = 2,
+) -> DataFrame:
+    """Records a streaming watermark drops when ``batch_column`` numbers the
+    micro-batches.  Adds ``watermark``: the latest time of the batches at least
+    ``lag_batches`` before, minus the delay.  Structured Streaming filters late
+    rows against the watermark the previous batch started with, so a batch's own
+    times and those of the batch just before it do not count yet (a lag of 2).
+
+    The latest time per batch is a partial aggregate (one row per batch); the
+    running maximum over batches runs on that small table, and the result, one
+    row per batch, is broadcast back to the records."""
+    per_batch = records.groupBy(batch_column).agg(F.max(time_column).alias("__batch_max"))
+    earlier = Window.orderBy(batch_column).rangeBetween(Window.unboundedPreceding, -lag_batches)
+    marks = per_batch.select(
+        batch_column,
+        (
+            F.max("__batch_max").over(earlier)
+            - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
+        ).alias("watermark"),
+    )
+    return records.join(F.broadcast(marks), batch_column).where(F.col(time_column) < F.col("watermark"))
