@@ -267,3 +267,22 @@ def test_raw_zone_records_on_a_batch_keep_first_arrivals(spark, table_dir):
         first[(t, f, l)] = min(first.get((t, f, l), ts), ts)
     expected = sorted(((*k, bf.norm(ts), *bf.utc_parts(ts)) for k, ts in first.items()), key=repr)
     assert bf.spark_rows(got, got.columns) == expected
+
+
+def test_batch_watermark_finds_the_late_row(spark):
+    from xmlzones.operators import dedup
+
+    def t(h, m):
+        return dt.datetime(2024, 1, 1, h, m, tzinfo=dt.timezone.utc)
+
+    rows = [
+        (0, "a", t(10, 0)), (0, "a", t(10, 5)), (0, "b", t(10, 10)),
+        (1, "a", t(10, 30)), (1, "c", t(14, 0)),
+        (2, "d", t(14, 10)),
+        (3, "e", t(14, 20)),
+        (4, "a", t(14, 30)), (4, "late", t(9, 0)),
+    ]
+    df = spark.createDataFrame(rows, "batch int, k string, processing_time timestamp")
+    late = dedup.behind_batch_watermark(df, "batch").collect()
+    assert [(r.batch, r.k) for r in late] == [(4, "late")]
+    assert late[0].watermark == dt.datetime(2024, 1, 1, 13, 10)
