@@ -6,6 +6,10 @@ strict mode) or are written, once per ``(topic, partition, offset)``, to a
 quarantine table by a second query over the same source.  Each query keeps its
 offsets and state in its own folder under the ingest checkpoint, so a restart on
 the same checkpoint resumes where the last committed micro-batch ended.
+
+Documents are parsed by the exact XML rules (an Arrow-batched UDF) or, for
+regular feeds, by Spark's ``from_xml`` with no Python.  The same transformation
+runs on a batch, where de-duplication keeps each record's first arrival.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from xmlzones.sources.zones import start_raw_zone_sink
 
 ID_COLUMNS = ["topic", "partition", "offset"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "error"]
+PARSERS = ("exact", "from_xml")
 
 
 class MalformedMessageError(RuntimeError):
@@ -44,9 +49,6 @@ def parse_messages(messages: DataFrame, clock: Column | None = None) -> DataFram
     return with_path_map(stamped, utf8_text("value"))
 
 
-PARSERS = ("exact", "from_xml")
-
-
 def parse_messages_in_jvm(messages: DataFrame, declared: list[DeclaredField], clock: Column | None = None) -> DataFrame:
     """Like :func:`parse_messages`, but through Spark's ``from_xml`` with no
     Python: the declared columns come straight out, and ``error`` marks null
