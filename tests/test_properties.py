@@ -87,3 +87,17 @@ def test_path_map_of_generated_trees_matches_recursive_rule(tree):
     value, error = xmltree.fields_or_error(doc)
     assert error is None
     assert value == bf.path_map(doc)
+
+
+@SLOW
+@given(rows)
+def test_jvm_and_exact_flatten_agree_on_regular_documents(spark, values):
+    from xmlzones.operators.schemas import DeclaredField
+
+    df = spark.createDataFrame(values, "title string, isbn string, note string")
+    docs = df.select(F.monotonically_increasing_id().alias("id"), encode.encode_rows(df, "book").alias("xml"))
+    fields = [DeclaredField(1, "title", "string"), DeclaredField(2, "isbn", "string"), DeclaredField(3, "note", "string")]
+    exact = documents.project_declared(documents.with_path_map(docs, "xml"), fields, ["id"])
+    fast = documents.flatten_declared_in_jvm(docs, "xml", fields, ["id"])
+    cols = ["id", "title", "isbn", "note"]
+    assert bf.spark_rows(fast, cols) == bf.spark_rows(exact, cols)
