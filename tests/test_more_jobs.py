@@ -226,3 +226,13 @@ def test_published_catalog_and_records_match_their_encoders(spark, table_dir):
 def test_bookkeeping_columns_are_not_extra():
     table = T._parse_datatype_string(f"{BASE}, processing_time timestamp, year int, hour int, edition string")
     assert schemas.validate_schema(table, BASE) == ["edition"]
+
+
+def test_dedup_all_time_is_idempotent_and_unique(spark, table_dir):
+    from xmlzones.operators import dedup
+
+    keys = ["id", "title", "author_fname", "author_lname", "isbn", "edition"]
+    once = jobs.dedup_all_time(spark, table_dir)
+    twice = dedup.first_arrivals(once.drop("year", "month", "day", "hour"), keys).select(*once.columns)
+    assert bf.spark_rows(twice, twice.columns) == bf.spark_rows(once, once.columns)
+    assert once.count() == once.select(*keys).distinct().count()
