@@ -32,14 +32,17 @@ HOUR_COLUMNS = ["year", "month", "day", "hour"]
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where the feed keeps a table: ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One of the feed's tables."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
 def parallelism(spark: SparkSession) -> int:
+    """The cores the session can run tasks on."""
     return spark.sparkContext.defaultParallelism
 
 
@@ -49,10 +52,12 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def declared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared record schemas."""
     return read_table(spark, data_dir, "declared_schemas")
 
 
 def declared_version(spark: SparkSession, data_dir: str, name: str, version: int) -> list[schemas.DeclaredField]:
+    """The fields of one declared schema version, in ordinal order."""
     return schemas.declared_fields(declared(spark, data_dir), name, version)
 
 
@@ -355,6 +360,7 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_opener(spark: SparkSession, location: str, topic: str):
+    """A function that opens the topic as a new stream, read on every core."""
     return lambda: topics.read_topic(spark, location, topic, streaming=True, min_partitions=parallelism(spark))
 
 
@@ -487,6 +493,7 @@ def ingest_batch_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_back(spark: SparkSession, location: str) -> DataFrame:
+    """A topic folder's messages as the producer sent them: key, value, topic."""
     return spark.read.schema(topics.MESSAGE_SCHEMA).parquet(location).select("key", "value", "topic")
 
 
@@ -565,6 +572,7 @@ def message_roundtrip(spark: SparkSession, data_dir: str, topic: str = DEFAULT_T
 
 
 def _book_v1(spark: SparkSession, data_dir: str):
+    """The flat struct of book version 1, the schema promotions check against."""
     return schemas.flat_struct(declared_version(spark, data_dir, "book", 1))
 
 
