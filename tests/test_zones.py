@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from xmlzones.plans import promote as promotion
 from xmlzones.sources import zones
@@ -44,3 +45,19 @@ def test_failed_validation_writes_nothing(spark, sf001, scratch):
         promotion.promote_day(spark, raw, f"{scratch}/processed", "2026-03-05", "Title string")
     with pytest.raises(AnalysisException):
         zones.read_zone(spark, f"{scratch}/processed")
+
+
+def test_replayed_requests_report_rows_per_request(spark, sf001, scratch):
+    raw = f"{sf001}/raw_book_records.parquet"
+    requests = spark.read.parquet(f"{sf001}/promote_requests.parquet")
+    reports = promotion.replay_requests(spark, raw, f"{scratch}/processed", requests, None)
+    assert [r.run_id for r in reports] == [
+        r.run_id for r in requests.orderBy("requested_at", "run_id").collect()
+    ]
+    per_date = {
+        r.d: r.n
+        for r in spark.read.parquet(raw).groupBy(F.make_date("year", "month", "day").alias("d")).agg(F.count("*").alias("n")).collect()
+    }
+    assert all(r.rows == per_date.get(r.run_date, 0) for r in reports)
+    frame = promotion.reports_frame(spark, reports)
+    assert frame.columns == ["run_id", "run_date", "rows"] and frame.count() == len(reports)

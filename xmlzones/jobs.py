@@ -621,16 +621,18 @@ def promote_rerun(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAUL
 
 
 def promote_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every promotion request replayed in order; the processed zone afterwards."""
-    zone = f"{new_work_dir(spark, 'promote-backfill')}/processed"
-    promotion.replay_requests(
+    """Every promotion request replayed in order; the processed zone afterwards.
+    The per-request reports are stored beside the zone."""
+    work = new_work_dir(spark, "promote-backfill")
+    reports = promotion.replay_requests(
         spark,
         table_path(data_dir, "raw_book_records"),
-        zone,
+        f"{work}/processed",
         read_table(spark, data_dir, "promote_requests"),
         _book_v1(spark, data_dir),
     )
-    return zones.read_zone(spark, zone)
+    promotion.reports_frame(spark, reports).write.parquet(f"{work}/reports")
+    return zones.read_zone(spark, f"{work}/processed")
 
 
 def promote_schema_gate(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

@@ -141,9 +141,17 @@ def replay_requests(
     for r in ordered:
         report = promote_day(spark, raw_zone, processed_zone, r.run_date, expected)
         reports.append(RequestReport(r.run_id, r.run_date, report.rows))
+        log.info("request %s promoted %s: %d rows", r.run_id, r.run_date, report.rows)
     return reports
 
 
+def reports_frame(spark: SparkSession, reports: list[RequestReport]) -> DataFrame:
+    """Request reports as a DataFrame (``run_id, run_date, rows``), to store."""
+    return spark.createDataFrame(
+        [(r.run_id, r.run_date, r.rows) for r in reports], "run_id bigint, run_date date, rows bigint"
+    )
+
+
 def schema_gate(
     spark: SparkSession,
     raw_zone: str,
