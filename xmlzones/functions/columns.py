@@ -22,6 +22,7 @@ XML_FORBIDDEN_CHARS = "[\\x00-\\x08\\x0B\\x0C\\x0E-\\x1F\\x{FFFE}\\x{FFFF}]"
 
 
 def _col(c: Column | str) -> Column:
+    """A column given by name or as a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -53,6 +54,7 @@ def has_forbidden_xml_chars(text: Column | str) -> Column:
 
 
 def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 UTC: the instant, free of any time zone."""
     return F.unix_micros(_col(ts))
 
 

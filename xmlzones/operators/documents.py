@@ -94,6 +94,7 @@ def check_storable(columns: list[str]) -> None:
 
 
 def _key_of(column: str) -> str:
+    """The path key a discovered column reads (``_root_text`` reads the root)."""
     return "" if column == ROOT_TEXT_COLUMN else column
 
 

@@ -52,6 +52,7 @@ _TYPE_NAMES = {
 
 
 def type_from_name(name: str) -> T.DataType:
+    """The Spark type a declared type name stands for (``string``, ``int``, ...)."""
     key = name.strip().lower()
     if key in _TYPE_NAMES:
         return _TYPE_NAMES[key]
@@ -67,10 +68,12 @@ def type_name(data_type: T.DataType) -> str:
 
 
 def column_name(field_path: str) -> str:
+    """The stored column of a declared path: its parts joined by ``_``."""
     return field_path.replace(PATH_PART_SEPARATOR, COLUMN_SEPARATOR)
 
 
 def column_expr(field_path_col):
+    """:func:`column_name` as a column expression."""
     return F.replace(field_path_col, F.lit(PATH_PART_SEPARATOR), F.lit(COLUMN_SEPARATOR))
 
 
