@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from xmlzones.llm.tables import documents_of, saved
 
 SPACE = r"[\x20\x09-\x0D]+"
-SPACE_CHARS = " \t\n\x0b\f\r"
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 8
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
+EXPECTED_ACCURACY = 0.9
 
 
 def _let(value: Column, body) -> Column:
@@ -29,6 +29,15 @@ def _let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _window_hashes(hashes: Column) -> Column:
+    """A hash of every run of WINDOW word hashes: of two words, then of four, then of eight."""
+
+    def joined(parts: Column, step: int) -> Column:
+        return _let(parts, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + step))))
+
+    return F.slice(joined(joined(joined(hashes, 1), 2), 4), 1, F.greatest(F.size(hashes) - (WINDOW - 1), F.lit(0)))
+
+
 def _repeated_words(windows: Column) -> Column:
     """How many words lie in windows whose hash occurs twice or more."""
     pairs = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
@@ -63,33 +72,24 @@ def _same(s: Column, x: Column, k: Column) -> Column:
 def text_statistics(docs: DataFrame) -> DataFrame:
     """Counts per document, over its whole text (null: none), beside its doc_id."""
     text = F.coalesce("text", F.lit(""))
-    words = F.filter(F.split(text, SPACE), lambda w: w != "")
-    lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.translate(x, SPACE_CHARS, "")) > 0)
-    chars = lambda removed: F.length(text) - F.length(F.translate(text, removed, ""))
-    upper = F.length(text) - F.length(F.regexp_replace(text, r"\p{Lu}", ""))
+    without = lambda pattern: F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+    lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     stats = (
-        docs.select("doc_id", "text", words.alias("words"), lines.alias("lines"))
+        docs.select("doc_id", "text", F.filter(F.split(text, SPACE), lambda w: w != "").alias("words"), lines.alias("lines"))
         .withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-        .withColumn(
-            "windows",
-            F.when(
-                F.size("hashes") >= WINDOW,
-                F.transform(F.sequence(F.lit(1), F.size("hashes") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("hashes", i, WINDOW))),
-            ).otherwise(F.array().cast("array<bigint>")),
-        )
+        .withColumn("windows", _window_hashes(F.col("hashes")))
     )
     return stats.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
-        F.length(F.translate(text, SPACE_CHARS, "")).cast("long").alias("word_chars"),
-        chars(SYMBOLS).cast("long").alias("n_symbols"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        without(SYMBOLS).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        _repeated_words("windows").cast("long").alias("n_repeat_words"),
+        _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
         F.size(F.array_distinct("hashes")).cast("long").alias("n_distinct_words"),
-        upper.cast("long").alias("n_upper"),
-        chars("!?").cast("long").alias("n_shouts"),
-        chars(".,;:").cast("long").alias("n_stops"),
+        without(r"\p{Lu}+").cast("long").alias("n_upper"),
+        without(r"[!?]+").cast("long").alias("n_shouts"),
     )
 
 
@@ -101,41 +101,46 @@ def rules() -> dict[str, Column]:
     """The votes, by rule name.  Each looks at another trait, so that their errors are
     about independent."""
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
+    never = F.lit(False)
     return {
-        "length": _vote(F.col("n_words") < 20, F.col("n_words") >= 50),
-        "symbols": _vote(share("n_symbols", "n_words") > 0.1, share("n_symbols", "n_words") < 0.01),
-        "repeated_words": _vote(share("n_repeat_words", "n_words") > 0.2, share("n_repeat_words", "n_words") < 0.02),
-        "repeated_lines": _vote(share("n_dup_lines", "n_lines") > 0.3, F.lit(False)),
+        "length": _vote(F.col("n_words") < 20, never),
+        "symbols": _vote(share("n_symbols", "n_words") > 0.1, never),
+        "repeated_words": _vote(share("n_repeat_words", "n_words") > 0.3, share("n_repeat_words", "n_words") < 0.05),
+        "repeated_lines": _vote((F.col("n_dup_lines") >= 2) & (share("n_dup_lines", "n_lines") > 0.3), never),
         "distinct_words": _vote(
-            share("n_distinct_words", "n_words") < F.when(F.col("n_words") < 500, 0.3).otherwise(0.1), F.lit(False)
+            share("n_distinct_words", "n_words") < F.when(F.col("n_words") < 500, 0.3).otherwise(0.1), never
         ),
-        "upper_case": _vote(share("n_upper", "word_chars") > 0.3, share("n_upper", "word_chars") < 0.1),
-        "shouting": _vote(share("n_shouts", "n_words") > 0.2, F.lit(False)),
-        "word_length": _vote(~share("word_chars", "n_words").between(2.5, 12), share("word_chars", "n_words").between(3, 9)),
+        "upper_case": _vote(share("n_upper", "word_chars") > 0.3, never),
+        "shouting": _vote(share("n_shouts", "n_words") > 0.2, never),
+        "word_length": _vote(~share("word_chars", "n_words").between(2.5, 12), never),
     }
 
 
 def estimate_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 200) -> tuple[float, list[dict[int, float]]]:
     """Expectation-maximisation over vote patterns and their counts.  Returns the prior
-    log odds of a good document, and for each rule the log odds that each vote adds."""
+    log odds of a good document, and for each rule the log odds that each vote adds.
+
+    A rule's accuracy is the share of its good (or bad) votes that are right.  It is taken
+    to be EXPECTED_ACCURACY at first, and that expectation counts three times as much as the
+    rule's own votes, so that a rule which finds a fault of its own is not outvoted by rules that
+    look for others.  A vote for good never counts against a document, nor the other way
+    round, and abstaining says nothing."""
     if not patterns:
         return 0.0, []
-    n_rules = len(patterns[0][0])
-    votes = (GOOD, BAD, ABSTAIN)
-    # To begin with, one vote for bad outweighs two for good: most rules see one fault only.
-    belief = [1 / (1 + math.exp(3.0 * p.count(BAD) - 0.75 * p.count(GOOD))) for p, _ in patterns]
+    belief = [0.1 if BAD in p else 0.9 for p, _ in patterns]  # to begin with
     total = sum(n for _, n in patterns)
-    prior, weights = 0.0, [dict.fromkeys(votes, 0.0) for _ in range(n_rules)]
+    prior, weights = 0.0, [{} for _ in patterns[0][0]]
     for _ in range(rounds):
         good = sum(n * b for (_, n), b in zip(patterns, belief))
         prior = math.log((good + 1) / (total - good + 1))
-        for j in range(n_rules):
-            for v in votes:
-                of_good = sum(n * b for (p, n), b in zip(patterns, belief) if p[j] == v)
-                of_bad = sum(n * (1 - b) for (p, n), b in zip(patterns, belief) if p[j] == v)
-                weights[j][v] = math.log((of_good + 0.1) / (good + 0.3)) - math.log((of_bad + 0.1) / (total - good + 0.3))
-        odds = [max(-500, min(500, prior + sum(w[v] for w, v in zip(weights, p)))) for p, _ in patterns]
-        now = [1 / (1 + math.exp(-x)) for x in odds]
+        for j, weight in enumerate(weights):
+            for v in (GOOD, BAD):
+                cast = sum(n for p, n in patterns if p[j] == v)
+                right = sum(n * (b if v == GOOD else 1 - b) for (p, n), b in zip(patterns, belief) if p[j] == v)
+                accuracy = (right + EXPECTED_ACCURACY * (3 * cast + 1)) / (4 * cast + 1)
+                odds = v * math.log(accuracy / (1 - accuracy)) - prior
+                weight[v] = max(odds, 0.0) if v == GOOD else min(odds, 0.0)
+        now = [1 / (1 + math.exp(-prior - sum(w.get(v, 0.0) for w, v in zip(weights, p)))) for p, _ in patterns]
         moved = max(abs(a - b) for a, b in zip(now, belief))
         belief = now
         if moved < 1e-6:
@@ -160,7 +165,7 @@ def score_quality(docs: DataFrame) -> DataFrame:
     odds = F.lit(prior)
     for name, weight in zip(votes, weights):
         vote = F.col(f"votes.{name}")
-        odds += F.when(vote == GOOD, weight[GOOD]).when(vote == BAD, weight[BAD]).otherwise(weight[ABSTAIN])
+        odds += F.when(vote == GOOD, weight[GOOD]).when(vote == BAD, weight[BAD]).otherwise(0.0)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return (
         stats.withColumn("quality", 1 / (1 + F.exp(-odds)))
