@@ -42,11 +42,10 @@ def with_ranges(df: DataFrame, order: str, name: str, rows: int = ROWS_PER_RANGE
 
 
 def _bucket(value: Column, cuts: list) -> Column:
-    """How many cuts are at most ``value``, by halving."""
-    if not cuts:
-        return F.lit(0)
-    mid = len(cuts) // 2
-    return F.when(value >= cuts[mid], F.lit(mid + 1) + _bucket(value, cuts[mid + 1 :])).otherwise(_bucket(value, cuts[:mid]))
+    """How many of the ascending cuts are at most ``value``, by halving."""
+    bounds = F.array(*[F.lit(c) for c in cuts])
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))])
+    return F.aggregate(steps, F.lit(0), lambda n, k: F.when(F.get(bounds, n + k - 1) <= value, n + k).otherwise(n))
 
 
 def ranked(df: DataFrame, groups: list[str], order: list[str], name: str, chunk: str) -> DataFrame:

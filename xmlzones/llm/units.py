@@ -71,10 +71,11 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             at = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every word `[^\\x20\\x09-\\x0D]+`, and for each document the
-    number of words before it (n+1 values)."""
-    solid = ~IS_SPACE[data]
+    number of words before it (n+1 values).  ``between`` tells for each byte value
+    whether it separates words."""
+    solid = ~between[data]
     starts = solid.copy()
     starts[1:] &= ~solid[:-1]
     inner = offsets[(offsets < len(data))]
