@@ -31,6 +31,8 @@ from xmlzones.llm.tables import components, documents_of, saved
 
 # Shingles are counted in this many bins; the counts only order them, rare ones first.
 BINS = 1 << 20
+# Bits of the map that marks the documents to compare.
+SLOTS = 1 << 26
 _PARTS = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEED = np.uint64(0x2545F4914F6CDD1D)
@@ -163,34 +165,42 @@ def _features(texts: DataFrame, n: int, percent: int) -> DataFrame:
     return texts.mapInArrow(describe, kind)
 
 
+def _slot(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(SLOTS))
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Adds ``distance`` and ``linked`` to pairs of classes (a, b) with the documents that
     stand for them (a_doc, b_doc) and their set sizes (a_n, b_n)."""
-    needed = pairs.select(F.col("a").alias("key"), F.col("a_doc").alias("id")).union(pairs.select("b", "b_doc")).distinct()
+    # A bitmap of fixed size marks the documents whose sets are needed.  It spares most of
+    # the others the work; those that share a slot with a needed one find no pair.
+    slots = pairs.select(_slot("a_doc").alias("slot")).union(pairs.select(_slot("b_doc")))
+    marked = slots.groupBy(F.floor(F.col("slot") / 32768).alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
+    bitmap = np.zeros(SLOTS // 8, np.uint8)
+    for row in marked.toLocalIterator():
+        bitmap[row.part * 4096 : (row.part + 1) * 4096] = np.frombuffer(row.bits, np.uint8)
+    needed = texts.sparkSession.sparkContext.broadcast(bitmap)
 
     def to_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in units.slices(batches):
-            sets, offsets = shingle_sets(batch.column("text"), n)
-            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sets.view(np.int64)))
-            found = pa.RecordBatch.from_arrays([batch.column("key"), lists], names=["key", "shingles"])
-            # Rows can share a doc_id; only those of the class count.
-            yield found.filter(pc.equal(_set_keys(sets, offsets), batch.column("key")))
-
-    sets = saved(
-        texts.join(needed, F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("key", "text")
-        .mapInArrow(to_sets, "key binary, shingles array<long>"),
-        "sets",
-    )
+        for batch in batches:
+            slot = batch.column("slot").to_numpy()
+            for part in units.slices([batch.filter(pa.array(needed.value[slot >> 3] >> (slot & 7) & 1 == 1))]):
+                sets, offsets = shingle_sets(part.column("text"), n)
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sets.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([_set_keys(sets, offsets), lists], names=["key", "shingles"])
+
+    sets = saved(texts.select("text", _slot("doc_id").alias("slot")).mapInArrow(to_sets, "key binary, shingles array<long>"), "sets")
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y")).cast("long")
     both = F.col("a_n") + F.col("b_n") - F.col("shared")
     return (
-        pairs.join(left, "a")
+        pairs.drop("a_doc", "b_doc")
+        .join(left, "a")
         .join(right, "b")
         .withColumn("shared", shared)
         .select("a", "b", (1 - F.col("shared") / both).alias("distance"), (100 * F.col("shared") >= percent * both).alias("linked"))
+        .distinct()
     )
 
 
@@ -214,17 +224,17 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("meets").alias("meets"))
     )
-    entries = classes.select("key", "doc", "n", "rare", F.posexplode("meets").alias("place", "shingle"))
-    typical = F.struct("rare", "key", "doc", "n", "place")
+    entries = classes.select("key", "n", "rare", F.posexplode("meets").alias("place", "shingle")).repartition("shingle")
     pivots = (
-        entries.groupBy("shingle").agg(F.min(typical).alias("pivot"), F.count(F.lit(1)).alias("members")).where("members > 1")
+        entries.groupBy("shingle")
+        .agg(F.min(F.struct("rare", "key", "n", "place")).alias("pivot"), F.count(F.lit(1)).alias("members"))
+        .where("members > 1")
     )
-    met = saved(
-        entries.join(pivots.drop("members"), "shingle").select(
-            "shingle", "key", "doc", "n", "place", *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("key", "doc", "n", "place")]
-        ),
-        "regions",
+    met = entries.join(pivots.drop("members"), "shingle").select(
+        "shingle", "key", "n", "place", *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("key", "n", "place")]
     )
+    stands = classes.select("key", "doc")
+    met = saved(met.join(stands, "key").join(stands.toDF("pivot_key", "pivot_doc"), "pivot_key"), "regions")
 
     # The pivot reaches most of its region.
     near = _similar(
