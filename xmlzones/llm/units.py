@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are handled in slices of about this many bytes, which bounds a task's memory.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 # Bytes hashed at a time: the power tables of this length stay in the CPU's cache.
 _BLOCK = 1 << 16
 

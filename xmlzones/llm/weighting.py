@@ -26,7 +26,7 @@ from xmlzones.llm.tables import documents_of, saved
 from xmlzones.llm.tokens import take_ranges
 
 DEPTH = 5  # bytes of context at most
-ROWS_PER_CHUNK = 8_000
+ROWS_PER_CHUNK = 6_000
 END = 0x0A  # ends a text, and stands before it
 _LOG2 = np.log(2.0)
 
