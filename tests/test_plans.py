@@ -71,9 +71,17 @@ def test_redelivery_join_uses_an_aggregate_not_a_window(spark, sf001):
     assert "partial_min" in plan
 
 
-def test_large_days_are_spread_small_ones_are_not(spark, sf001):
+def test_every_day_is_spread_by_one_shuffle(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_book_records.parquet")
-    small = promotion.prepare_promotion(raw, None, None)
-    assert operators(plan_of(promotion.spread_for_write(small)), "Exchange") == 0
-    many = small.repartition(32)
-    assert "hashpartitioning(date_partition" in plan_of(promotion.spread_for_write(many))
+    plan = plan_of(promotion.spread_for_write(promotion.prepare_promotion(raw, None, None)))
+    assert operators(plan, "Exchange") == 1
+    assert "hashpartitioning(date_partition" in plan
+
+
+def test_a_repeated_row_of_a_path_map_zone_goes_to_several_files(spark, tmp_path):
+    when = ["timestamp '2026-03-05 01:00:00' AS processing_time", "2026 AS year", "3 AS month", "5 AS day", "1 AS hour"]
+    spark.range(0, 1200, 1, 12).selectExpr("map('title', 'x') AS fields", *when).write.parquet(str(tmp_path / "raw"))
+    report = promotion.promote_day(spark, str(tmp_path / "raw"), str(tmp_path / "processed"), "2026-03-05", None)
+    files = list((tmp_path / "processed" / "date_partition=2026-03-05").glob("*.parquet"))
+    assert report.rows == 1200
+    assert 1 < len(files) <= promotion.MAX_FILES_PER_DATE

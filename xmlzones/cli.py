@@ -91,7 +91,7 @@ def _promote(args) -> None:
     spark = build_session("xmlzones-promote", args.master, _conf(args))
     fields = _schema(spark, args.declared, args.schema)
     expected = schemas.flat_struct(fields) if fields else None
-    run_date = dt.date.fromisoformat(args.run_date) if args.run_date else dt.date.today()
+    run_date = dt.date.fromisoformat(args.run_date) if args.run_date else dt.datetime.now(dt.timezone.utc).date()
     report = promotion.promote_day(
         spark, args.raw_zone, args.processed_zone, run_date, expected, max_files_per_date=args.max_files
     )

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from xmlzones.functions.columns import utc_date, utf8_text
 from xmlzones.operators import dedup, documents, encode, records, schemas
@@ -591,18 +592,24 @@ def trim_record_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.trim_strings(read_table(spark, data_dir, "raw_book_records"))
 
 
+def _promoted(spark: SparkSession, data_dir: str, zone: str, run_date: dt.date, expected: T.StructType | None) -> DataFrame:
+    """One day promoted into a new zone; no rows if the day has none."""
+    raw = table_path(data_dir, "raw_book_records")
+    if promotion.promote_day(spark, raw, zone, run_date, expected).rows:
+        return promotion.read_processed_date(spark, zone, run_date)
+    return promotion.prepare_promotion(zones.read_zone(spark, raw), [run_date], expected)
+
+
 def promote_day(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """One day validated against book v1, trimmed and written to the processed zone."""
     zone = f"{new_work_dir(spark, 'promote-day')}/processed"
-    promotion.promote_day(spark, table_path(data_dir, "raw_book_records"), zone, run_date, _book_v1(spark, data_dir))
-    return promotion.read_processed_date(spark, zone, run_date)
+    return _promoted(spark, data_dir, zone, run_date, _book_v1(spark, data_dir))
 
 
 def promote_untyped(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """One day promoted with no declared schema: trimming and the date stamp only."""
     zone = f"{new_work_dir(spark, 'promote-untyped')}/processed"
-    promotion.promote_day(spark, table_path(data_dir, "raw_book_records"), zone, run_date, None)
-    return promotion.read_processed_date(spark, zone, run_date)
+    return _promoted(spark, data_dir, zone, run_date, None)
 
 
 def promote_rerun(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:

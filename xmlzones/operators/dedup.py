@@ -26,7 +26,7 @@ def first_arrivals(df: DataFrame, keys: list[str], time_column: str = PROCESSING
     """One row per distinct key, with the least ``time_column`` among its rows and
     that time's UTC ``year, month, day, hour``."""
     return with_hour_partitions(
-        df.groupBy(*keys).agg(F.min(time_column).alias(time_column)),
+        df.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(F.min(time_column).alias(time_column)),
         time_column,
     )
 
@@ -99,7 +99,7 @@ def distinct_per_hour_estimate(
     merged after the shuffle, so a hot hour costs no more than any other.  The
     default relative standard deviation of 2% keeps about 95% of hours within 4%
     and every hour far inside 15%; small hours are counted almost exactly."""
-    hourly = with_hour_partitions(df.select(time_column, F.struct(*keys).alias("__key")), time_column)
+    hourly = with_hour_partitions(df.select(time_column, F.struct(*keys, *[F.col(k).isNull().alias(f"__no_{k}") for k in keys]).alias("__key")), time_column)
     return hourly.groupBy("year", "month", "day", "hour").agg(
         F.approx_count_distinct("__key", rsd).cast("long").alias("distinct_records")
     )

@@ -26,10 +26,6 @@ ROOT_TEXT_COLUMN = "_root_text"
 # White space as XML defines it; a value of only these is blank.
 XML_WHITESPACE = " \t\n\r"
 
-# The discovered paths become columns and are brought to the driver; more than
-# this many distinct paths means the input is not a record feed.
-MAX_DISCOVERED_PATHS = 10_000
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -74,10 +70,7 @@ def discover_paths(df: DataFrame, fields: str = FIELDS) -> DataFrame:
 
 def collect_paths(paths: DataFrame) -> list[str]:
     """Bring discovered column names to the driver, sorted by code point."""
-    names = [r.column for r in paths.limit(MAX_DISCOVERED_PATHS + 1).collect()]
-    if len(names) > MAX_DISCOVERED_PATHS:
-        raise ValueError(f"more than {MAX_DISCOVERED_PATHS} distinct element paths")
-    return sorted(names)
+    return sorted(r.column for r in paths.toLocalIterator())
 
 
 def check_storable(columns: list[str]) -> None:
@@ -114,6 +107,15 @@ def project_declared(df: DataFrame, declared: list[DeclaredField], keep: list[st
     )
 
 
+def _case_sensitive(spark: SparkSession) -> SparkSession:
+    """A session beside ``spark`` that tells columns apart by case."""
+    session = spark.newSession()
+    for name in ("spark.sql.session.timeZone", "spark.sql.shuffle.partitions"):
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def flatten_inferred(
     spark: SparkSession,
     df: DataFrame,
@@ -131,13 +133,14 @@ def flatten_inferred(
     projection both read that table instead of parsing again.  Null or malformed
     documents give nulls in every path column, or are left out with
     ``well_formed_only``.  With ``storable`` the job fails early when two paths
-    differ only in case, as such columns cannot be written to one table."""
+    differ only in case, as such columns cannot be written to one table.  Otherwise
+    the result belongs to a case-sensitive session of its own, where they can."""
     parsed_path = f"{work_dir}/parsed"
     parsed = with_path_map(df.select(*keep, text), text)
     if well_formed_only:
         parsed = parsed.where(F.col(ERROR).isNull())
     parsed.select(*keep, FIELDS).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
+    parsed = (spark if storable else _case_sensitive(spark)).read.parquet(parsed_path)
     columns = collect_paths(discover_paths(parsed))
     if storable:
         check_storable(columns + keep)

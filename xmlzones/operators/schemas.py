@@ -30,9 +30,6 @@ COLUMN_SEPARATOR = "_"
 # be overwritten when records are stored.
 BOOKKEEPING_COLUMNS = ["processing_time", "year", "month", "day", "hour", "date_partition"]
 
-# A declared schema is metadata; more fields than this means the wrong table.
-MAX_DECLARED_FIELDS = 10_000
-
 _TYPE_NAMES = {
     "string": T.StringType(),
     "int": T.IntegerType(),
@@ -96,18 +93,14 @@ class DeclaredField:
 def declared_fields(declared: DataFrame, schema_name: str, version: int) -> list[DeclaredField]:
     """The fields of one declared schema version, in ordinal order.
 
-    The rows are metadata (a few per schema) and are brought to the driver, with
-    a bound on their number."""
+    The rows are metadata (a few per schema) and are brought to the driver."""
     rows = (
         declared.where((F.col("schema_name") == F.lit(schema_name)) & (F.col("version") == F.lit(version)))
         .select("ordinal", "field_path", "data_type", "nullable")
         .dropDuplicates(["ordinal"])
         .orderBy("ordinal")
-        .limit(MAX_DECLARED_FIELDS + 1)
         .collect()
     )
-    if len(rows) > MAX_DECLARED_FIELDS:
-        raise ValueError(f"schema {schema_name} v{version} declares more than {MAX_DECLARED_FIELDS} fields")
     if not rows:
         raise ValueError(f"no declared schema {schema_name} version {version}")
     return [DeclaredField(r.ordinal, r.field_path, r.data_type, bool(r.nullable)) for r in rows]

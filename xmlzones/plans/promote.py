@@ -27,8 +27,6 @@ log = logging.getLogger(__name__)
 
 # Most files written per date: the processed zone keeps each date in at most eight files.
 MAX_FILES_PER_DATE = 8
-# A request log holds about one request per day; more rows than this is not one.
-MAX_REQUESTS = 100_000
 DATE_PARTS = ["year", "month", "day"]
 
 
@@ -59,18 +57,16 @@ def prepare_promotion(raw: DataFrame, run_dates: list[dt.date] | None, expected:
 
 
 def spread_for_write(df: DataFrame, max_files_per_date: int = MAX_FILES_PER_DATE) -> DataFrame:
-    """Spread each date over at most ``max_files_per_date`` writer tasks.
-
-    Rows are hash-partitioned by (date, slot), where the slot is a hash of the
-    row's own values.  A date never gets more files than slots, the scan keeps its
-    full parallelism, and a large date is still written by several tasks.  The
-    slot is deterministic, so a map task re-run after a lost executor sends every
-    row to the same place again.  When the scan itself has no more tasks than
-    slots, each task writes at most one file per date already, and no shuffle is
-    added."""
-    if df.rdd.getNumPartitions() <= max_files_per_date:
-        return df
-    slot = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(max_files_per_date))
+    """Spread each date of a table read from files over at most ``max_files_per_date``
+    writer tasks.
+
+    Rows are hash-partitioned by (date, slot), where the slot comes from the row's place
+    in its file.  A date never gets more files than slots, the scan keeps its full
+    parallelism, and a large date or a row repeated many times is still written by several
+    tasks.  The slot is deterministic, so a map task re-run after a lost executor sends
+    every row to the same place again."""
+    place = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    slot = F.pmod(place, F.lit(max_files_per_date))
     return df.repartition(F.col(PROCESSED_PARTITION), slot)
 
 
@@ -134,9 +130,7 @@ def replay_requests(
     """Run one promotion per request, in ``requested_at`` order (ties by
     ``run_id``).  The request log is a small control table read on the driver;
     each promotion is a distributed job over the raw zone."""
-    ordered = requests.select("run_id", "run_date").orderBy("requested_at", "run_id").limit(MAX_REQUESTS + 1).collect()
-    if len(ordered) > MAX_REQUESTS:
-        raise ValueError(f"more than {MAX_REQUESTS} promotion requests in one replay")
+    ordered = requests.select("run_id", "run_date").orderBy("requested_at", "run_id").toLocalIterator()
     reports = []
     for r in ordered:
         report = promote_day(spark, raw_zone, processed_zone, r.run_date, expected)

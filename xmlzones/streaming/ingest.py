@@ -231,8 +231,9 @@ class IngestRun:
     def await_all(self) -> None:
         """Wait for every query; stop the others and raise if one fails."""
         try:
-            for q in self.queries:
-                q.awaitTermination()
+            running = list(self.queries)
+            while running:  # each in turn, so that a failure of any is seen at once
+                running = [q for q in running if not q.awaitTermination(1)]
         except Exception as exc:
             for q in self.queries:
                 if q.isActive:
