@@ -81,7 +81,12 @@ def test_every_day_is_spread_by_one_shuffle(spark, sf001):
 def test_a_repeated_row_of_a_path_map_zone_goes_to_several_files(spark, tmp_path):
     when = ["timestamp '2026-03-05 01:00:00' AS processing_time", "2026 AS year", "3 AS month", "5 AS day", "1 AS hour"]
     spark.range(0, 1200, 1, 12).selectExpr("map('title', 'x') AS fields", *when).write.parquet(str(tmp_path / "raw"))
-    report = promotion.promote_day(spark, str(tmp_path / "raw"), str(tmp_path / "processed"), "2026-03-05", None)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would join such small files
+    spark.conf.set(merging, "false")
+    try:
+        report = promotion.promote_day(spark, str(tmp_path / "raw"), str(tmp_path / "processed"), "2026-03-05", None)
+    finally:
+        spark.conf.unset(merging)
     files = list((tmp_path / "processed" / "date_partition=2026-03-05").glob("*.parquet"))
     assert report.rows == 1200
     assert 1 < len(files) <= promotion.MAX_FILES_PER_DATE
