@@ -26,7 +26,7 @@ from xmlzones.llm.tables import documents_of, saved
 from xmlzones.llm.tokens import take_ranges
 
 DEPTH = 5  # bytes of context at most
-ROWS_PER_CHUNK = 6_000
+ROWS_PER_CHUNK = 3_000
 END = 0x0A  # ends a text, and stands before it
 _LOG2 = np.log(2.0)
 
@@ -158,6 +158,7 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 parts[kind].append(_tally(values[places[a] : places[z]], own))
     if last is not None:
         yield from asked(last, parts)
+    pa.default_memory_pool().release_unused()
 
 
 def _top_levels(contexts_seen: DataFrame) -> np.ndarray:
@@ -252,6 +253,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
                     }
                 )
             )
+        pa.default_memory_pool().release_unused()
         return pa.concat_tables(out)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
