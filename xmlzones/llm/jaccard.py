@@ -10,7 +10,9 @@ similar enough, exactly, by pivots and the triangle inequality of Jaccard distan
 4. Regions whose members are all connected are done.  In the others, the members that
    the pivot didn't connect are compared with members of other components, if their
    distances from the pivot differ by no more than a link's distance (the triangle
-   inequality) and the places of the shared shingle allow enough overlap.
+   inequality), the places of the shared shingle allow enough overlap, and their marks
+   (1024 bits, each flipped by the shingles that fall on it) differ in no more bits than
+   linked sets can differ in shingles.  Only then do their sets travel.
 
 No step makes all pairs of a group: a group of near copies meets in its pivot.
 """
@@ -33,6 +35,8 @@ from xmlzones.llm.tables import components, documents_of, saved
 BINS = 1 << 20
 # Bits of the map that marks the documents to compare.
 SLOTS = 1 << 26
+# 64-bit words of a set's marks.
+MARK_WORDS = 16
 _PARTS = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEED = np.uint64(0x2545F4914F6CDD1D)
@@ -73,6 +77,23 @@ def _set_keys(sets: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(keys), [None, pa.py_buffer(keys)]).cast(pa.binary())
 
 
+def _marks(sets: np.ndarray, doc: np.ndarray, n_docs: int) -> pa.Array:
+    """Each set's marks: bits that tell whether an odd number of its shingles fall on them."""
+    bit = sets >> np.uint64(20)
+    words = np.zeros(n_docs * MARK_WORDS, np.uint64)
+    np.bitwise_xor.at(words, doc * MARK_WORDS + (bit >> np.uint64(6) & np.uint64(MARK_WORDS - 1)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(np.arange(n_docs + 1) * MARK_WORDS, pa.int32()), pa.array(words.view(np.int64)))
+
+
+def _marks_allow(percent: int) -> Column:
+    """Whether two sets can link: their marks differ in no more bits than the sets do in
+    shingles."""
+    return F.expr(
+        f"{100 + percent} * aggregate(zip_with(a_marks, b_marks, (x, y) -> bit_count(x ^ y)), 0, (n, d) -> n + d)"
+        f" <= {100 - percent} * (a_n + b_n)"
+    )
+
+
 def _bins(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(44)).astype(np.int64)
 
@@ -131,7 +152,7 @@ def _least_overlap(a: int | np.ndarray, percent: int) -> np.ndarray:
 
 def _features(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: the size of its set, a 128-bit key of the set, how many of its
-    shingles are rare, and those of its shingles that a linked set may meet it in."""
+    shingles are rare, its marks, and those of its shingles that a linked set may meet it in."""
     counts = _shingle_counts(texts, n)
     usual = counts.sum() / BINS
     level = np.minimum(np.log2(1 + np.maximum(0, counts - usual - 4 * usual**0.5)) * 2, 255).astype(np.uint8)
@@ -153,15 +174,16 @@ def _features(texts: DataFrame, n: int, percent: int) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     _set_keys(sets, offsets),
                     pa.array(1000 * (rare[offsets[1:]] - rare[offsets[:-1]]) // np.maximum(sizes, 1), pa.int32()),
+                    _marks(sets, doc, len(sizes)),
                     pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], np.cumsum(met)])[offsets], pa.int32()),
                         pa.array(sets[order][met].view(np.int64)),
                     ),
                 ],
-                names=["doc_id", "n", "key", "rare", "meets"],
+                names=["doc_id", "n", "key", "rare", "marks", "meets"],
             )
 
-    kind = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n long, key binary, rare int, meets array<long>"
+    kind = f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n long, key binary, rare int, marks array<long>, meets array<long>"
     return texts.mapInArrow(describe, kind)
 
 
@@ -222,7 +244,7 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     classes = (
         rows.where("n > 0")
         .groupBy("key")
-        .agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), F.first("rare").alias("rare"), F.first("meets").alias("meets"))
+        .agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in ("rare", "marks", "meets")])
     )
     entries = classes.select("key", "n", "rare", F.posexplode("meets").alias("place", "shingle")).repartition("shingle")
     pivots = (
@@ -279,6 +301,10 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         )
         .distinct()
     )
+    marks = classes.select("key", "marks")
+    rest = rest.join(marks.toDF("a", "a_marks"), "a").join(marks.toDF("b", "b_marks"), "b").where(_marks_allow(percent)).drop("a_marks", "b_marks")
+    # Written, since both the choice of documents and the comparison read it.
+    rest = saved(rest, "pairs")
     links = near.where("linked").select("a", "b").union(_similar(rest, texts, n, percent).where("linked").select("a", "b"))
 
     found = components(links)
