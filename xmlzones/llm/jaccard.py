@@ -11,8 +11,8 @@ similar enough, exactly, by pivots and the triangle inequality of Jaccard distan
    the pivot didn't connect are compared with members of other components, if their
    distances from the pivot differ by no more than a link's distance (the triangle
    inequality), the places of the shared shingle allow enough overlap, and their marks
-   (1024 bits, each flipped by the shingles that fall on it) differ in no more bits than
-   linked sets can differ in shingles.  Only then do their sets travel.
+   (two to four bits a shingle, each flipped by the shingles that fall on it) differ in no
+   more bits than linked sets can differ in shingles.  Only then do their sets travel.
 
 No step makes all pairs of a group: a group of near copies meets in its pivot.
 """
@@ -35,8 +35,6 @@ from xmlzones.llm.tables import components, documents_of, saved
 BINS = 1 << 20
 # Bits of the map that marks the documents to compare.
 SLOTS = 1 << 26
-# 64-bit words of a set's marks.
-MARK_WORDS = 16
 _PARTS = 64
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SEED = np.uint64(0x2545F4914F6CDD1D)
@@ -77,21 +75,25 @@ def _set_keys(sets: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(keys), [None, pa.py_buffer(keys)]).cast(pa.binary())
 
 
-def _marks(sets: np.ndarray, doc: np.ndarray, n_docs: int) -> pa.Array:
-    """Each set's marks: bits that tell whether an odd number of its shingles fall on them."""
-    bit = sets >> np.uint64(20)
-    words = np.zeros(n_docs * MARK_WORDS, np.uint64)
-    np.bitwise_xor.at(words, doc * MARK_WORDS + (bit >> np.uint64(6) & np.uint64(MARK_WORDS - 1)).astype(np.int64), np.uint64(1) << (bit & np.uint64(63)))
-    return pa.ListArray.from_arrays(pa.array(np.arange(n_docs + 1) * MARK_WORDS, pa.int32()), pa.array(words.view(np.int64)))
+def _marks(sets: np.ndarray, doc: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each set's marks: bits that tell whether an odd number of its shingles fall on them.
+    Their number is a power of two, in 64-bit words, that grows with the set."""
+    width = 1 << np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
+    starts = np.concatenate([[0], np.cumsum(width)])
+    bit = sets >> np.uint64(10)
+    word = (bit >> np.uint64(6)).astype(np.int64) & (width - 1)[doc]
+    words = np.zeros(starts[-1], np.uint64)
+    np.bitwise_xor.at(words, starts[doc] + word, np.uint64(1) << (bit & np.uint64(63)))
+    return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(words.view(np.int64)))
 
 
 def _marks_allow(percent: int) -> Column:
     """Whether two sets can link: their marks differ in no more bits than the sets do in
-    shingles."""
-    return F.expr(
-        f"{100 + percent} * aggregate(zip_with(a_marks, b_marks, (x, y) -> bit_count(x ^ y)), 0, (n, d) -> n + d)"
-        f" <= {100 - percent} * (a_n + b_n)"
-    )
+    shingles.  The longer marks are folded to the length of the shorter ones."""
+    width = "least(size(a_marks), size(b_marks))"
+    a, b = (f"aggregate(sequence(i, size({m}) - 1, {width}), 0L, (w, j) -> w ^ {m}[j])" for m in ("a_marks", "b_marks"))
+    differ = f"aggregate(sequence(0, {width} - 1), 0L, (n, i) -> n + bit_count({a} ^ {b}))"
+    return F.expr(f"{100 + percent} * {differ} <= {100 - percent} * (a_n + b_n)")
 
 
 def _bins(shingles: np.ndarray) -> np.ndarray:
@@ -174,7 +176,7 @@ def _features(texts: DataFrame, n: int, percent: int) -> DataFrame:
                     pa.array(sizes, pa.int64()),
                     _set_keys(sets, offsets),
                     pa.array(1000 * (rare[offsets[1:]] - rare[offsets[:-1]]) // np.maximum(sizes, 1), pa.int32()),
-                    _marks(sets, doc, len(sizes)),
+                    _marks(sets, doc, sizes),
                     pa.ListArray.from_arrays(
                         pa.array(np.concatenate([[0], np.cumsum(met)])[offsets], pa.int32()),
                         pa.array(sets[order][met].view(np.int64)),
@@ -211,7 +213,8 @@ def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(sets.view(np.int64)))
                 yield pa.RecordBatch.from_arrays([_set_keys(sets, offsets), lists], names=["key", "shingles"])
 
-    sets = saved(texts.select("text", _slot("doc_id").alias("slot")).mapInArrow(to_sets, "key binary, shingles array<long>"), "sets")
+    # Both joins read one shuffle of the sets.
+    sets = texts.select("text", _slot("doc_id").alias("slot")).mapInArrow(to_sets, "key binary, shingles array<long>")
     left = sets.select(F.col("key").alias("a"), F.col("shingles").alias("x"))
     right = sets.select(F.col("key").alias("b"), F.col("shingles").alias("y"))
     shared = F.size(F.array_intersect("x", "y")).cast("long")
@@ -246,14 +249,16 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .groupBy("key")
         .agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in ("rare", "marks", "meets")])
     )
-    entries = classes.select("key", "n", "rare", F.posexplode("meets").alias("place", "shingle")).repartition("shingle")
+    # With these filters spelled out, both uses of the entries read one shuffle.
+    entries = classes.where("key is not null").select("key", "n", "rare", F.posexplode("meets").alias("place", "shingle"))
+    entries = entries.where("shingle is not null").repartition("shingle")
     pivots = (
         entries.groupBy("shingle")
         .agg(F.min(F.struct("rare", "key", "n", "place")).alias("pivot"), F.count(F.lit(1)).alias("members"))
         .where("members > 1")
     )
     met = entries.join(pivots.drop("members"), "shingle").select(
-        "shingle", "key", "n", "place", *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("key", "n", "place")]
+        "shingle", "key", "n", "rare", "place", *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("key", "n", "place")]
     )
     stands = classes.select("key", "doc")
     met = saved(met.join(stands, "key").join(stands.toDF("pivot_key", "pivot_doc"), "pivot_key"), "regions")
