@@ -110,6 +110,15 @@ def test_case_clashing_paths_cannot_be_stored():
         documents.check_storable(["Title", "id", "title"])
 
 
+def test_paths_cannot_take_the_zones_own_names(spark, tmp_path):
+    import pytest
+
+    # A made-up document with an element named like a partition column.
+    docs = spark.createDataFrame([("<b><year>1999</year></b>",)], "text string")
+    with pytest.raises(ValueError, match="year"):
+        documents.flatten_inferred(spark, docs, "text", [], str(tmp_path), storable=True, reserved=["year"])
+
+
 def test_jvm_flatten_sets_unreadable_documents_aside(spark):
     from xmlzones.operators import schemas
 

@@ -480,7 +480,9 @@ def ingest_batch_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     work = new_work_dir(spark, "ingest-inferred")
     msgs = records.stamp_processing_time(messages(spark, data_dir, MEDIA_TOPIC), clock=F.col("timestamp"))
     decoded = msgs.select("processing_time", utf8_text("value").alias("text"))
-    wide = documents.flatten_inferred(spark, decoded, "text", ["processing_time"], work, well_formed_only=True, storable=True)
+    wide = documents.flatten_inferred(
+        spark, decoded, "text", ["processing_time"], work, well_formed_only=True, storable=True, reserved=HOUR_COLUMNS
+    )
     columns = [c for c in wide.columns if c != "processing_time"]
     first = dedup.first_arrivals(wide, columns)
     first.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*HOUR_COLUMNS).parquet(

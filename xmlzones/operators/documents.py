@@ -73,9 +73,13 @@ def collect_paths(paths: DataFrame) -> list[str]:
     return sorted(r.column for r in paths.toLocalIterator())
 
 
-def check_storable(columns: list[str]) -> None:
+def check_storable(columns: list[str], taken: list[str] | None = None) -> None:
     """Raise when discovered columns cannot be stored together: Parquet columns
-    that differ only in case collide under Spark's default resolution."""
+    that differ only in case collide under Spark's default resolution, and a path
+    with one of the names in ``taken`` would be mixed up with the table's own column."""
+    own = {t.lower() for t in taken or []}
+    if mixed := [c for c in columns if c.lower() in own]:
+        raise ValueError(f"element paths have names that the table itself uses: {mixed}")
     seen: dict[str, str] = {}
     clashes = []
     for c in columns:
@@ -125,6 +129,7 @@ def flatten_inferred(
     *,
     well_formed_only: bool = False,
     storable: bool = False,
+    reserved: list[str] | None = None,
 ) -> DataFrame:
     """Flatten an XML column into one string column per discovered path.
 
@@ -133,7 +138,8 @@ def flatten_inferred(
     projection both read that table instead of parsing again.  Null or malformed
     documents give nulls in every path column, or are left out with
     ``well_formed_only``.  With ``storable`` the job fails early when two paths
-    differ only in case, as such columns cannot be written to one table.  Otherwise
+    differ only in case, as such columns cannot be written to one table, or when a
+    path has a name in ``keep`` or ``reserved`` (columns added later).  Otherwise
     the result belongs to a case-sensitive session of its own, where they can."""
     parsed_path = f"{work_dir}/parsed"
     parsed = with_path_map(df.select(*keep, text), text)
@@ -143,7 +149,7 @@ def flatten_inferred(
     parsed = (spark if storable else _case_sensitive(spark)).read.parquet(parsed_path)
     columns = collect_paths(discover_paths(parsed))
     if storable:
-        check_storable(columns + keep)
+        check_storable(columns, [*keep, *(reserved or [])])
     return project_paths(parsed, columns, keep)
 
 
