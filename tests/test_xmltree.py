@@ -111,3 +111,14 @@ def test_external_entities_are_not_fetched():
     doc = '<!DOCTYPE r [<!ENTITY x SYSTEM "file:///etc/hostname">]><r>&x;</r>'
     value, error = xmltree.fields_or_error(doc)
     assert value is None or value.get("") in (None, "")
+
+
+def test_normal_form_as_written_by_hand():
+    dublin, schema = "http://purl.org/dc/elements/1.1/", "http://www.w3.org/2001/XMLSchema-instance"
+    for text, want in [
+        (f'<dc:a xmlns:dc="{dublin}" xmlns:xsi="{schema}" xsi:nil="true"/>', f'<ns0:a xmlns:ns0="{dublin}" xmlns:ns1="{schema}" ns1:nil="true" />'),
+        ("<a>x&#13;y<b c='1&#10;\"' xml:lang='en'></b> &gt; </a>", '<a>x&#13;y<b c="1&#10;&quot;" xml:lang="en" /> &gt; </a>'),
+        ("<a>" * 5000 + "x" + "</a>" * 5000, "<a>" * 5000 + "x" + "</a>" * 5000),
+    ]:
+        assert xmltree.normal_form_or_error(text) == (want, None)
+        assert xmltree.normal_form_or_error(want) == (want, None)

@@ -19,6 +19,11 @@ import xml.etree.ElementTree as ET
 PATH_SEPARATOR = "_"
 ROOT_KEY = ""
 
+# The namespace that the prefix ``xml`` always stands for.
+XML_NAMESPACE = "http://www.w3.org/XML/1998/namespace"
+_IN_TEXT = str.maketrans({"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"})
+_IN_ATTRIBUTE = _IN_TEXT | str.maketrans({'"': "&quot;", "\n": "&#10;", "\t": "&#09;"})
+
 
 def parse_document(text: str | None) -> ET.Element:
     """Parse one document, raising ``ValueError`` when it is not well-formed."""
@@ -56,15 +61,58 @@ def path_map(root: ET.Element, sep: str = PATH_SEPARATOR) -> dict[str, str | Non
     return fields
 
 
+def _prefixes(root: ET.Element) -> dict[str, str]:
+    """``ns0``, ``ns1``, ... for the document's namespaces, in the order they occur."""
+    found: dict[str, str] = {}
+    for elem in root.iter():
+        for name in (elem.tag, *elem.attrib):
+            if name[0] == "{":
+                uri = name[1:].rpartition("}")[0]
+                if uri != XML_NAMESPACE:
+                    found.setdefault(uri, f"ns{len(found)}")
+    return found
+
+
 def normal_form(root: ET.Element) -> str:
     """Serialise a parsed document in one normal form.
 
     Declaration, DOCTYPE, comments and processing instructions are gone after
     parsing; text is escaped, attributes are double-quoted in document order, empty
     elements are written ``<t />`` and namespaces get generated ``ns0``, ``ns1``, ...
-    prefixes declared on the root.  Normalising the result again returns it.
+    prefixes declared on the root.  A carriage return is written ``&#13;``, since a
+    parser reads a plain one as a newline.  Normalising the result again returns it.
+    The walk uses an explicit stack, as ``path_map`` does.
     """
-    return ET.tostring(root, encoding="unicode")
+    prefixes = _prefixes(root)
+    known = {**prefixes, XML_NAMESPACE: "xml"}
+
+    def named(name: str) -> str:
+        if name[0] != "{":
+            return name
+        uri, _, local = name[1:].rpartition("}")
+        return f"{known[uri]}:{local}"
+
+    declared = [(f"xmlns:{p}", uri) for uri, p in sorted(prefixes.items(), key=lambda x: x[1])]
+    out: list[str] = []
+    stack: list[ET.Element | str] = [root]
+    while stack:
+        item = stack.pop()
+        if isinstance(item, str):
+            out.append(item)
+            continue
+        tag = named(item.tag)
+        attributes = [(named(k), v) for k, v in item.attrib.items()]
+        if item is root:
+            attributes = declared + attributes
+        opening = "".join([f"<{tag}", *[f' {k}="{v.translate(_IN_ATTRIBUTE)}"' for k, v in attributes]])
+        tail = item.tail.translate(_IN_TEXT) if item.tail else ""
+        if not item.text and not len(item):
+            out.append(f"{opening} />{tail}")
+            continue
+        out.append(f"{opening}>{(item.text or '').translate(_IN_TEXT)}")
+        stack.append(f"</{tag}>{tail}")
+        stack.extend(reversed(item))
+    return "".join(out)
 
 
 def fields_or_error(text: str | None) -> tuple[dict[str, str | None] | None, str | None]:
