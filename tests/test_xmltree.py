@@ -93,11 +93,6 @@ def test_trailing_comment_and_whitespace_are_allowed():
     assert fields("<r><t>1</t></r>\n  <!-- end --><?pi x?>\n") == {"t": "1", "": None}
 
 
-def test_decode_replaces_each_bad_byte_run():
-    assert xmltree.decode_payload(b"caf\xe9") == "caf�"
-    assert xmltree.decode_payload(None) is None
-
-
 def test_entity_expansion_bomb_is_rejected():
     # A made-up document whose nested entities would expand to gigabytes.
     levels = "".join(f'<!ENTITY e{i} "{f"&e{i - 1};" * 10}">' for i in range(1, 10))

@@ -129,10 +129,3 @@ def normal_form_or_error(text: str | None) -> tuple[str | None, str | None]:
         return normal_form(parse_document(text)), None
     except ValueError as exc:
         return None, str(exc)
-
-
-def decode_payload(value: bytes | None) -> str | None:
-    """UTF-8 text of a message payload, with U+FFFD for each ill-formed byte run."""
-    if value is None:
-        return None
-    return bytes(value).decode("utf-8", errors="replace")
