@@ -194,11 +194,11 @@ def _slot(doc_id: str) -> Column:
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Adds ``distance`` and ``linked`` to pairs of classes (a, b) with the documents that
-    stand for them (a_doc, b_doc) and their set sizes (a_n, b_n)."""
+    """Adds ``distance`` and ``linked`` to pairs of classes (a, b) with the slots of the
+    documents that stand for them (a_slot, b_slot) and their set sizes (a_n, b_n)."""
     # A bitmap of fixed size marks the documents whose sets are needed.  It spares most of
     # the others the work; those that share a slot with a needed one find no pair.
-    slots = pairs.select(_slot("a_doc").alias("slot")).union(pairs.select(_slot("b_doc")))
+    slots = pairs.select(F.col("a_slot").alias("slot")).union(pairs.select("b_slot"))
     marked = slots.groupBy(F.floor(F.col("slot") / 32768).alias("part")).agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits"))
     bitmap = np.zeros(SLOTS // 8, np.uint8)
     for row in marked.toLocalIterator():
@@ -220,7 +220,7 @@ def _similar(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFr
     shared = F.size(F.array_intersect("x", "y")).cast("long")
     both = F.col("a_n") + F.col("b_n") - F.col("shared")
     return (
-        pairs.drop("a_doc", "b_doc")
+        pairs.drop("a_slot", "b_slot")
         .join(left, "a")
         .join(right, "b")
         .withColumn("shared", shared)
@@ -250,26 +250,28 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         .agg(F.min("doc_id").alias("doc"), F.first("n").alias("n"), *[F.first(c).alias(c) for c in ("rare", "marks", "meets")])
     )
     # With these filters spelled out, both uses of the entries read one shuffle.
-    entries = classes.where("key is not null").select("key", "n", "rare", F.posexplode("meets").alias("place", "shingle"))
+    entries = classes.where("key is not null").select(
+        "key", _slot("doc").alias("slot"), "n", "rare", F.posexplode("meets").alias("place", "shingle")
+    )
     entries = entries.where("shingle is not null").repartition("shingle")
     pivots = (
         entries.groupBy("shingle")
-        .agg(F.min(F.struct("rare", "key", "n", "place")).alias("pivot"), F.count(F.lit(1)).alias("members"))
+        .agg(F.min(F.struct("rare", "key", "slot", "n", "place")).alias("pivot"), F.count(F.lit(1)).alias("members"))
         .where("members > 1")
     )
-    met = entries.join(pivots.drop("members"), "shingle").select(
-        "shingle", "key", "n", "rare", "place", *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("key", "n", "place")]
+    met = entries.join(pivots, "shingle").select(
+        "shingle", "members", "key", "slot", "n", "rare", "place",
+        *[F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("key", "slot", "n", "place")],
     )
-    stands = classes.select("key", "doc")
-    met = saved(met.join(stands, "key").join(stands.toDF("pivot_key", "pivot_doc"), "pivot_key"), "regions")
+    met = saved(met, "regions")
 
     # The pivot reaches most of its region.
     near = _similar(
         met.where("key != pivot_key")
         .where(_may_link("n", "place", "pivot_n", "pivot_place", percent))
         .select(
-            F.col("key").alias("a"), F.col("doc").alias("a_doc"), F.col("n").alias("a_n"),
-            F.col("pivot_key").alias("b"), F.col("pivot_doc").alias("b_doc"), F.col("pivot_n").alias("b_n"),
+            F.col("key").alias("a"), F.col("slot").alias("a_slot"), F.col("n").alias("a_n"),
+            F.col("pivot_key").alias("b"), F.col("pivot_slot").alias("b_slot"), F.col("pivot_n").alias("b_n"),
         )
         .distinct(),
         texts, n, percent,
@@ -277,17 +279,19 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     near = saved(near, "pivot-distances")
     reached = components(near.where("linked"))
 
-    # What is left: members of one region in different components.
+    # What is left: members of one region in different components.  A region of two is done,
+    # since one of them is its pivot.
     labelled = (
-        met.join(reached.withColumnRenamed("node", "key"), "key", "left")
+        met.where("members > 2")
+        .join(reached.withColumnRenamed("node", "key"), "key", "left")
         .join(near.select(F.col("a").alias("key"), F.col("b").alias("pivot_key"), "distance"), ["key", "pivot_key"], "left")
         .withColumn("component", F.coalesce("component", "key"))
         .withColumn("distance", F.when(F.col("key") == F.col("pivot_key"), 0.0).otherwise(F.col("distance")))
     )
     home = reached.select(F.col("node").alias("pivot_key"), F.col("component").alias("home"))
     labelled = labelled.join(home, "pivot_key", "left").withColumn("outside", F.col("component") != F.coalesce("home", "pivot_key"))
-    labelled = saved(labelled.select("shingle", "key", "doc", "n", "place", "component", "distance", "outside", "pivot_key"), "reached")
-    columns = ["shingle", "key", "doc", "n", "place", "component", "distance", "outside"]
+    labelled = saved(labelled.select("shingle", "key", "slot", "n", "place", "component", "distance", "outside", "pivot_key"), "reached")
+    columns = ["shingle", "key", "slot", "n", "place", "component", "distance", "outside"]
     x = labelled.where("outside").select(*[F.col(c).alias(f"x_{c}") for c in columns])
     y = labelled.where("key != pivot_key").select(*[F.col(c).alias(f"y_{c}") for c in columns])
     window = 1 - percent / 100 + 1e-9
@@ -301,8 +305,8 @@ def jaccard_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             & F.coalesce(F.abs(F.col("x_distance") - F.col("y_distance")) <= window, F.lit(True)),
         )
         .select(
-            F.col("x_key").alias("a"), F.col("x_doc").alias("a_doc"), F.col("x_n").alias("a_n"),
-            F.col("y_key").alias("b"), F.col("y_doc").alias("b_doc"), F.col("y_n").alias("b_n"),
+            F.col("x_key").alias("a"), F.col("x_slot").alias("a_slot"), F.col("x_n").alias("a_n"),
+            F.col("y_key").alias("b"), F.col("y_slot").alias("b_slot"), F.col("y_n").alias("b_n"),
         )
         .distinct()
     )
