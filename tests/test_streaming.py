@@ -206,7 +206,53 @@ def test_publish_stream_resumes_without_republishing(spark, sf001, scratch):
         start_document_stream(docs, "xml_content", "t", f"{scratch}/x", "")
 
 
-def test_new_streams_get_one_state_partition_per_core(spark, sf001, scratch):
+def test_hour_folders_get_few_files_per_batch(spark, sf001, scratch):
+    topic_dir = f"{scratch}/topic"
+    _split_topic(sf001, topic_dir, 2)
+
+    def opener():
+        return topics.read_topic(spark, topic_dir, "catalog-books", streaming=True, max_files_per_trigger=1, min_partitions=4)
+
+    ingest.run_ingest(
+        opener, f"{scratch}/raw", f"{scratch}/ckpt", None, dedup="none", clock=F.col("timestamp"),
+        quarantine=f"{scratch}/q", files_per_hour=1,
+    )
+    assert len(glob.glob(f"{scratch}/ckpt/raw_zone/commits/[0-9]*")) == 2
+    files = zones.files_per_partition(spark, f"{scratch}/raw", zones.RAW_PARTITIONS).collect()
+    assert 1 <= max(r.files for r in files) <= 2
+
+
+def test_one_hour_is_dealt_to_several_writers(spark):
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")  # adaptive execution would merge tasks as small as these
+    try:
+        copies = spark.range(0, 900, 1, 6).select(F.lit("same").alias("title"), *[F.lit(1).alias(c) for c in zones.RAW_PARTITIONS])
+        dealt = ingest.gather_hours(copies, 3)
+        assert dealt.columns == copies.columns
+        tasks = dealt.groupBy(F.spark_partition_id().alias("task")).count().collect()
+        assert 1 < len(tasks) <= 3
+        assert sum(r["count"] for r in tasks) == 900
+    finally:
+        spark.conf.set(key, before)
+
+
+@pytest.mark.parametrize("max_messages", [700, 50_000])
+def test_bounded_batches_land_every_record_once(spark, table_dir, max_messages):
+    got = jobs.ingest_bounded_batches(spark, table_dir, max_messages).collect()
+    times = _times_by_triple(table_dir)
+    hours: dict[tuple, set] = {}
+    for triple, stamps in times.items():
+        for ts in stamps:
+            hours.setdefault(bf.utc_parts(pd.Timestamp(ts)), set()).add(triple)
+    assert {(r.year, r.month, r.day, r.hour) for r in got} == set(hours)
+    assert sum(r.rows for r in got) == len(times)
+    for r in got:
+        assert r.rows <= len(hours[r.year, r.month, r.day, r.hour])
+        assert (1 <= r.files <= r.rows) if r.rows else r.files == 0
+
+
+def test_new_streams_take_the_given_state_partitions(spark, sf001, scratch):
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
     spark.conf.set(key, "200")
@@ -214,10 +260,10 @@ def test_new_streams_get_one_state_partition_per_core(spark, sf001, scratch):
         def opener():
             return topics.read_topic(spark, f"{sf001}/topic_messages.parquet", "catalog-books", streaming=True)
 
-        run = ingest.run_ingest(opener, f"{scratch}/raw", f"{scratch}/ckpt", BOOK_V1, clock=F.col("timestamp"), quarantine=f"{scratch}/q")
+        run = ingest.run_ingest(opener, f"{scratch}/raw", f"{scratch}/ckpt", BOOK_V1, clock=F.col("timestamp"), quarantine=f"{scratch}/q", state_partitions=3)
         assert spark.conf.get(key) == "200"
         progress = run.queries[0].recentProgress[-1]
-        assert progress["stateOperators"][0]["numShufflePartitions"] == spark.sparkContext.defaultParallelism
+        assert progress["stateOperators"][0]["numShufflePartitions"] == 3
     finally:
         spark.conf.set(key, before)
 

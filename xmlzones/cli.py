@@ -82,6 +82,8 @@ def _ingest(args) -> None:
         clock=F.col("timestamp") if args.message_time else None,
         available_now=args.available_now,
         trigger_seconds=args.trigger_seconds,
+        state_partitions=args.state_partitions,
+        files_per_hour=args.files_per_hour,
         parser=args.parser,
     )
     run.await_all()
@@ -138,6 +140,8 @@ def main(argv: list[str] | None = None) -> None:
     i.add_argument("--available-now", action="store_true", help="process what is available, then stop")
     i.add_argument("--trigger-seconds", type=int, default=None)
     i.add_argument("--rocksdb", action="store_true", help="keep de-duplication state in RocksDB")
+    i.add_argument("--state-partitions", type=int, default=None, help="state partitions of a new checkpoint; default: Spark's shuffle partitions")
+    i.add_argument("--files-per-hour", type=int, default=ingest.FILES_PER_HOUR, help="most files a micro-batch adds to an hour folder")
     i.add_argument(
         "--parser",
         choices=ingest.PARSERS,

@@ -383,6 +383,7 @@ def _ingest(
         fields,
         clock=F.col("timestamp"),
         quarantine=f"{work}/quarantine" if quarantine else None,
+        state_partitions=parallelism(spark),
         **options,
     )
     return work, run
@@ -432,6 +433,34 @@ def raw_zone_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.files_per_partition(spark, f"{work}/raw_zone", HOUR_COLUMNS)
 
 
+def ingest_bounded_batches(spark: SparkSession, data_dir: str, max_messages: int = 50_000) -> DataFrame:
+    """Files and rows per hour folder after an ingest of catalog-books whose
+    micro-batches take at most ``max_messages`` messages, to choose a batch size.
+    Hours with good messages whose records all landed elsewhere have none.
+
+    The topic is laid out in files of at most that many messages, and each
+    micro-batch takes one."""
+    work = new_work_dir(spark, "bounded-batches")
+    feed = messages(spark, data_dir, BOOKS_TOPIC, parse=False)
+    feed.write.option("maxRecordsPerFile", max_messages).parquet(f"{work}/topic")
+    ingest.run_ingest(
+        lambda: topics.read_topic(
+            spark, f"{work}/topic", BOOKS_TOPIC, streaming=True, max_files_per_trigger=1, min_partitions=parallelism(spark)
+        ),
+        f"{work}/raw_zone",
+        f"{work}/checkpoint",
+        declared_version(spark, data_dir, "book", 1),
+        dedup="forever",
+        clock=F.col("timestamp"),
+        quarantine=f"{work}/quarantine",
+        state_partitions=parallelism(spark),
+    )
+    hours = records.with_hour_partitions(_book_records(spark, data_dir)).select(*HOUR_COLUMNS).distinct()
+    landed = zones.files_per_partition(spark, f"{work}/raw_zone", HOUR_COLUMNS)
+    counts = [F.coalesce(F.col(c).cast("long"), F.lit(0)).alias(c) for c in ("files", "rows")]
+    return hours.join(landed, HOUR_COLUMNS, "left").select(*HOUR_COLUMNS, *counts)
+
+
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingest stopped and restarted on the same checkpoint and zone.  The
     restart must read nothing again; the job raises if it does."""
@@ -446,6 +475,7 @@ def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             fields,
             clock=F.col("timestamp"),
             quarantine=f"{work}/quarantine",
+            state_partitions=parallelism(spark),
         )
         for _ in range(2)
     ]
@@ -699,6 +729,7 @@ def zones_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         fields,
         clock=F.col("timestamp"),
         quarantine=f"{work}/quarantine",
+        state_partitions=parallelism(spark),
     )
     promotion.promote(spark, f"{work}/raw_zone", f"{work}/processed", None, schemas.flat_struct(fields))
     return zones.read_zone(spark, f"{work}/processed").select(

@@ -157,8 +157,8 @@ def behind_batch_watermark(
     times and those of the batch just before it do not count yet (a lag of 2).
 
     The latest time per batch is a partial aggregate (one row per batch); the
-    running maximum over batches runs on that small table, and the result, one
-    row per batch, is broadcast back to the records."""
+    running maximum over batches runs on that small table, which is joined back
+    to the records."""
     per_batch = records.groupBy(batch_column).agg(F.max(time_column).alias("__batch_max"))
     earlier = Window.orderBy(batch_column).rangeBetween(Window.unboundedPreceding, -lag_batches)
     marks = per_batch.select(
@@ -168,4 +168,4 @@ def behind_batch_watermark(
             - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
         ).alias("watermark"),
     )
-    return records.join(F.broadcast(marks), batch_column).where(F.col(time_column) < F.col("watermark"))
+    return records.join(marks, batch_column).where(F.col(time_column) < F.col("watermark"))

@@ -31,11 +31,13 @@ from xmlzones.operators.dedup import (
 from xmlzones.operators.documents import ERROR, FIELDS, flatten_declared_in_jvm, project_declared, with_path_map
 from xmlzones.operators.records import PROCESSING_TIME, stamp_processing_time, with_hour_partitions
 from xmlzones.operators.schemas import BOOKKEEPING_COLUMNS, DeclaredField
-from xmlzones.sources.zones import start_raw_zone_sink
+from xmlzones.sources.zones import RAW_PARTITIONS, start_raw_zone_sink
 
 ID_COLUMNS = ["topic", "partition", "offset"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "error"]
 PARSERS = ("exact", "from_xml")
+# Files that one micro-batch adds to an hour folder at most.
+FILES_PER_HOUR = 2
 
 
 class MalformedMessageError(RuntimeError):
@@ -183,36 +185,16 @@ def _state_partitions(spark, partitions: int | None):
         spark.conf.set(key, previous)
 
 
-def _local_cores(spark) -> int | None:
-    """The cores of a local session; None on a cluster, where the cores seen when
-    a stream starts (with dynamic allocation, possibly few) must not fix its
-    layout for good."""
-    sc = spark.sparkContext
-    return sc.defaultParallelism if sc.master.startswith("local") else None
+def gather_hours(records: DataFrame, files_per_hour: int) -> DataFrame:
+    """Deal the records of each hour to at most ``files_per_hour`` writer tasks.
 
-
-def default_state_partitions(spark) -> int | None:
-    """In a local session, one state partition per core when the session asks
-    for more: extra partitions only add state-store commits and small files per
-    micro-batch.  On a cluster the session's setting is kept."""
-    cores = _local_cores(spark)
-    if cores is not None and int(spark.conf.get("spark.sql.shuffle.partitions")) > cores:
-        return cores
-    return None
-
-
-def _writer_tasks(records: DataFrame) -> DataFrame:
-    """In a local session, at most one writer task per core.
-
-    Each writer task writes one file per hour folder it meets, so state
-    partitions beyond the cores that run them (say, from a checkpoint made with
-    more) only multiply small files.  The merge is narrow: no shuffle, and state
-    stays in its partitions."""
-    spark = records.sparkSession
-    cores = _local_cores(spark)
-    if cores is not None and int(spark.conf.get("spark.sql.shuffle.partitions")) > cores:
-        return records.coalesce(cores)
-    return records
+    Each writer task makes one file per hour folder it meets, so this bounds the
+    files that a micro-batch adds to a folder.  The slot comes from the task that
+    a record leaves, not from its values: copies of one record spread, and a batch
+    that lies in a single hour is still written by several tasks."""
+    slot = "__slot"
+    dealt = records.withColumn(slot, F.spark_partition_id() % files_per_hour)
+    return dealt.repartition(*RAW_PARTITIONS, slot).drop(slot)
 
 
 @dataclass
@@ -257,6 +239,7 @@ def start_ingest(
     available_now: bool = True,
     trigger_seconds: int | None = None,
     state_partitions: int | None = None,
+    files_per_hour: int = FILES_PER_HOUR,
     parser: str = "exact",
 ) -> IngestRun:
     """Start the ingest queries.
@@ -265,13 +248,15 @@ def start_ingest(
     query).  Without ``quarantine`` a bad message fails the run; with it, bad
     messages go to that table and the raw zone gets only good records.
     ``state_partitions`` sets the de-duplication state partitions of a new
-    checkpoint (default: one per core when the session asks for more); a restart
-    keeps the number its checkpoint recorded.  ``parser="from_xml"`` reads
-    declared columns in the JVM with no Python, for regular feeds."""
+    checkpoint (default: the session's shuffle partitions); a restart keeps the
+    number its checkpoint recorded.  ``files_per_hour`` bounds the files, and so
+    the writer tasks, that one micro-batch gives an hour folder: raise it where an
+    hour's data is too much for two tasks.  ``parser="from_xml"`` reads declared
+    columns in the JVM with no Python, for regular feeds."""
     run = IngestRun(raw_zone=raw_zone, checkpoint=checkpoint, quarantine=quarantine)
     stream = open_stream()
     spark = stream.sparkSession
-    with _state_partitions(spark, state_partitions or default_state_partitions(spark)):
+    with _state_partitions(spark, state_partitions):
         records = raw_zone_records(
             stream,
             declared,
@@ -283,7 +268,7 @@ def start_ingest(
         )
         run.queries.append(
             start_raw_zone_sink(
-                _writer_tasks(records),
+                gather_hours(records, files_per_hour),
                 raw_zone,
                 f"{checkpoint}/raw_zone",
                 available_now=available_now,
