@@ -167,6 +167,13 @@ def test_secrets_are_replaced(spark):
     assert texts == {1: 'set token = "[secret]" now', 2: "internationalization matters", 3: None}
 
 
+@pytest.mark.parametrize("before", ["API_KEY=", "export TOKEN=", "https://a.example/x?token=", "LONG_SERVICE_ACCOUNT_TOKEN=", "key: ", 'key="'])
+def test_values_after_equals_signs_are_candidates(before):
+    for key in ("9f8bQx27" * 5, "9f8bQx27" * 5 + "=="):  # made up
+        found = [m.group() for m in secrets.CANDIDATE.finditer(f"{before}{key} and more")]
+        assert found[-1] == key and all("=" not in name for name in found[:-1])
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.jaccard_groups(none).count() == 0

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from xmlzones.llm import units
 from xmlzones.llm.tables import documents_of, saved
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{16,}={0,2}")
+# Equals signs at the end are padding; one before more key characters assigns a value.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 _NAMED = re.compile(r"(?i)(token|secret|passw|key|auth|credential)\w*\W{0,4}$")
 _ASSIGNED = re.compile(r"""[=:]\s*["']?$""")
 _RUN = re.compile(r"[A-Za-z]{3,}")
