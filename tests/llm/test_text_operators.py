@@ -174,6 +174,18 @@ def test_values_after_equals_signs_are_candidates(before):
         assert found[-1] == key and all("=" not in name for name in found[:-1])
 
 
+def test_secrets_need_no_quotes_or_names(spark):
+    # All keys are made up.
+    keys = ["q7Zt0LmX4vBn2KsR8yWd5HcJ", "3fa94c07be51d28690ab7c1e5d3f8420", "kQzXvTrBwNjGhPfLdMsCyRtVbXqZkWnJ"]
+    forms = ["Send {} to them.", "Authorization: Bearer {}", "-----\n{}\n-----", "export TOKEN={}", "https://a.example/x?token={}&p=1"]
+    texts = [form.format(key) for form in forms for key in keys]
+    harmless = ["the internationalization_of_software", "see docs/reference/configuration", 'key = "default_application_name"']
+    docs = spark.createDataFrame(list(enumerate(texts + harmless)), "doc_id long, text string")
+    found = {(r.doc_id, r.start, r.end) for r in secrets.find_secrets(docs).where("is_secret").collect()}
+    places = [(key, text.index(key)) for text, key in zip(texts, keys * len(forms))]
+    assert found == {(i, at, at + len(key)) for i, (key, at) in enumerate(places)}
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.jaccard_groups(none).count() == 0

@@ -1,12 +1,13 @@
 """Secret scans: long random-looking strings, sorted from harmless ones by a random forest.
 
 Candidates are long runs of key characters anywhere in a text.  Most are words, paths or
-identifiers.  A forest trained on labelled findings judges each by its length, its character
+identifiers.  A forest trained on random keys and plain names judges each by its length, its character
 transitions, how much of it the text's own words cover, and what stands around it.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xmlzones.llm import units
-from xmlzones.llm.tables import documents_of, saved
+from xmlzones.llm.tables import documents_of
 
 # Equals signs at the end are padding; one before more key characters assigns a value.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
@@ -28,8 +29,53 @@ _RUN = re.compile(r"[A-Za-z]{3,}")
 _KINDS = str.maketrans({**{c: "0" for c in "0123456789"}, **{chr(c): "a" for c in range(97, 123)}, **{chr(c): "A" for c in range(65, 91)}})
 
 FEATURES = ["length", "digits", "transitions", "vowels", "dictionary", "path", "named", "assigned", "quoted"]
-# Labelled findings to train on at most; more would not change such a small model.
+# Given labelled findings to train on at most; more would not change such a small model.
 TRAINING_ROWS = 20_000
+# Examples of each class that are made to train on.
+EXAMPLES = 3_000
+
+_LOWER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "0123456789"
+_ALPHABETS = [
+    _DIGITS + "abcdef",
+    _DIGITS + "ABCDEF",
+    _LOWER + _DIGITS,
+    _LOWER.upper() + "234567",
+    _LOWER + _LOWER.upper(),
+    _LOWER + _LOWER.upper() + _DIGITS,
+    _LOWER + _LOWER.upper() + _DIGITS + "+/",
+    _LOWER + _LOWER.upper() + _DIGITS + "-_",
+]
+_WORDS = """about access account address application archive article authentication available backup between board
+building category century change channel children church client collection comment common community company
+configuration connection content control country credential customer database default department description
+development directory display document domain download education element encoding energy engine environment error
+event example exception family federal feature file filter folder format function general government group handler
+header history house image important index information input institute instance interface international item
+journal key language level library list local management manager member message method model module mountain name
+national network number object office option order output package page parameter password people picture policy
+position primary process product profile program project property public query record reference release report
+request research resource response result school science search secret section secure select server service session
+setting simple social source south special standard state station status storage stream street string structure
+student style summer support system table target team template test text theme thread time title token tree type
+union university update user utility value version video view village water window winter world writer year
+bericht deutsch forschung geschichte gesellschaft herbst hochschule landschaft recht rechts schaft schiff schnitt schrift
+schritt schule schutz sprache stadt strecke wirtschaft wissenschaft annales bonheur chambre chercher entreprise longtemps
+printemps trabajo siempre nombre hombre ciencias desarrollo construcciones
+""".split()
+_SURROUNDINGS = [
+    ("", ""),
+    ("see ", " for more"),
+    ("Bearer ", "\n"),
+    ("\n", "\n"),
+    ('token = "', '"'),
+    ("secret: '", "'"),
+    ("API_KEY=", "\n"),
+    ("https://a.example/?key=", "&page=2"),
+    ("password: ", ""),
+    ('name = "', '"'),
+    ("title=", " "),
+    ("(", ")"),
+]
 
 
 def describe(text: str, start: int, end: int) -> list[float]:
@@ -37,7 +83,9 @@ def describe(text: str, start: int, end: int) -> list[float]:
     found, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 1]
     kinds = found.translate(_KINDS)
     # Runs of letters that the text also uses elsewhere count as covered by its words.
-    covered = sum(len(run) for run in _RUN.findall(found) if text.find(run, end) >= 0 or text.find(run, 0, start) >= 0)
+    # Copies of the candidate itself are no such use.
+    others = text.replace(found, " ")
+    covered = sum(len(run) for run in _RUN.findall(found) if run in others)
     return [
         float(len(found)),
         kinds.count("0") / len(found),
@@ -63,39 +111,62 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "end", *FEATURES])
 
 
-def label_by_context(findings: DataFrame) -> DataFrame:
-    """Labels the findings whose surroundings leave no doubt: a quoted value with digits that
-    is assigned to a name such as `token` is a secret (1), and a string mostly made of letters,
-    or of the text's own words, without such a name is none (0).  The rest get no label."""
-    secret = "named = 1 and assigned = 1 and quoted = 1 and digits > 0.1 and transitions > 0.2"
-    harmless = "named = 0 and assigned = 0 and (digits < 0.1 or dictionary > 0.5)"
-    return findings.withColumn("label", F.expr(f"case when {secret} then 1.0 when {harmless} then 0.0 end"))
+def _random_key(rng: random.Random) -> str:
+    """Like a key: characters drawn at random from one of the usual alphabets."""
+    key = "".join(rng.choices(rng.choice(_ALPHABETS), k=rng.choice((16, 20, 24, 32, 40, 43, 64, 88))))
+    return key + rng.choice(("", "", "=", "=="))
+
+
+def _plain_name(rng: random.Random) -> str:
+    """Harmless: words joined as in identifiers, paths and titles, long numbers, or rules."""
+    kind, words = rng.randrange(9), rng.choices(_WORDS, k=rng.randint(3, 7))
+    if kind == 0:
+        return "".join(rng.choices("0123456789", k=rng.randint(16, 24)))
+    if kind == 1:
+        return rng.choice("-_/+0aA") * rng.randint(16, 80)
+    if kind == 2:
+        words.append(str(rng.randint(0, 99_999)))
+    words = [w.capitalize() for w in words] if kind in (3, 4) else [w.upper() for w in words] if kind == 5 else words
+    name = ("" if kind in (3, 6, 7) else rng.choice("_-/")).join(words)
+    name = name.capitalize() if kind == 7 else name
+    return name if len(name) >= 16 else name + "_" + _plain_name(rng)
+
+
+def example_findings(n: int = EXAMPLES) -> list[tuple[float, ...]]:
+    """Labelled findings that are right by construction: ``n`` random keys (1) and ``n`` plain
+    names (0) as (label, *FEATURES).  Both stand in the same surroundings, from assignments to
+    running text, so what a string is made of decides and not what stands before it."""
+    rng, rows = random.Random(7), []
+    for label, make in ((1.0, _random_key), (0.0, _plain_name)):
+        for i in range(n):
+            before, after = _SURROUNDINGS[i % len(_SURROUNDINGS)]
+            around, found = " ".join(rng.choices(_WORDS, k=30)), make(rng)
+            start = len(around) + 1 + len(before)
+            rows.append((label, *describe(f"{around} {before}{found}{after}", start, start + len(found))))
+    return rows
 
 
 def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Finds secrets in the whole texts of documents (doc_id, text; other columns are ignored).
 
-    ``labelled`` holds findings to learn from: FEATURES and ``label`` (1 for a secret); without
-    it, the findings that `label_by_context` can label serve.  At most TRAINING_ROWS are used.
+    The forest learns from `example_findings` and, if given, from ``labelled``: FEATURES and
+    ``label`` (1 for a secret), of which at most TRAINING_ROWS are used.  Digests and random
+    identifiers are made like keys, and count as secrets.
     Returns per candidate: doc_id, start and end (code points), the features, probability and
-    is_secret.  If the labels are all alike, there is nothing to learn, and a finding is a
-    secret if its context says so.  Null and empty texts have no candidates.
+    is_secret.  Null and empty texts have no candidates.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     columns = f"doc_id {kind}, start long, end long, " + ", ".join(f"{f} double" for f in FEATURES)
-    found = saved(label_by_context(docs.select("doc_id", "text").mapInArrow(_candidates, columns)), "findings")
-    known = found if labelled is None else labelled
-    known = known.where("label is not null").select("label", *FEATURES)
-    secrets = known.where("label = 1").orderBy(F.xxhash64(*FEATURES)).limit(TRAINING_ROWS // 2)
-    others = known.where("label = 0").orderBy(F.xxhash64(*FEATURES)).limit(TRAINING_ROWS // 2)
-    training = saved(secrets.union(others), "labelled")
-    if training.select("label").distinct().count() < 2:
-        judged = found.withColumn("probability", F.coalesce("label", F.lit(0.0)))
-    else:
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
-        forest = RandomForestClassifier(featuresCol="_features", numTrees=30, maxDepth=6, seed=7, featureSubsetStrategy="sqrt")
-        model = forest.fit(vectors.transform(training))
-        judged = model.transform(vectors.transform(found)).withColumn("probability", vector_to_array("probability")[1])
+    found = docs.select("doc_id", "text").mapInArrow(_candidates, columns)
+    training = docs.sparkSession.createDataFrame(example_findings(), ", ".join(f"{c} double" for c in ("label", *FEATURES)))
+    if labelled is not None:
+        known = labelled.select(F.col("label").cast("double"), *FEATURES)
+        for label in (1, 0):
+            training = training.union(known.where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES)).limit(TRAINING_ROWS // 2))
+    vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
+    forest = RandomForestClassifier(featuresCol="_features", numTrees=30, maxDepth=6, seed=7, featureSubsetStrategy="sqrt")
+    model = forest.fit(vectors.transform(training))
+    judged = model.transform(vectors.transform(found)).withColumn("probability", vector_to_array("probability")[1])
     return judged.select("doc_id", "start", "end", *FEATURES, "probability", (F.col("probability") >= 0.5).alias("is_secret"))
 
 
