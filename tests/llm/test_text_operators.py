@@ -91,6 +91,31 @@ def test_bin_completion_beats_best_fit_where_it_can():
     assert packing.bin_completion({}, 10) == []
 
 
+@pytest.mark.parametrize(
+    "counts, size, fewest",
+    [
+        ({1026: 6000, 516: 6000, 514: 6000, 508: 12000}, 2048, 9000),  # needs 516 and 508 twice each
+        ({9: 3, 7: 6, 5: 3, 4: 3}, 32, 3),  # 9 + 7 + 7 + 5 + 4
+        ({n: 7 for n in range(30, 103)}, 512, 66 * 73 * 7 // 512 + 1),  # many short pieces in each
+    ],
+)
+def test_fillings_take_any_number_of_pieces(counts, size, fewest):
+    plan = packing.bin_completion(counts, size)
+    packed = collections.Counter()
+    for n, filling in plan:
+        assert sum(length * each for length, each in filling) <= size
+        packed.update({length: n * each for length, each in filling})
+    assert packed == counts and sum(n for n, _ in plan) == fewest
+
+
+def test_fillings_are_the_undominated_ones():
+    counts = np.array([0, 0, 0, 2, 1, 1, 0, 0, 0, 0, 0])  # 3, 3, 4 and 5
+    undominated = lambda room: [f for f, dominated in packing._fillings(counts, room) if not dominated]
+    assert undominated(10) == [[(4, 1), (3, 2)], [(5, 1), (4, 1)]]
+    assert undominated(9) == [[(5, 1), (4, 1)]]
+    assert undominated(2) == [[]]
+
+
 def test_words_encode_as_whole_texts_do():
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer

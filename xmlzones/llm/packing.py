@@ -44,10 +44,10 @@ def best_fit(counts: dict[int, int], size: int) -> list[tuple[int, Filling]]:
     return [group for groups in room.values() for group in groups]
 
 
-def _fillings(counts: np.ndarray, room: int) -> Iterator[list[int]]:
-    """Ways to fill the room beside the longest piece, the least waste first: one piece, two
-    or three, leaving out those that another dominates (a longer piece in place of a
-    shorter one, or one piece in place of two that are together no longer)."""
+def _large_fillings(counts: np.ndarray, room: int) -> Iterator[list[int]]:
+    """A few ways to fill the room beside the longest piece with at most three large pieces,
+    the least waste first.  They keep short pieces for later, and lead quickly to good packings
+    from which the search of all fillings starts."""
     there = counts[: room + 1] > 0
     there[0] = False
     lengths = np.flatnonzero(there)
@@ -76,56 +76,160 @@ def _fillings(counts: np.ndarray, room: int) -> Iterator[list[int]]:
     yield from (filling for _, filling in best[:8])
 
 
+def _sums(lengths: np.ndarray, most: np.ndarray, room: int) -> list[int]:
+    """Element k has bit t set if some of the k shortest lengths, each used at most as often
+    as ``most`` says, add up to t."""
+    mask, out = (1 << room + 1) - 1, [1]
+    for length, n in zip(lengths.tolist(), most.tolist()):
+        sums, step = out[-1], 1
+        while n:
+            step = min(step, n)
+            sums |= sums << length * step & mask
+            n -= step
+            step *= 2
+        out.append(sums)
+    return out
+
+
+def _dominated(filling: Filling, spare: int, waste: int) -> bool:
+    """Whether one more piece of a length in ``spare`` (a bit set) would fit in place of
+    none, of a shorter one, or of several pieces that are together no longer."""
+    one, more = 0, 0
+    for length, n in filling:
+        for _ in range(n):
+            more |= (one | more) << length
+            one |= 1 << length
+    longer = _spread((one | 1) << 1, waste) if waste else 0
+    return bool((longer | _spread(more, waste + 1)) & spare)
+
+
+def _spread(bits: int, width: int) -> int:
+    """Every set bit followed by set bits, ``width`` in all."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        bits |= bits << step
+        done += step
+    return bits
+
+
+def _fillings(counts: np.ndarray, room: int) -> Iterator[tuple[Filling, bool]]:
+    """All ways to fill the room beside the longest piece, the least waste first, and longer
+    pieces first among those of equal waste; and whether another filling dominates each.
+
+    A depth-first search over the lengths, which takes only steps that the possible sums
+    allow.  The sums are made anew after each undominated filling, so that a search which is many levels
+    deep holds only one set of them."""
+    lengths = np.flatnonzero(counts[: room + 1])
+    most = np.minimum(counts[lengths], room // np.maximum(lengths, 1))
+    there = sum(1 << x for x in lengths.tolist())
+    sums: list[int] = []
+
+    def fill(goal: int, k: int) -> Iterator[Filling]:
+        if goal == 0:
+            yield []
+            return
+        k = min(k, int(np.searchsorted(lengths, goal, side="right")))
+        while k and sums[k] >> goal & 1:
+            length = int(lengths[k - 1])
+            for n in range(min(int(most[k - 1]), goal // length), 0, -1):
+                if sums[k - 1] >> goal - n * length & 1:
+                    for rest in fill(goal - n * length, k - 1):
+                        yield [(length, n), *rest]
+            k -= 1
+
+    for waste in range(room + 1):
+        sums = sums or _sums(lengths, most, room)
+        for filling in fill(room - waste, len(lengths)):
+            spare = there
+            for length, n in filling:
+                if n == counts[length]:
+                    spare ^= 1 << length
+            if _dominated(filling, spare, waste):
+                yield filling, True
+                continue
+            sums = []
+            yield filling, False
+            sums = _sums(lengths, most, room)
+
+
 def bin_completion(counts: dict[int, int], size: int, steps: int = 20_000) -> list[tuple[int, Filling]]:
     """Packs counted lengths into as few sequences as it finds.
 
     Branch and bound: the longest piece left gets each undominated filling in turn, as many
-    times as the counts allow.  A branch ends when its waste rules out a better packing
-    than the incumbent, which best fit provides at first.  The search stops at the lower
-    bound, or after ``steps`` fillings with the best packing so far."""
-    incumbent = best_fit(counts, size)
+    times as the counts allow, then half as many times, and so on down to once.  A branch ends
+    when its waste rules out a better packing than the incumbent.  Best fit and a search of
+    a few fillings with large pieces provide the first incumbents.  Each search stops at
+    the lower bound, or after looking at ``steps`` fillings, with the best packing so far."""
+    packing = best_fit(counts, size)
+    for branch in (_large_branch, _branch):
+        packing = _search(counts, size, steps, packing, branch)
+    return packing
+
+
+def _search(counts: dict[int, int], size: int, steps: int, incumbent: list[tuple[int, Filling]], branch) -> list[tuple[int, Filling]]:
     total = sum(n * x for x, n in counts.items())
     fewest = -(-total // size)
     found = sum(n for n, _ in incumbent)
     left = np.zeros(size + 1, np.int64)
     for length, n in counts.items():
         left[length] = n
-    path: list[tuple[int, list[int], int]] = []
+    path: list[tuple[int, Filling, int]] = []
     waste = 0
-    branches = [_branch(left, size)] if counts else []
+    branches = [branch(left, size)] if counts else []
     while branches and found > fewest and steps:
         steps -= 1
-        pieces = next(branches[-1], None)
-        if pieces is None:
+        times, filling = next(branches[-1], (0, None))
+        each = size - sum(x * n for x, n in filling or [])
+        if filling is None or total + waste + each > (found - 1) * size:  # the rest waste no less
             branches.pop()
             if path:
                 times, undone, lost = path.pop()
-                np.add.at(left, undone, times)
+                for x, n in undone:
+                    left[x] += times * n
                 waste -= lost
             continue
-        kinds = {x: pieces.count(x) for x in pieces}
-        times = int(min(left[x] // n for x, n in kinds.items()))
-        lost = times * (size - sum(pieces))
-        if times == 0 or total + waste + lost > (found - 1) * size:
+        if times == 0 or total + waste + times * each > (found - 1) * size:
             continue
-        np.subtract.at(left, pieces, times)
-        path.append((times, pieces, lost))
-        waste += lost
+        for x, n in filling:
+            left[x] -= times * n
+        path.append((times, filling, times * each))
+        waste += times * each
         if left.any():
-            branches.append(_branch(left, size))
+            branches.append(branch(left, size))
             continue
-        incumbent = [(n, [(x, p.count(x)) for x in dict.fromkeys(p)]) for n, p, _ in path]
+        incumbent = [(n, f) for n, f, _ in path]
         found = sum(n for n, _ in incumbent)
         branches.append(iter(()))
     return incumbent
 
 
-def _branch(left: np.ndarray, size: int) -> Iterator[list[int]]:
+def _large_branch(left: np.ndarray, size: int) -> Iterator[tuple[int, Filling]]:
     longest = int(np.flatnonzero(left)[-1])
     left[longest] -= 1
-    fillings = list(_fillings(left, size - longest))
+    fillings = list(_large_fillings(left, size - longest))
     left[longest] += 1
-    return iter([[longest, *f] for f in fillings])
+    for rest in fillings:
+        pieces = [longest, *rest]
+        filling = [(x, pieces.count(x)) for x in dict.fromkeys(pieces)]
+        yield min(int(left[x]) // n for x, n in filling), filling
+
+
+def _branch(left: np.ndarray, size: int) -> Iterator[tuple[int, Filling]]:
+    """Fillings with the longest piece left, and how many times to use each (0: dominated)."""
+    longest = int(np.flatnonzero(left)[-1])
+    counts = left[: size - longest + 1].copy()
+    if longest < len(counts):
+        counts[longest] -= 1
+    for rest, dominated in _fillings(counts, size - longest):
+        filling = [(longest, 1), *rest]
+        if rest and rest[0][0] == longest:
+            filling = [(longest, rest[0][1] + 1), *rest[1:]]
+        times = 0 if dominated else min(int(left[x]) // n for x, n in filling)
+        yield times, filling
+        while times > 1:
+            times //= 2
+            yield times, filling
 
 
 def _places(plan: list[tuple[int, Filling]]) -> np.ndarray:
