@@ -15,22 +15,40 @@ from xmlzones.llm import jaccard, packing, quality, secrets
 from xmlzones.llm.tables import documents_of, saved
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a number of its own for each row as doc_id, and the given doc_id as
+    _given_id.  So what an operator says of a row reaches only that row, though ids may repeat
+    or be null."""
+    return saved(docs.withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+
+
+def with_given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.withColumn("doc_id", F.col("_given_id")).select(columns)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    kept = quality.score_quality(docs).where("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    rows = with_row_keys(docs)
+    kept = quality.score_quality(rows).where("kept").select("doc_id")
+    return with_given_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest doc_id."""
-    groups = jaccard.jaccard_groups(docs, n=5, percent=80)
-    others = groups.where("doc_id != component_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(others, F.col("doc_id") == F.col("_id"), "left_anti")
+    rows = with_row_keys(docs)
+    groups = jaccard.jaccard_groups(rows, n=5, percent=80)
+    linked = saved(groups.where("doc_id != component_id").select("doc_id", "component_id"), "linked")
+    members = linked.union(linked.select(F.col("component_id").alias("doc_id"), "component_id").distinct())
+    members = members.join(rows.select("doc_id", "_given_id"), "doc_id")
+    first = members.groupBy("component_id").agg(F.min(F.struct("_given_id", "doc_id")).alias("first")).select("first.doc_id")
+    others = members.select("doc_id").join(first, "doc_id", "left_anti")
+    return with_given_ids(rows.join(others, "doc_id", "left_anti"), docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with secrets replaced."""
-    return secrets.redact(docs, secrets.find_secrets(docs).where("is_secret"))
+    rows = with_row_keys(docs)
+    return with_given_ids(secrets.redact(rows, secrets.find_secrets(rows).where("is_secret")), docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from xmlzones.llm import jaccard, packing, pieces, quality, records, secrets, sharding, spots, tokens, units, warc, weighting
 
 SCHEMA = "doc_id long, text string, key string, part int, n long"  # the last three clash with names in use
@@ -211,6 +212,19 @@ def test_secrets_need_no_quotes_or_names(spark):
     assert found == {(i, at, at + len(key)) for i, (key, at) in enumerate(places)}
 
 
+def test_stages_judge_rows_whose_ids_repeat_or_are_null(spark):
+    rng = random.Random(3)
+    prose = lambda: " ".join("".join(rng.choices("aeioustrnl", k=5)) for _ in range(60))
+    key = "9f8b27c4" * 5  # made up
+    copied, other, last = prose(), prose(), prose()
+    rows = [(1, copied), (2, copied), (2, other), (None, last), (None, last), (None, f'{other[:9]} token = "{key}"'), (2, "short")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    texts = lambda stage: collections.Counter((r.doc_id, r.text) for r in stage(spark, docs, "").collect())
+    assert texts(corpus_pipeline.keep_good) == collections.Counter(rows[:5])
+    assert texts(corpus_pipeline.keep_one_of_each_group) == collections.Counter([rows[0], *rows[2:4], *rows[5:]])
+    assert texts(corpus_pipeline.remove_secrets) == collections.Counter([*rows[:5], (None, rows[5][1].replace(key, "[secret]")), rows[6]])
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.jaccard_groups(none).count() == 0

@@ -172,7 +172,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
 def redact(docs: DataFrame, secrets: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with the spans (doc_id, start, end) of ``secrets`` replaced in ``text``, and
-    ``n_chars`` brought up to date if there is such a column."""
+    ``n_chars`` brought up to date if there is such a column.  Spans go to all rows with their
+    doc_id, so it must tell the rows apart."""
     spans = secrets.groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_set(F.struct("start", "end")), asc=False).alias("_spans"))
     cut = lambda text, s: F.concat(F.substring(text, F.lit(1), s["start"].cast("int")), F.lit(mark), F.substring(text, s["end"].cast("int") + 1, F.length(text)))
     joined = docs.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
