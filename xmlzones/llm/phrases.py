@@ -5,9 +5,10 @@ FM-index: its Burrows-Wheeler transform gives, for all occurrences of a phrase a
 words before them, and so every longer phrase with its count.  A second index over the
 reversed sequence moves along and gives the words after them.  Counts are summed over shards.
 
-A phrase can only be frequent if its words and its neighbouring pairs are.  So shards first
-report words, then pairs of frequent words, and only then longer phrases, made of frequent
-pairs.  Each shard gets back just the frequent words and pairs that it holds itself.
+Most phrases are too rare to be worth a row of their own.  So shards first count all phrases
+in bins by hash, in proportion to the corpus.  The sums over all shards tell each shard which of
+its own phrases may be frequent, and only these are looked up in its index.  Phrases that
+share a bin cost some work but change no result.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from xmlzones.llm import units
 from xmlzones.llm.tables import documents_of, saved
@@ -30,7 +33,9 @@ from xmlzones.llm.tokens import take_ranges
 SHARD_BYTES = 12_000_000
 # No phrase goes across these characters.
 STOP = r"[.,;:!?\n-\r]"
-# Ranges over which a language's phrases are ranked before the last ranking.
+# Bins are summed in at least so many ranges, and in one more for each so many bytes of text.
+RANGES, RANGE_BYTES = 64, 1 << 30
+# Parts in which a language's phrases are ranked before the last ranking.
 RANKED_APART = 64
 
 
@@ -55,7 +60,7 @@ class WordIndex:
             after = np.roll(rank, -known)
             _, rank = np.unique(rank * (int(rank.max(initial=0)) + 1) + after, return_inverse=True)
             known *= 2
-        order = np.argsort(rank, kind="stable")
+        self.order = order = np.argsort(rank, kind="stable")
         self.before = sequence[order - 1]  # the transform: the word before each place in order
         self.step = np.empty(len(order), np.int64)  # where the place one word earlier stands
         self.step[np.argsort(self.before, kind="stable")] = np.arange(len(order))
@@ -68,18 +73,41 @@ class WordIndex:
         return np.where(least == most, least, 0)
 
 
-def count_phrases(sequence: np.ndarray, words: pa.Array, depth: int) -> Iterator[tuple]:
-    """All phrases of 2 to ``depth`` words of a sequence, length by length: their texts, counts,
-    the number of the first word, which phrase of the length before follows it, and the numbers
-    of the only word before and after the phrase (0 if none)."""
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers below 2^32 byte by byte: first all lowest bytes, so that small ones compress."""
+    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+
+
+def phrase_bins(sequence: np.ndarray, words: pa.Array, bins: int, depth: int) -> list[np.ndarray]:
+    """For phrases of 2 to ``depth`` words: the bin of the one that starts at each place of the
+    sequence, or -1 where its piece is too short."""
+    data, at = units.text_bytes(words)
+    hashed = np.append(np.uint64(0), units.hashes(data, at[:-1], at[1:]))[sequence]
+    own, whole, found = hashed, sequence > 0, []
+    for length in range(1, depth):
+        later = np.append(hashed[length:], np.zeros(min(length, len(hashed)), np.uint64))
+        own = units.mix(own * np.uint64(3) + later)
+        whole = whole & np.append(sequence[length:] > 0, np.zeros(min(length, len(sequence)), bool))
+        found.append(np.where(whole, (own % np.uint64(bins)).astype(np.int64), -1))
+    return found
+
+
+def count_phrases(sequence: np.ndarray, words: pa.Array, depth: int, reach: np.ndarray) -> Iterator[tuple]:
+    """The phrases of 2 to ``depth`` words of a sequence, length by length: their texts, counts,
+    and the numbers of the only word before and after them (0 if none).  ``reach`` has the
+    length of the longest phrase to count from each place on."""
     if not sequence.any():
         return
-    sequence = np.concatenate([[0], sequence, [0]])
+    sequence, reach = np.concatenate([[0], sequence, [0]]), np.concatenate([[0], reach, [0]])
     front, back = WordIndex(sequence, depth), WordIndex(sequence[::-1], depth)
     counts = np.bincount(sequence, minlength=len(words) + 1)
     start = np.cumsum(counts) - counts
     size, start, mirrored, texts = counts[1:], start[1:], start[1:], words
-    for _ in range(depth - 1):
+    for length in range(2, depth + 1):
         # All occurrences of each phrase, by the word before them.
         phrase = np.repeat(np.arange(len(size)), size)
         places = take_ranges(np.arange(len(sequence)), start, size)
@@ -91,17 +119,24 @@ def count_phrases(sequence: np.ndarray, words: pa.Array, depth: int) -> Iterator
         begins = earlier[np.searchsorted(phrase, phrase)]
         mirrored = mirrored[phrase] + earlier - begins
         start = front.step[places[first]]
-        real = np.flatnonzero(word)
+        starts_at = (front.order[places[first]] - 1) % len(sequence)
+        real = np.flatnonzero((word > 0) & (reach[starts_at] >= length))
         size, start, mirrored, word, rest = n[real], start[real], mirrored[real], word[real], phrase[real]
         if not len(real):
             return
         texts = pc.binary_join_element_wise(words.take(pa.array(word - 1)), texts.take(pa.array(rest)), " ")
-        yield texts, size, word, rest, front.only_word(start, size), back.only_word(mirrored, size)
+        yield texts, size, front.only_word(start, size), back.only_word(mirrored, size)
+
+
+SHARDS = (
+    "shard long, lang string, numbers binary, words array<string>,"  # the shard itself
+    " word string, n long,"  # its words
+    " range int, bins binary, counts binary"  # its phrases by range of bins
+)
 
 
-def _shards(docs: DataFrame) -> DataFrame:
-    """Texts (lang, text) as shards: one row with the sequence (numbers) for each, and one for
-    each of its words (word, place: its number, n)."""
+def _shards(docs: DataFrame, bins: int, width: int, depth: int) -> DataFrame:
+    """Texts (lang, text) as shards, with three kinds of rows: see SHARDS."""
 
     def portions(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
         """The batch's texts by language; a text beyond SHARD_BYTES comes in several parts."""
@@ -118,25 +153,28 @@ def _shards(docs: DataFrame) -> DataFrame:
                     yield lang.as_py(), pa.array([text[at:end]])
                     at = end
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = 0
-
-        def shard(lang: str, texts: list[pa.Array]) -> pa.RecordBatch:
-            sequence, words = word_numbers(pa.concat_arrays(texts))
-            n, none = len(words), pa.nulls(1, pa.string())
-            number = TaskContext.get().partitionId() << 32 | made
-            return pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.full(n + 1, number)),
-                    pa.array([lang] * (n + 1), pa.string()),
-                    pa.concat_arrays([none, words.cast(pa.string())]),
-                    pa.array(np.arange(n + 1)),
-                    pa.array(np.append(0, np.bincount(sequence, minlength=n + 1)[1:])),
-                    pa.concat_arrays([pa.array([sequence.tobytes()], pa.binary()), pa.nulls(n, pa.binary())]),
-                ],
-                names=["shard", "lang", "word", "place", "n", "numbers"],
-            )
+    def rows(number: int, lang: str, texts: list[pa.Array]) -> Iterator[pa.RecordBatch]:
+        sequence, words = word_numbers(pa.concat_arrays(texts))
+        words = words.cast(pa.string())
+
+        def batch(size: int, **columns: pa.Array) -> pa.RecordBatch:
+            columns |= {"shard": pa.array(np.full(size, number)), "lang": pa.array([lang] * size, pa.string())}
+            return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(size, f.type)) for f in schema], schema=schema)
 
+        yield batch(1, numbers=pa.array([packed(sequence)], pa.binary()), words=pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words))
+        yield batch(len(words), word=words, n=pa.array(np.bincount(sequence, minlength=len(words) + 1)[1:]))
+        found, n = np.unique(np.concatenate(phrase_bins(sequence, words, bins, depth)), return_counts=True)
+        found, n = found[found >= 0], n[found >= 0]
+        ranges, first = np.unique(found // width, return_index=True)
+        ends = np.append(first[1:], len(found)).tolist()
+        steps = [packed(np.diff(found[a:b], prepend=r * width)) for r, a, b in zip(ranges.tolist(), first.tolist(), ends)]
+        counts = [packed(n[a:b]) for a, b in zip(first.tolist(), ends)]
+        yield batch(len(ranges), range=pa.array(ranges, pa.int32()), bins=pa.array(steps, pa.binary()), counts=pa.array(counts, pa.binary()))
+
+    schema = to_arrow_schema(StructType.fromDDL(SHARDS))
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 32
         gathered: dict[str, list[pa.Array]] = {}
         bytes_of: dict[str, int] = {}
         for lang, texts in (portion for batch in units.slices(batches) for portion in portions(batch)):
@@ -144,69 +182,62 @@ def _shards(docs: DataFrame) -> DataFrame:
             bytes_of[lang] = bytes_of.get(lang, 0) + texts.nbytes
             if sum(bytes_of.values()) > SHARD_BYTES:
                 largest = max(bytes_of, key=bytes_of.__getitem__)
-                yield shard(largest, gathered.pop(largest))
+                yield from rows(number, largest, gathered.pop(largest))
                 del bytes_of[largest]
-                made += 1
+                number += 1
         for lang, texts in gathered.items():
-            yield shard(lang, texts)
-            made += 1
-
-    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
-    return saved(docs.mapInArrow(build, "shard long, lang string, word string, place long, n long, numbers binary"), "shards")
-
-
-def _column(table: pa.Table, name: str) -> np.ndarray:
-    return table.column(name).to_numpy()
-
-
-PAIRS = "shard long, lang string, phrase string, first long, second long, n long"
-
-
-def _pairs(shard: pa.Table, known: pa.Table) -> pa.Table:
-    """The pairs of frequent words of a shard.  ``known`` has those words (word, place)."""
-    empty = pa.schema(
-        [("shard", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("first", pa.int64()), ("second", pa.int64()), ("n", pa.int64())]
-    ).empty_table()
-    if not shard.num_rows or not known.num_rows:
-        return empty
-    sequence = np.frombuffer(shard.column("numbers")[0].as_py(), np.int32)
-    place = _column(known, "place")
-    number = np.zeros(max(int(sequence.max()), int(place.max())) + 1, np.int64)
-    number[place] = np.arange(1, len(place) + 1)
-    for texts, n, first, second, _, _ in count_phrases(number[sequence], known.column("word").combine_chunks(), 2):
-        same = [pa.array([shard.column(c)[0].as_py()] * len(n), empty.schema.field(c).type) for c in ("shard", "lang")]
-        places = [pa.array(place[first - 1]), pa.array(place[second])]
-        return pa.Table.from_arrays([*same, texts.cast(pa.string()), *places, pa.array(n)], schema=empty.schema)
-    return empty
-
-
-def _longer(depth: int):
-    """A function that counts a shard's phrases.  ``known`` has its frequent pairs of words
-    (phrase; first and second: the words' places)."""
-    schema = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64()), ("before", pa.string()), ("after", pa.string())])
-
-    def count(shard: pa.Table, known: pa.Table) -> pa.Table:
-        if not shard.num_rows or not known.num_rows:
-            return schema.empty_table()
-        sequence = np.frombuffer(shard.column("numbers")[0].as_py(), np.int32).astype(np.int64)
-        both = pc.split_pattern(known.column("phrase").combine_chunks(), " ")
-        firsts, seconds = pc.list_element(both, 0), pc.list_element(both, 1)
-        words = pa.concat_arrays([firsts, seconds]).unique()
-        a, b = (np.array(pc.index_in(x, words)) + 1 for x in (firsts, seconds))
-        number = np.zeros(int(sequence.max()) + 1, np.int64)
-        number[_column(known, "first")] = a
-        number[_column(known, "second")] = b
-        numbers, width = number[sequence], len(words) + 1
-        linked = np.isin(numbers[:-1] * width + numbers[1:], a * width + b)
-        # Words of frequent pairs only, with a 0 wherever two neighbours are no such pair.
-        used = np.append(linked, False) | np.append(False, linked)
-        spread = np.column_stack([numbers, np.zeros(len(numbers), np.int64)])
-        kept = np.column_stack([used, used & ~np.append(linked, False)])
-        found = []
-        for texts, n, _, _, before, after in count_phrases(spread[kept], words, depth):
-            near = [words.take(pa.array(x - 1, mask=x == 0)).cast(pa.string()) for x in (before, after)]
-            lang = pa.array([shard.column("lang")[0].as_py()] * len(n), pa.string())
-            found.append(pa.Table.from_arrays([lang, texts.cast(pa.string()), pa.array(n), *near], schema=schema))
+            yield from rows(number, lang, texts)
+            number += 1
+
+    return saved(docs.mapInArrow(build, SHARDS), "shards")
+
+
+def _full_bins(width: int, least: int):
+    """A function that sums a range's bins over all shards, and tells each shard, for each
+    bin that it has there, whether the sum is at least ``least``."""
+
+    def full(counted: pa.Table) -> pa.Table:
+        shards = counted.sort_by("shard")
+        total = np.zeros(width, np.uint32)
+        binned = [np.cumsum(unpacked(b.as_py())) for b in shards.column("bins")]
+        for bins, counts in zip(binned, shards.column("counts")):
+            total[bins] += np.minimum(unpacked(counts.as_py()), least).astype(np.uint32)
+        flags = [np.packbits(total[bins] >= least).tobytes() for bins in binned]
+        sizes = pa.array([len(bins) for bins in binned], pa.int64())
+        return pa.table({"shard": shards.column("shard"), "range": shards.column("range"), "size": sizes, "flags": pa.array(flags, pa.binary())})
+
+    return full
+
+
+def _phrases(bins: int, depth: int):
+    """A function that counts a shard's phrases that may be frequent, given which of its bins are."""
+    text, number = pa.string(), pa.int64()
+    schema = pa.schema([("lang", text), ("phrase", text), ("n", number), ("before", text), ("after", text)])
+
+    def count(shard: pa.Table, full: pa.Table) -> pa.Table:
+        found = [schema.empty_table()]
+        if full.num_rows:
+            sequence, words = unpacked(shard.column("numbers")[0].as_py()), shard.column("words").combine_chunks().flatten()
+            full = full.sort_by("range")
+            flags = [np.unpackbits(np.frombuffer(f.as_py(), np.uint8), count=n.as_py()) for f, n in zip(full.column("flags"), full.column("size"))]
+            own = phrase_bins(sequence, words, bins, depth)
+            distinct = np.unique(np.concatenate(own))
+            often = np.append(distinct[distinct >= 0][np.concatenate(flags).astype(bool)], bins)
+            reach = np.ones(len(sequence), np.int64)
+            for length, of in enumerate(own, 2):
+                reach[(reach == length - 1) & (often[np.searchsorted(often, of)] == of)] = length
+            # Only words in frequent pairs, with a 0 wherever two neighbours are no such pair.
+            left = reach > 1
+            right = np.append(False, left[:-1])
+            kept = np.column_stack([left | right, right & ~left])
+            nothing = np.zeros(len(sequence), np.int64)
+            short, reach = np.column_stack([sequence, nothing])[kept], np.column_stack([reach, nothing])[kept]
+            used, short = np.unique(np.append(0, short), return_inverse=True)
+            words = words.take(pa.array(used[1:] - 1))
+            for texts, n, before, after in count_phrases(short[1:], words, depth, reach):
+                near = [words.take(pa.array(x - 1, mask=x == 0)) for x in (before, after)]
+                lang = pa.array([shard.column("lang")[0].as_py()] * len(n), text)
+                found.append(pa.Table.from_arrays([lang, texts.cast(text), pa.array(n, number), *near], schema=schema))
         return pa.concat_tables(found)
 
     return count
@@ -222,20 +253,20 @@ def frequent_phrases(docs: DataFrame, depth: int = 5, least: int = 100) -> tuple
 
     A-Z are lower-cased; pieces end at ``. , ; : ! ?`` and line ends, and spaces and tabs part words.
     A null or empty text has none; a null language is ``und``.  Repeated rows count each time."""
-    shards = _shards(docs)
+    docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text != ''")
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bins, ranges = 1 + size // 4, RANGES + size // RANGE_BYTES
+    width = 1 + bins // ranges
+    shards = _shards(docs, bins, width, depth)
     words = shards.where("word is not null")
-    frequent = saved(words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "words")
+    frequent = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-
-    def with_known(known: DataFrame, count, schema: str) -> DataFrame:
-        index = shards.where("numbers is not null").select(F.col("shard").alias("shard"), "lang", "numbers")
-        return index.groupBy("shard").cogroup(known.groupBy("shard")).applyInArrow(count, schema)
-
-    known = words.join(frequent.select("lang", "word"), ["lang", "word"]).select("shard", "word", "place")
-    pairs = saved(with_known(known, _pairs, PAIRS), "pairs")
-    often = saved(pairs.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("lang", "phrase"), "often")
-    known = pairs.join(often, ["lang", "phrase"]).select("shard", "phrase", "first", "second")
-    longer = with_known(known, _longer(depth), "lang string, phrase string, n long, before string, after string")
+    binned = shards.where("bins is not null").select("shard", "range", "bins", "counts").groupBy("range")
+    full = binned.applyInArrow(_full_bins(width, least), "shard long, range int, size long, flags binary")
+    index = shards.where("numbers is not null").select(F.col("shard").alias("shard"), "lang", "numbers", "words")
+    longer = index.groupBy("shard").cogroup(full.groupBy("shard")).applyInArrow(
+        _phrases(bins, depth), "lang string, phrase string, n long, before string, after string"
+    )
 
     def always(word: str):
         return (F.count(word) == F.count(F.lit(1))) & (F.min(word) == F.max(word))
