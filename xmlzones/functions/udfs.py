@@ -30,6 +30,7 @@ PATH_MAP_TYPE = T.MapType(T.StringType(), T.StringType(), valueContainsNull=True
 
 PARSED_TYPE = T.StructType(
     [
+        T.StructField("root", T.StringType(), True),
         T.StructField("fields", PATH_MAP_TYPE, True),
         T.StructField("error", T.StringType(), True),
     ]
@@ -44,12 +45,13 @@ NORMALIZED_TYPE = T.StructType(
 
 
 def _parse_texts(texts: pd.Series) -> pd.DataFrame:
-    fields, errors = [], []
+    roots, fields, errors = [], [], []
     for text in texts:
-        value, error = xmltree.fields_or_error(None if text is None else str(text))
+        root, value, error = xmltree.root_fields_error(None if text is None else str(text))
+        roots.append(root)
         fields.append(value)
         errors.append(error)
-    return pd.DataFrame({"fields": fields, "error": errors})
+    return pd.DataFrame({"root": roots, "fields": fields, "error": errors})
 
 
 def _normalize_texts(texts: pd.Series) -> pd.DataFrame:
@@ -66,9 +68,10 @@ _normalize_udf = F.pandas_udf(_normalize_texts, NORMALIZED_TYPE).asNondeterminis
 
 
 def parse_xml(text: Column | str) -> Column:
-    """``struct<fields map<string,string>, error string>`` for an XML text column.
+    """``struct<root string, fields map<string,string>, error string>`` for an XML text column.
 
-    ``fields`` is the path map of a well-formed document and null otherwise;
+    ``root`` is the root element's tag and ``fields`` the path map of a well-formed
+    document, and both are null otherwise;
     ``error`` says why a document is not well-formed and is null when it is.
     """
     return _parse_udf(F.col(text) if isinstance(text, str) else text)

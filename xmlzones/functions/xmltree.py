@@ -115,12 +115,18 @@ def normal_form(root: ET.Element) -> str:
     return "".join(out)
 
 
-def fields_or_error(text: str | None) -> tuple[dict[str, str | None] | None, str | None]:
-    """Path map of a document, or the reason it is not well-formed."""
+def root_fields_error(text: str | None) -> tuple[str | None, dict[str, str | None] | None, str | None]:
+    """Root tag and path map of a document, or the reason it is not well-formed."""
     try:
-        return path_map(parse_document(text)), None
+        root = parse_document(text)
+        return root.tag, path_map(root), None
     except ValueError as exc:
-        return None, str(exc)
+        return None, None, str(exc)
+
+
+def fields_or_error(text: str | None) -> tuple[dict[str, str | None] | None, str | None]:
+    """Path map of a document, or the reason it is not well-formed."""
+    return root_fields_error(text)[1:]
 
 
 def normal_form_or_error(text: str | None) -> tuple[str | None, str | None]:

@@ -19,6 +19,7 @@ from xmlzones.functions.columns import utc_date, utf8_text
 from xmlzones.operators import dedup, documents, encode, records, schemas
 from xmlzones.plans import promote as promotion
 from xmlzones.plans.publish import DEFAULT_TOPIC, publish_documents, publish_encoded, start_document_stream
+from xmlzones.plans.replay import replay_corrections
 from xmlzones.session import new_work_dir
 from xmlzones.sources import topics, zones
 from xmlzones.streaming import ingest
@@ -372,9 +373,10 @@ def _ingest(
     *,
     schema_version: int | None = 1,
     quarantine: bool = True,
+    work: str | None = None,
     **options,
 ):
-    work = new_work_dir(spark, purpose)
+    work = work or new_work_dir(spark, purpose)
     fields = None if schema_version is None else declared_version(spark, data_dir, "book", schema_version)
     run = ingest.run_ingest(
         _stream_opener(spark, table_path(data_dir, "topic_messages"), BOOKS_TOPIC),
@@ -426,6 +428,43 @@ def ingest_path_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.read_zone(spark, f"{work}/raw_zone")
 
 
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that join the raw zone when quarantined messages are replayed from their
+    corrected documents: only those that the zone did not hold yet."""
+    work = new_work_dir(spark, "quarantine-replay")
+    additions = f"{work}/additions"
+    _ingest(spark, data_dir, "", work=work, additions=additions)
+    new = replay_corrections(
+        spark,
+        read_table(spark, data_dir, "corrected_messages"),
+        f"{work}/quarantine",
+        f"{work}/raw_zone",
+        additions,
+        f"{work}/still_bad",
+        declared_version(spark, data_dir, "book", 1),
+    )
+    _ingest(spark, data_dir, "", work=work, additions=additions)
+    zone = zones.read_zone(spark, f"{work}/raw_zone")
+    return zone.alias("z").join(new.alias("n"), dedup.same_record("z", "n", BOOK_KEYS), "left_semi")
+
+
+def ingest_media_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming ingest of catalog-media into a zone of its own: magazines and audiobooks
+    each by their declared schema, all other messages quarantined."""
+    work = new_work_dir(spark, "ingest-media")
+    ingest.run_ingest(
+        _stream_opener(spark, table_path(data_dir, "topic_messages"), MEDIA_TOPIC),
+        f"{work}/raw_zone",
+        f"{work}/checkpoint",
+        {name: declared_version(spark, data_dir, name, 1) for name in ("magazine", "audiobook")},
+        type_column="media_type",
+        clock=F.col("timestamp"),
+        quarantine=f"{work}/quarantine",
+        state_partitions=parallelism(spark),
+    )
+    return zones.read_zone(spark, f"{work}/raw_zone")
+
+
 def raw_zone_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files and rows per hour folder of the raw zone after a streaming ingest of
     catalog-books: where a large batch left many small files to compact."""

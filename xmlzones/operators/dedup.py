@@ -14,6 +14,8 @@ Streaming forms:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,6 +52,30 @@ def map_key(fields: Column) -> Column:
     return F.array_sort(F.map_entries(fields))
 
 
+def map_digest(fields: Column) -> Column:
+    """A key of fixed size for a map: equal maps have equal digests, whatever the
+    order of their entries, and different maps different ones."""
+    return F.sha2(F.to_json(map_key(fields)), 256)
+
+
+def same_record(left: str, right: str, keys: list[str]) -> Column:
+    """Whether rows of two aliased tables are equal in all ``keys``, nulls included."""
+    equal = [F.col(f"{left}.`{k}`").eqNullSafe(F.col(f"{right}.`{k}`")) for k in keys]
+    return reduce(lambda a, b: a & b, equal)
+
+
+def not_held(records: DataFrame, held: DataFrame, keys: list[str], time_column: str = PROCESSING_TIME) -> DataFrame:
+    """First arrivals of the records whose ``keys`` no row of ``held`` has.
+
+    ``held`` may be far larger than ``records``: it is first reduced to the keys that
+    occur in both, which needs no shuffle of ``held`` while the records are few enough to be
+    broadcast, and Spark decides that by their size."""
+    columns = [F.col(f"`{k}`") for k in keys]
+    new = records.groupBy(*columns).agg(F.min(time_column).alias(time_column))
+    met = held.select(*columns).alias("h").join(new.alias("n"), same_record("h", "n", keys), "left_semi").distinct()
+    return new.alias("n").join(met.alias("m"), same_record("n", "m", keys), "left_anti")
+
+
 def redeliveries(
     messages: DataFrame,
     keys: list[str],

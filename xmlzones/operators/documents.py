@@ -13,6 +13,8 @@ tags read ``{uri}local``; attributes and text after a child are ignored.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,13 +33,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def with_path_map(df: DataFrame, text: Column | str, fields: str = FIELDS, error: str = ERROR) -> DataFrame:
+def with_path_map(
+    df: DataFrame, text: Column | str, fields: str = FIELDS, error: str = ERROR, root: str | None = None
+) -> DataFrame:
     """Add the path map of each document and the reason a document is not
-    well-formed.  ``fields`` is null exactly when ``error`` is not."""
+    well-formed.  ``fields`` is null exactly when ``error`` is not.  ``root`` names
+    a column for the root element's tag, if it is wanted."""
     parsed = "__parsed"
-    return df.withColumn(parsed, parse_xml(_col(text))).withColumns(
-        {fields: F.col(f"{parsed}.fields"), error: F.col(f"{parsed}.error")}
-    ).drop(parsed)
+    columns = {fields: F.col(f"{parsed}.fields"), error: F.col(f"{parsed}.error")}
+    if root is not None:
+        columns[root] = F.col(f"{parsed}.root")
+    return df.withColumn(parsed, parse_xml(_col(text))).withColumns(columns).drop(parsed)
 
 
 def path_pairs(df: DataFrame, keep: list[str], fields: str = FIELDS) -> DataFrame:
@@ -111,6 +117,34 @@ def project_declared(df: DataFrame, declared: list[DeclaredField], keep: list[st
     )
 
 
+def project_by_type(
+    df: DataFrame, declared: Mapping[str, list[DeclaredField]], type_column: str, keep: list[str], fields: str = FIELDS
+) -> DataFrame:
+    """Like :func:`project_declared` for documents of several types in one table.
+
+    ``declared`` has the fields of each value of ``type_column``.  The result has one
+    column for each declared name, in the order of the types and of their fields; it
+    holds a document's text only if the document's own type declares the name."""
+    columns = []
+    for f in merged_fields(declared):
+        types = [name for name, own in declared.items() if f.column in {g.column for g in own}]
+        text = F.when(F.col(type_column).isin(types), F.col(fields).getItem(f.column))
+        columns.append(text.try_cast(type_from_name(f.data_type)).alias(f.column))
+    return df.select(type_column, *columns, *keep)
+
+
+def merged_fields(declared: Mapping[str, list[DeclaredField]]) -> list[DeclaredField]:
+    """The fields of several declared schemas, each column once.  Raises if two
+    schemas give a column different types."""
+    merged: dict[str, DeclaredField] = {}
+    for name, own in declared.items():
+        for f in own:
+            other = merged.setdefault(f.column, f)
+            if type_from_name(other.data_type) != type_from_name(f.data_type):
+                raise ValueError(f"{name} declares {f.column} as {f.data_type}, another schema as {other.data_type}")
+    return list(merged.values())
+
+
 def _case_sensitive(spark: SparkSession) -> SparkSession:
     """A session beside ``spark`` that tells columns apart by case."""
     session = spark.newSession()

@@ -7,6 +7,11 @@ quarantine table by a second query over the same source.  Each query keeps its
 offsets and state in its own folder under the ingest checkpoint, so a restart on
 the same checkpoint resumes where the last committed micro-batch ended.
 
+Documents of several types on one topic can each follow the schema declared for
+their root element.  Only the ingest's own query may write to its zone, since readers go by
+that query's commit log; records from elsewhere reach the zone through a folder of
+additions, which the same query reads.
+
 Documents are parsed by the exact XML rules (an Arrow-batched UDF) or, for
 regular feeds, by Spark's ``from_xml`` with no Python.  The same transformation
 runs on a batch, where de-duplication keeps each record's first arrival.
@@ -14,11 +19,13 @@ runs on a batch, where de-duplication keeps each record's first arrival.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from xmlzones.functions.columns import utf8_text
@@ -26,16 +33,29 @@ from xmlzones.operators.dedup import (
     WATERMARK_DELAY,
     drop_repeats_forever,
     drop_repeats_within_watermark,
-    map_key,
+    map_digest,
+)
+from xmlzones.operators.documents import (
+    ERROR,
+    FIELDS,
+    flatten_declared_in_jvm,
+    merged_fields,
+    project_by_type,
+    project_declared,
+    with_path_map,
 )
-from xmlzones.operators.documents import ERROR, FIELDS, flatten_declared_in_jvm, project_declared, with_path_map
 from xmlzones.operators.records import PROCESSING_TIME, stamp_processing_time, with_hour_partitions
-from xmlzones.operators.schemas import BOOKKEEPING_COLUMNS, DeclaredField
+from xmlzones.operators.schemas import BOOKKEEPING_COLUMNS, DeclaredField, type_from_name
 from xmlzones.sources.zones import RAW_PARTITIONS, start_raw_zone_sink
 
 ID_COLUMNS = ["topic", "partition", "offset"]
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "timestamp", "value", "error"]
 PARSERS = ("exact", "from_xml")
+# The fields of one declared schema, those of one schema for each root element, or
+# none, which stores path maps.
+Declared = list[DeclaredField] | Mapping[str, list[DeclaredField]] | None
+# Holds a document's root element where each has its own schema.
+TYPE_COLUMN = "document_type"
 # Files that one micro-batch adds to an hour folder at most.
 FILES_PER_HOUR = 2
 
@@ -51,6 +71,18 @@ def parse_messages(messages: DataFrame, clock: Column | None = None) -> DataFram
     return with_path_map(stamped, utf8_text("value"))
 
 
+def parse_messages_by_type(
+    messages: DataFrame, types: list[str], clock: Column | None = None, type_column: str = TYPE_COLUMN
+) -> DataFrame:
+    """Like :func:`parse_messages`, with the root element's tag in ``type_column``.  A
+    document with a root that is none of ``types`` is an error too."""
+    parsed = with_path_map(stamp_processing_time(messages, clock), utf8_text("value"), root=type_column)
+    unknown = F.when(
+        ~F.col(type_column).isin(types), F.concat(F.lit("no schema is declared for root element "), F.col(type_column))
+    )
+    return parsed.withColumn(ERROR, F.coalesce(ERROR, unknown))
+
+
 def parse_messages_in_jvm(messages: DataFrame, declared: list[DeclaredField], clock: Column | None = None) -> DataFrame:
     """Like :func:`parse_messages`, but through Spark's ``from_xml`` with no
     Python: the declared columns come straight out, and ``error`` marks null
@@ -68,7 +100,11 @@ def parse_messages_in_jvm(messages: DataFrame, declared: list[DeclaredField], cl
     return flat.withColumn(ERROR, error).drop("__corrupt")
 
 
-def _parse(messages: DataFrame, declared: list[DeclaredField] | None, clock: Column | None, parser: str) -> DataFrame:
+def _parse(messages: DataFrame, declared: Declared, clock: Column | None, parser: str, type_column: str) -> DataFrame:
+    if isinstance(declared, Mapping):
+        if parser != "exact":
+            raise ValueError("schemas by root element need the exact parser")
+        return parse_messages_by_type(messages, list(declared), clock, type_column)
     if parser == "exact":
         return parse_messages(messages, clock)
     if parser == "from_xml":
@@ -78,6 +114,13 @@ def _parse(messages: DataFrame, declared: list[DeclaredField] | None, clock: Col
     raise ValueError(f"unknown parser {parser!r}; use one of {PARSERS}")
 
 
+def record_fields(declared: Declared, type_column: str = TYPE_COLUMN) -> list[DeclaredField]:
+    """The columns of stored records, apart from those that the zone adds."""
+    if isinstance(declared, Mapping):
+        return [DeclaredField(0, type_column, "string"), *merged_fields(declared)]
+    return list(declared or [])
+
+
 def check_declared(declared: list[DeclaredField]) -> None:
     """Reject declared columns that would collide with each other or with the
     zone's own columns when stored."""
@@ -90,7 +133,9 @@ def check_declared(declared: list[DeclaredField]) -> None:
         raise ValueError(f"declared columns use reserved names: {reserved}")
 
 
-def good_records(parsed: DataFrame, declared: list[DeclaredField] | None, *, fail_on_bad: bool) -> DataFrame:
+def good_records(
+    parsed: DataFrame, declared: Declared, *, fail_on_bad: bool, type_column: str = TYPE_COLUMN
+) -> DataFrame:
     """Records of well-formed messages: the declared columns (or the whole
     ``fields`` map when no schema is declared) plus ``processing_time``.
 
@@ -114,6 +159,8 @@ def good_records(parsed: DataFrame, declared: list[DeclaredField] | None, *, fai
         checked = parsed.where(F.col(ERROR).isNull())
     if declared is None:
         return checked.select(FIELDS, PROCESSING_TIME)
+    if isinstance(declared, Mapping):
+        return project_by_type(checked, declared, type_column, keep=[PROCESSING_TIME])
     if not flat:
         checked = project_declared(checked, declared, keep=[PROCESSING_TIME])
     return checked.select(*[f"`{f.column}`" for f in declared], PROCESSING_TIME)
@@ -132,9 +179,10 @@ def deduplicate(records: DataFrame, keys: list[str], mode: str, delay: str = WAT
     a partial aggregate in each task before the shuffle."""
     if mode in ("watermark", "forever") and not records.isStreaming:
         others = [c for c in records.columns if c not in keys and c != PROCESSING_TIME]
-        return records.groupBy(*keys).agg(
-            *[F.first(c).alias(c) for c in others], F.min(PROCESSING_TIME).alias(PROCESSING_TIME)
-        ).select(*records.columns)
+        first = records.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(
+            *[F.first(f"`{c}`").alias(c) for c in others], F.min(PROCESSING_TIME).alias(PROCESSING_TIME)
+        )
+        return first.select(*[f"`{c}`" for c in records.columns])
     if mode == "watermark":
         return drop_repeats_within_watermark(records, keys, PROCESSING_TIME, delay)
     if mode == "forever":
@@ -146,23 +194,26 @@ def deduplicate(records: DataFrame, keys: list[str], mode: str, delay: str = WAT
 
 def raw_zone_records(
     messages: DataFrame,
-    declared: list[DeclaredField] | None,
+    declared: Declared,
     *,
     dedup: str = "watermark",
     fail_on_bad: bool = True,
     clock: Column | None = None,
     watermark_delay: str = WATERMARK_DELAY,
     parser: str = "exact",
+    type_column: str = TYPE_COLUMN,
 ) -> DataFrame:
     """The transformation from messages to raw-zone rows, for batch or stream."""
-    if declared is not None:
-        check_declared(declared)
-    records = good_records(_parse(messages, declared, clock, parser), declared, fail_on_bad=fail_on_bad)
+    fields = record_fields(declared, type_column)
+    check_declared(fields)
+    parsed = _parse(messages, declared, clock, parser, type_column)
+    records = good_records(parsed, declared, fail_on_bad=fail_on_bad, type_column=type_column)
     if declared is None:
+        # State holds a digest for each record, not its whole map.
         key = "__fields_key"
-        records = deduplicate(records.withColumn(key, map_key(F.col(FIELDS))), [key], dedup, watermark_delay).drop(key)
+        records = deduplicate(records.withColumn(key, map_digest(F.col(FIELDS))), [key], dedup, watermark_delay).drop(key)
     else:
-        records = deduplicate(records, [f.column for f in declared], dedup, watermark_delay)
+        records = deduplicate(records, [f.column for f in fields], dedup, watermark_delay)
     return with_hour_partitions(records, PROCESSING_TIME)
 
 
@@ -226,11 +277,24 @@ class IngestRun:
             raise
 
 
+def additions_schema(declared: Declared, type_column: str = TYPE_COLUMN) -> T.StructType:
+    """The columns of records in a folder of additions."""
+    if declared is None:
+        raise ValueError("additions need a declared schema")
+    stored = [T.StructField(f.column, type_from_name(f.data_type)) for f in record_fields(declared, type_column)]
+    return T.StructType([*stored, T.StructField(PROCESSING_TIME, T.TimestampType())])
+
+
+def make_table(spark: SparkSession, folder: str, schema: T.StructType) -> None:
+    """An empty Parquet table at ``folder``, unless there is one already."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(folder)
+
+
 def start_ingest(
     open_stream,
     raw_zone: str,
     checkpoint: str,
-    declared: list[DeclaredField] | None,
+    declared: Declared,
     *,
     dedup: str = "watermark",
     quarantine: str | None = None,
@@ -241,6 +305,8 @@ def start_ingest(
     state_partitions: int | None = None,
     files_per_hour: int = FILES_PER_HOUR,
     parser: str = "exact",
+    type_column: str = TYPE_COLUMN,
+    additions: str | None = None,
 ) -> IngestRun:
     """Start the ingest queries.
 
@@ -252,7 +318,15 @@ def start_ingest(
     number its checkpoint recorded.  ``files_per_hour`` bounds the files, and so
     the writer tasks, that one micro-batch gives an hour folder: raise it where an
     hour's data is too much for two tasks.  ``parser="from_xml"`` reads declared
-    columns in the JVM with no Python, for regular feeds."""
+    columns in the JVM with no Python, for regular feeds.
+
+    ``declared`` may map root elements to the schemas of their documents; a record then
+    starts with its root element in ``type_column``, and other documents are bad messages.
+
+    ``additions`` is a folder of finished records (see :func:`additions_schema`) that the
+    zone takes in as they are, each file once; it is made if it doesn't exist.  A
+    checkpoint that began with such a folder always needs it, and one that began without
+    can't get one later."""
     run = IngestRun(raw_zone=raw_zone, checkpoint=checkpoint, quarantine=quarantine)
     stream = open_stream()
     spark = stream.sparkSession
@@ -265,7 +339,13 @@ def start_ingest(
             clock=clock,
             watermark_delay=watermark_delay,
             parser=parser,
+            type_column=type_column,
         )
+        if additions is not None:
+            schema = additions_schema(declared, type_column)
+            make_table(spark, additions, schema)
+            added = spark.readStream.schema(schema).parquet(additions)
+            records = records.unionByName(with_hour_partitions(added, PROCESSING_TIME))
         run.queries.append(
             start_raw_zone_sink(
                 gather_hours(records, files_per_hour),
@@ -276,7 +356,7 @@ def start_ingest(
             )
         )
         if quarantine is not None:
-            bad = drop_repeats_forever(bad_messages(_parse(open_stream(), declared, clock, parser)), ID_COLUMNS)
+            bad = drop_repeats_forever(bad_messages(_parse(open_stream(), declared, clock, parser, type_column)), ID_COLUMNS)
             writer = (
                 bad.writeStream.format("parquet")
                 .outputMode("append")
@@ -291,7 +371,7 @@ def start_ingest(
     return run
 
 
-def run_ingest(open_stream, raw_zone: str, checkpoint: str, declared: list[DeclaredField] | None, **options) -> IngestRun:
+def run_ingest(open_stream, raw_zone: str, checkpoint: str, declared: Declared, **options) -> IngestRun:
     """Run the ingest over all available input and wait for it to finish."""
     run = start_ingest(open_stream, raw_zone, checkpoint, declared, available_now=True, **options)
     run.await_all()
