@@ -19,6 +19,8 @@ CASES = [
     (jobs.promote_untyped, job_sql.PROMOTED_DAY_SQL),
     (jobs.promote_rerun, job_sql.PROMOTED_DAY_SQL),
     (jobs.promote_backfill, job_sql.BACKFILLED_ZONE_SQL),
+    (jobs.promote_stale_days, job_sql.STALE_DAYS_SQL),
+    (jobs.reconcile_catalog, job_sql.UNDELIVERED_BOOKS_SQL),
     (jobs.unpromoted_days, job_sql.UNREQUESTED_DATES_SQL),
     (jobs.missed_by_promotion, job_sql.ROWS_AFTER_LAST_REQUEST_SQL),
     (jobs.hour_partitions, job_sql.MESSAGE_HOURS_SQL),

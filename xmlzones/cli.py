@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from xmlzones.operators import schemas
 from xmlzones.plans import promote as promotion
-from xmlzones.plans.publish import publish_documents, start_document_stream
+from xmlzones.plans.publish import publish_documents, publish_table, start_document_stream
 from xmlzones.session import ROCKSDB_STATE_STORE, build_session
 from xmlzones.sources import topics
 from xmlzones.streaming import ingest
@@ -51,6 +51,12 @@ def _publish(args) -> None:
         )
         query.awaitTermination()
         return
+    if args.encode:
+        if not args.rejects:
+            raise ValueError("--encode needs --rejects, a table for rows that XML cannot hold")
+        publish_table(spark.read.parquet(args.table), args.encode, args.topic, args.topic_location, args.rejects, transport=args.transport)
+        log.info("encoded and published %s to %s", args.table, args.topic)
+        return
     publish_documents(spark.read.parquet(args.table), args.column, args.topic, args.topic_location, transport=args.transport)
     log.info("published %s to %s", args.table, args.topic)
 
@@ -113,9 +119,11 @@ def main(argv: list[str] | None = None) -> None:
     )
     sub = parser.add_subparsers(dest="command", required=True)
 
-    p = sub.add_parser("publish", help="publish a table's XML column as keyless messages")
+    p = sub.add_parser("publish", help="publish a table's XML column, or its encoded rows, as keyless messages")
     p.add_argument("--table", required=True)
     p.add_argument("--column", default="xml_content")
+    p.add_argument("--encode", metavar="ROOT", help="encode each row as a <ROOT> document instead of sending a column")
+    p.add_argument("--rejects", help="with --encode: table for rows that XML cannot hold")
     p.add_argument("--topic", required=True)
     p.add_argument("--topic-location", required=True, help="topic folder, or Kafka bootstrap servers")
     p.add_argument("--stream", action="store_true", help="publish as a stream on a trigger")

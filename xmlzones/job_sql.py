@@ -183,3 +183,27 @@ TYPE_MISMATCHES_SQL = f"""
 SELECT schema_name, version, "column", expected_type, actual_type FROM ({SCHEMA_REPORT_SQL})
 WHERE status = 'type_mismatch'
 """
+
+# Catalog books without a raw record that agrees in title and author.
+UNDELIVERED_BOOKS_SQL = """
+WITH agreement AS (
+    SELECT c.book_id, r.id IS NOT NULL AS found,
+           coalesce(trim(r.title, ' '), '') = coalesce(trim(c.title, ' '), '')
+           AND coalesce(trim(r.author_fname, ' '), '') = coalesce(trim(c.author.fname, ' '), '')
+           AND coalesce(trim(r.author_lname, ' '), '') = coalesce(trim(c.author.lname, ' '), '') AS agrees
+    FROM book_catalog c LEFT JOIN raw_book_records r ON trim(r.id, ' ') = CAST(c.book_id AS VARCHAR)
+)
+SELECT book_id, CASE WHEN bool_or(found) THEN 'differs' ELSE 'missing' END AS status,
+       count(*) FILTER (WHERE found) AS records
+FROM agreement GROUP BY book_id HAVING NOT bool_or(found AND agrees)
+"""
+
+# Dates of which the raw zone holds rows that arrived after their last promotion, or all
+# rows if they had none.
+STALE_DAYS_SQL = """
+WITH latest AS (SELECT run_date, max(requested_at) AS at FROM promote_requests GROUP BY run_date)
+SELECT make_date(r.year, r.month, r.day) AS run_date,
+       count(*) FILTER (WHERE r.processing_time <= l.at) AS rows_before, count(*) AS rows_after
+FROM raw_book_records r LEFT JOIN latest l ON l.run_date = make_date(r.year, r.month, r.day)
+GROUP BY 1 HAVING rows_before < rows_after
+"""

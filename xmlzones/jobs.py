@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from xmlzones.functions.columns import utc_date, utf8_text
-from xmlzones.operators import dedup, documents, encode, records, schemas
+from xmlzones.operators import books, dedup, documents, encode, records, schemas
 from xmlzones.plans import promote as promotion
-from xmlzones.plans.publish import DEFAULT_TOPIC, publish_documents, publish_encoded, start_document_stream
+from xmlzones.plans.publish import DEFAULT_TOPIC, publish_documents, publish_encoded, publish_table, start_document_stream
 from xmlzones.plans.replay import replay_corrections
 from xmlzones.session import new_work_dir
 from xmlzones.sources import topics, zones
@@ -605,6 +605,15 @@ def publish_catalog(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOP
     return _read_back(spark, f"{work}/topic")
 
 
+def publish_table_job(
+    spark: SparkSession, data_dir: str, table: str = "documents", root: str = "document", topic: str = "documents-out"
+) -> DataFrame:
+    """Any table's rows encoded and published in one run; rejects set aside."""
+    work = new_work_dir(spark, "publish-table")
+    publish_table(read_table(spark, data_dir, table), root, topic, f"{work}/topic", f"{work}/rejects")
+    return _read_back(spark, f"{work}/topic")
+
+
 def publish_raw_records(spark: SparkSession, data_dir: str, topic: str = REPLAY_TOPIC) -> DataFrame:
     """Raw-zone rows published back as book v2 documents; rejects set aside."""
     work = new_work_dir(spark, "publish-raw")
@@ -747,6 +756,25 @@ def missed_by_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def promote_stale_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days promoted again because they had none or too few rows in the processed zone
+    that the promotion requests left, with their rows before and after."""
+    zone = f"{new_work_dir(spark, 'promote-stale')}/processed"
+    raw, schema = table_path(data_dir, "raw_book_records"), _book_v1(spark, data_dir)
+    promotion.promote_as_requested(spark, raw, zone, read_table(spark, data_dir, "promote_requests"), schema)
+    return promotion.promote_stale(spark, raw, zone, schema)
+
+
+def current_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest record of each book in the raw zone."""
+    return books.current_records(read_table(spark, data_dir, "raw_book_records"), RAW_RECORD_KEYS)
+
+
+def reconcile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog books that the feed failed to deliver."""
+    return books.undelivered_books(read_table(spark, data_dir, "book_catalog"), read_table(spark, data_dir, "raw_book_records"))
+
+
 def zones_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog published as XML, ingested into the raw zone, every day promoted."""
     work = new_work_dir(spark, "end-to-end")

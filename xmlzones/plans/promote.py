@@ -168,6 +168,51 @@ def schema_gate(
     return results
 
 
+def promote_as_requested(
+    spark: SparkSession, raw_zone: str, processed_zone: str, requests: DataFrame, expected: T.StructType | str | None
+) -> None:
+    """Rebuild the processed zone as the promotion requests left it, in one job: each
+    requested date with the raw rows that had arrived by its latest request."""
+    raw = read_zone(spark, raw_zone)
+    latest = requests.groupBy(F.col("run_date").alias("__date")).agg(F.max("requested_at").alias("__latest"))
+    arrived = raw.join(latest, F.make_date("year", "month", "day") == F.col("__date")).where(
+        F.col("processing_time") <= F.col("__latest")
+    )
+    rows = prepare_promotion(arrived.drop("__date", "__latest"), None, expected)
+    overwrite_date_partitions(spread_for_write(rows), processed_zone)
+
+
+def stale_days(raw: DataFrame, processed: DataFrame) -> DataFrame:
+    """Dates of which the raw zone holds more rows than the processed zone: never
+    promoted, or with rows that arrived after their last promotion.  Returns run_date,
+    rows_before (in the processed zone) and raw_rows.  Rows are only ever added to the raw
+    zone, so their number tells whether any is lacking."""
+    in_raw = raw.groupBy(F.make_date("year", "month", "day").alias("run_date")).agg(F.count(F.lit(1)).alias("raw_rows"))
+    promoted = processed.groupBy(F.col(PROCESSED_PARTITION).alias("run_date")).agg(F.count(F.lit(1)).alias("rows"))
+    before = F.coalesce("rows", F.lit(0)).cast("long")
+    return in_raw.join(promoted, "run_date", "left").select("run_date", before.alias("rows_before"), "raw_rows").where(
+        "raw_rows > rows_before"
+    )
+
+
+def promote_stale(
+    spark: SparkSession, raw_zone: str, processed_zone: str, expected: T.StructType | str | None
+) -> DataFrame:
+    """Promote again exactly the dates that :func:`stale_days` finds, in one job, and
+    leave all others untouched.  The processed zone must exist.
+
+    Returns run_date, rows_before and rows_after, the processed zone's rows of each such
+    date.  Only this list, a row per calendar date, reaches Spark's driver."""
+    found = stale_days(read_zone(spark, raw_zone), read_zone(spark, processed_zone)).collect()
+    before = spark.createDataFrame([(r.run_date, r.rows_before) for r in found], "run_date date, rows_before long")
+    if found:
+        promote(spark, raw_zone, processed_zone, [r.run_date for r in found], expected)
+    after = read_zone(spark, processed_zone).groupBy(F.col(PROCESSED_PARTITION).alias("run_date")).agg(
+        F.count(F.lit(1)).alias("rows_after")
+    )
+    return before.join(after, "run_date")
+
+
 def unpromoted_days(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Raw-zone dates that no request covers, with their row counts.  Rows are
     counted per date first, so the anti-join sees one row per date."""
@@ -181,9 +226,9 @@ def missed_by_promotion(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Raw rows a scheduled promotion never saw: their UTC date has no request, or
     they arrived after the latest request for that date.
 
-    The latest request per date has one row per calendar date, a bound fixed by
-    the calendar rather than by the data, so it is broadcast to the raw rows."""
+    The latest request per date has one row per calendar date, so Spark will
+    normally broadcast it to the raw rows."""
     latest = requests.groupBy(F.col("run_date").alias("__date")).agg(F.max("requested_at").alias("__latest"))
-    joined = raw.join(F.broadcast(latest), utc_date("processing_time") == F.col("__date"), "left")
+    joined = raw.join(latest, utc_date("processing_time") == F.col("__date"), "left")
     missed = F.col("__latest").isNull() | (F.col("processing_time") > F.col("__latest"))
     return joined.where(missed).select(*raw.columns)

@@ -12,6 +12,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from xmlzones.operators.encode import with_encoded_rows
 from xmlzones.sources.topics import start_message_stream, to_messages, write_messages
 
 DEFAULT_TOPIC = "catalog-books-out"
@@ -55,7 +56,7 @@ def publish_encoded(
     encoded = rows.withColumn("__xml", xml)
     (
         encoded.where(F.col("__xml").isNull())
-        .select(*reject_columns, F.lit("character not allowed in XML 1.0").alias("reason"))
+        .select(*[f"`{c}`" for c in reject_columns], F.lit("character not allowed in XML 1.0").alias("reason"))
         .write.mode("append")
         .parquet(reject_location)
     )
@@ -63,6 +64,16 @@ def publish_encoded(
     publish_documents(good, "__xml", topic, location, transport=transport, timestamp=timestamp, kafka_options=kafka_options)
 
 
+def publish_table(
+    rows: DataFrame, root: str, topic: str, location: str, reject_location: str, *, transport: str = "files"
+) -> None:
+    """Publish any table: one message per row, a ``<root>`` document with an element for
+    each non-null column.  Rows that hold a character XML 1.0 forbids are written to
+    ``reject_location`` instead."""
+    encoded = with_encoded_rows(rows, root, out="__document")
+    publish_encoded(encoded, F.col("__document"), topic, location, reject_location, rows.columns, transport=transport)
+
+
 def start_document_stream(
     docs: DataFrame,
     text: str,
