@@ -7,6 +7,7 @@ Python string for each of them.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 SLICE_BYTES = 1_000_000
 # Bytes hashed at a time: the power tables of this length stay in the CPU's cache.
 _BLOCK = 1 << 16
+LONG = 256
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -88,7 +90,10 @@ def words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE)
 
 
 def hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range; ranges are in order and don't overlap."""
+    """A 64-bit hash of each byte range; ranges are in order and don't overlap.
+
+    Ranges of more than LONG bytes are hashed one by one, since sums of powers modulo 2^64
+    can't tell certain long patterns apart."""
     out = np.zeros(len(begin), np.uint64)
     at = 0
     while at < len(begin):
@@ -101,7 +106,10 @@ def hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
         b, e = begin[at:last] - first, end[at:last] - first
         out[at:last] = (sums[e] - sums[b]) * down[b]
         at = last
-    return mix(out)
+    out = mix(out)
+    for i in np.flatnonzero(end - begin > LONG).tolist():
+        out[i] = int.from_bytes(hashlib.blake2b(data[begin[i] : end[i]].tobytes(), digest_size=8).digest())
+    return out
 
 
 def runs(offsets: np.ndarray) -> np.ndarray:
