@@ -114,3 +114,26 @@ def test_other_roots_are_quarantined(spark, scratch):
 def test_schemas_must_agree_on_a_columns_type(spark):
     with pytest.raises(ValueError, match="declares x"):
         ingest.record_fields({"a": [DeclaredField(1, "x", "string")], "b": [DeclaredField(1, "x", "int")]})
+
+
+@pytest.mark.parametrize("declared", [TITLE, {"b": TITLE, "c": [DeclaredField(1, "value", "string")]}, None])
+def test_documents_parsed_once_land_once_after_restarts(spark, scratch, declared):
+    feed = f"{scratch}/feed"
+
+    def run():
+        done = ingest.run_ingest(
+            lambda: topics.read_topic(spark, feed, "t", streaming=True),
+            f"{scratch}/zone", f"{scratch}/checkpoint", declared,
+            quarantine=f"{scratch}/quarantine", clock=F.col("timestamp"), parse_once=True,
+        )
+        return done.rows_read(), spark.read.parquet(f"{scratch}/zone").count(), spark.read.parquet(f"{scratch}/quarantine").count()
+
+    _send(spark, feed, [(0, "<b><title>one</title><more>x</more></b>", 0), (1, None, 1), (2, "<b>", 2), (3, "<b><title>one</title><more>x</more></b>", 0)])
+    assert run()[1:] == (1, 2)
+    assert run() == (0, 1, 2)
+    _send(spark, feed, [(4, "<b><title>two</title></b>", 3), (2, "<b>", 2), (5, "<c", 3)])
+    assert run()[1:] == (2, 3)
+    if declared is None:
+        assert {r.fields["title"] for r in spark.read.parquet(f"{scratch}/zone").collect()} == {"one", "two"}
+    else:
+        assert {r.title for r in spark.read.parquet(f"{scratch}/zone").collect()} == {"one", "two"}

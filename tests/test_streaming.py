@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from xmlzones import jobs
+from xmlzones.operators import dedup
 from xmlzones.operators.schemas import DeclaredField
 from xmlzones.sources import topics, zones
 from xmlzones.streaming import ingest
@@ -332,3 +333,16 @@ def test_batch_watermark_finds_the_late_row(spark):
     late = dedup.behind_batch_watermark(df, "batch").collect()
     assert [(r.batch, r.k) for r in late] == [(4, "late")]
     assert late[0].watermark == dt.datetime(2024, 1, 1, 13, 10)
+
+
+def test_repeats_are_combined_before_the_state(spark, scratch):
+    start = dt.datetime(2026, 3, 1)
+    rows = [("hot" if i % 3 else f"rare {i}", None if i % 2 else "x", start + dt.timedelta(seconds=i), i) for i in range(6000)]
+    records = spark.createDataFrame(rows, "title string, `a.b` string, processing_time timestamp, n long").coalesce(2)
+    kept = dedup.combine_repeats(records, ["title", "a.b"]).collect()
+    latest: dict = {}
+    for title, other, time, n in rows:
+        latest[title, other] = max(latest.get((title, other), (time, n)), (time, n))
+    hot = [r for r in kept if r.title == "hot"]
+    assert len(hot) <= 4 and {(r[0], r[1]) for r in kept} == set(latest)
+    assert {(r[0], r[1]): max((x.processing_time, x.n) for x in kept if x[:2] == r[:2]) for r in hot} == {k: v for k, v in latest.items() if k[0] == "hot"}

@@ -91,6 +91,8 @@ def _ingest(args) -> None:
         state_partitions=args.state_partitions,
         files_per_hour=args.files_per_hour,
         parser=args.parser,
+        parse_once=args.parse_once,
+        combine=args.combine_repeats,
     )
     run.await_all()
 
@@ -156,6 +158,8 @@ def main(argv: list[str] | None = None) -> None:
         default="exact",
         help="exact XML rules (default), or Spark's from_xml for regular feeds (no Python)",
     )
+    i.add_argument("--combine-repeats", action="store_true", help="drop repeats in each task before they reach the state, for feeds with very frequent records")
+    i.add_argument("--parse-once", action="store_true", help="with a quarantine: keep a copy of all parsed messages instead of parsing twice")
     i.set_defaults(run=_ingest)
 
     b = sub.add_parser("promote", help="promote one day of the raw zone")

@@ -386,6 +386,7 @@ def _ingest(
         clock=F.col("timestamp"),
         quarantine=f"{work}/quarantine" if quarantine else None,
         state_partitions=parallelism(spark),
+        combine=True,
         **options,
     )
     return work, run

@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +35,30 @@ def first_arrivals(df: DataFrame, keys: list[str], time_column: str = PROCESSING
     )
 
 
+def combine_repeats(records: DataFrame, keys: list[str], time_column: str = PROCESSING_TIME) -> DataFrame:
+    """Drop most repeats inside each task, before a stream's state sees them.
+
+    Streaming de-duplication sends every row to the task that holds its key's state, so a
+    record that makes up a third of a micro-batch would all go to one task.  Here each Arrow
+    batch of rows keeps one row a key.  It is the latest, so a repeat behind the watermark
+    never stands in for one that is not.  (Such a repeat then counts as a repeat, not as late,
+    in the stream's metrics.)"""
+
+    keyed, time = [records.columns.index(k) for k in keys], records.columns.index(time_column)
+
+    def combine(batches):
+        for batch in batches:
+            latest_first = pc.array_sort_indices(batch.column(time), order="descending")
+            names = [f"key_{i}" for i in keyed]
+            table = pa.table([*[batch.column(i).take(latest_first) for i in keyed], latest_first], names=[*names, "row"])
+            kept = table.group_by(names, use_threads=False).aggregate([("row", "first")]).column("row_first")
+            yield batch.take(kept.combine_chunks().sort())
+
+    # Plain names, since a column of a Python stage can't have a dot in its name.
+    plain = records.toDF(*[f"c{i}" for i in range(len(records.columns))])
+    return plain.mapInArrow(combine, plain.schema).toDF(*records.columns)
+
+
 def drop_repeats_within_watermark(
     stream: DataFrame, keys: list[str], time_column: str = PROCESSING_TIME, delay: str = WATERMARK_DELAY
 ) -> DataFrame:

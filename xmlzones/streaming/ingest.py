@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from xmlzones.functions.columns import utf8_text
 from xmlzones.operators.dedup import (
     WATERMARK_DELAY,
+    combine_repeats,
     drop_repeats_forever,
     drop_repeats_within_watermark,
     map_digest,
@@ -208,12 +209,24 @@ def raw_zone_records(
     check_declared(fields)
     parsed = _parse(messages, declared, clock, parser, type_column)
     records = good_records(parsed, declared, fail_on_bad=fail_on_bad, type_column=type_column)
+    return distinct_records(records, declared, dedup, watermark_delay, type_column)
+
+
+def distinct_records(
+    records: DataFrame, declared: Declared, dedup: str, watermark_delay: str, type_column: str, combine: bool = False
+) -> DataFrame:
+    """Good records without repeats, with their hour partitions.  ``combine`` drops most
+    repeats of a stream before they reach its state."""
+    fields = record_fields(declared, type_column)
     if declared is None:
         # State holds a digest for each record, not its whole map.
         key = "__fields_key"
-        records = deduplicate(records.withColumn(key, map_digest(F.col(FIELDS))), [key], dedup, watermark_delay).drop(key)
+        records, keys = records.withColumn(key, map_digest(F.col(FIELDS))), [key]
     else:
-        records = deduplicate(records, [f.column for f in fields], dedup, watermark_delay)
+        key, keys = "", [f.column for f in fields]
+    if combine and records.isStreaming and dedup != "none":
+        records = combine_repeats(records, keys)
+    records = deduplicate(records, keys, dedup, watermark_delay).drop(key)
     return with_hour_partitions(records, PROCESSING_TIME)
 
 
@@ -277,6 +290,17 @@ class IngestRun:
             raise
 
 
+def parsed_for_storage(parsed: DataFrame, declared: Declared) -> DataFrame:
+    """Parsed messages without what no later step reads: the payloads of good ones, and
+    elements that are not declared."""
+    slim = {"value": F.when(F.col(ERROR).isNotNull(), F.col("value"))}
+    if declared is not None:
+        fields = merged_fields(declared) if isinstance(declared, Mapping) else declared
+        names = [f.column for f in fields]
+        slim[FIELDS] = F.map_filter(FIELDS, lambda path, _: path.isin(names))
+    return parsed.withColumns(slim).drop("key")
+
+
 def additions_schema(declared: Declared, type_column: str = TYPE_COLUMN) -> T.StructType:
     """The columns of records in a folder of additions."""
     if declared is None:
@@ -307,6 +331,8 @@ def start_ingest(
     parser: str = "exact",
     type_column: str = TYPE_COLUMN,
     additions: str | None = None,
+    parse_once: bool = False,
+    combine: bool = False,
 ) -> IngestRun:
     """Start the ingest queries.
 
@@ -326,21 +352,39 @@ def start_ingest(
     ``additions`` is a folder of finished records (see :func:`additions_schema`) that the
     zone takes in as they are, each file once; it is made if it doesn't exist.  A
     checkpoint that began with such a folder always needs it, and one that began without
-    can't get one later."""
+    can't get one later.
+
+    With a quarantine, two queries read the topic and each parses every document.
+    ``parse_once`` has a query of its own parse them and write the parsed messages to
+    ``<checkpoint>/parsed``, which the other two read.  That saves half of the parsing and
+    costs a copy of all records, which stays until you delete it with the checkpoint.
+
+    ``combine`` is for feeds in which single records make up much of a micro-batch: repeats
+    are dropped in each task, in Python, before they go to the state (see
+    :func:`xmlzones.operators.dedup.combine_repeats`)."""
     run = IngestRun(raw_zone=raw_zone, checkpoint=checkpoint, quarantine=quarantine)
-    stream = open_stream()
-    spark = stream.sparkSession
+    trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds or 0} seconds"}
+    check_declared(record_fields(declared, type_column))
+    spark = open_stream().sparkSession
+
+    def open_parsed() -> DataFrame:
+        return _parse(open_stream(), declared, clock, parser, type_column)
+
+    if parse_once:
+        if quarantine is None or parser != "exact":
+            raise ValueError("parse_once is for the exact parser with a quarantine")
+        parsed, folder = parsed_for_storage(open_parsed(), declared), f"{checkpoint}/parsed"
+        writer = parsed.writeStream.format("parquet").option("path", folder)
+        run.queries.append(writer.option("checkpointLocation", f"{checkpoint}/parsing").trigger(**trigger).start())
+        if available_now:  # the others take what is there when they start
+            run.queries[0].awaitTermination()
+
+        def open_parsed() -> DataFrame:
+            return spark.readStream.schema(parsed.schema).parquet(folder)
+
     with _state_partitions(spark, state_partitions):
-        records = raw_zone_records(
-            stream,
-            declared,
-            dedup=dedup,
-            fail_on_bad=quarantine is None,
-            clock=clock,
-            watermark_delay=watermark_delay,
-            parser=parser,
-            type_column=type_column,
-        )
+        good = good_records(open_parsed(), declared, fail_on_bad=quarantine is None, type_column=type_column)
+        records = distinct_records(good, declared, dedup, watermark_delay, type_column, combine)
         if additions is not None:
             schema = additions_schema(declared, type_column)
             make_table(spark, additions, schema)
@@ -356,18 +400,9 @@ def start_ingest(
             )
         )
         if quarantine is not None:
-            bad = drop_repeats_forever(bad_messages(_parse(open_stream(), declared, clock, parser, type_column)), ID_COLUMNS)
-            writer = (
-                bad.writeStream.format("parquet")
-                .outputMode("append")
-                .option("path", quarantine)
-                .option("checkpointLocation", f"{checkpoint}/quarantine")
-            )
-            if available_now:
-                writer = writer.trigger(availableNow=True)
-            elif trigger_seconds is not None:
-                writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
-            run.queries.append(writer.start())
+            bad = drop_repeats_forever(bad_messages(open_parsed()), ID_COLUMNS)
+            writer = bad.writeStream.format("parquet").outputMode("append").option("path", quarantine)
+            run.queries.append(writer.option("checkpointLocation", f"{checkpoint}/quarantine").trigger(**trigger).start())
     return run
 
 
