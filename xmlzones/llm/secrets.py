@@ -1,8 +1,10 @@
 """Secret scans: long random-looking strings, sorted from harmless ones by a random forest.
 
 Candidates are long runs of key characters anywhere in a text.  Most are words, paths or
-identifiers.  A forest trained on random keys and plain names judges each by its length, its character
-transitions, how much of it the text's own words cover, and what stands around it.
+identifiers.  A forest judges each by its length, its character transitions, how much of it the
+surrounding words cover, paths, and the words next to it.  It learns from random keys, plain names,
+and identifiers such as digests and commit numbers, which are made like keys and only
+differ by what they are called.
 """
 
 from __future__ import annotations
@@ -24,11 +26,19 @@ from xmlzones.llm.tables import documents_of
 # Equals signs at the end are padding; one before more key characters assigns a value.
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 _NAMED = re.compile(r"(?i)(token|secret|passw|key|auth|credential)\w*\W{0,4}$")
+# What is called one of these, or stands before a file's name as in lists of checksums, is an identifier.
+_IDENTIFIER = re.compile(r"(?i)(?<![a-z])(sha|md5|commit|digest|checksum|hash|etag|isbn|uuid|guid|revision|integrity)[\w-]*(\W+\w+)?\W{0,4}$")
+_FILE_AFTER = re.compile(r" [ *][\w./-]+\.\w+")
 _ASSIGNED = re.compile(r"""[=:]\s*["']?$""")
+_NOT_HEX = re.compile(r"[^0-9A-Fa-f-]")
 _RUN = re.compile(r"[A-Za-z]{3,}")
 _KINDS = str.maketrans({**{c: "0" for c in "0123456789"}, **{chr(c): "a" for c in range(97, 123)}, **{chr(c): "A" for c in range(65, 91)}})
 
-FEATURES = ["length", "digits", "transitions", "vowels", "dictionary", "path", "named", "assigned", "quoted"]
+FEATURES = [
+    "length", "digits", "transitions", "vowels", "pairs", "dictionary", "parts", "hex", "path", "named", "identifier", "assigned", "quoted",
+]
+# Characters on each side of a candidate whose words may cover it.
+NEARBY = 500
 # Given labelled findings to train on at most; more would not change such a small model.
 TRAINING_ROWS = 20_000
 # Examples of each class that are made to train on.
@@ -62,6 +72,20 @@ bericht deutsch forschung geschichte gesellschaft herbst hochschule landschaft r
 schritt schule schutz sprache stadt strecke wirtschaft wissenschaft annales bonheur chambre chercher entreprise longtemps
 printemps trabajo siempre nombre hombre ciencias desarrollo construcciones
 """.split()
+# Pairs of letters that follow each other in words; of random pairs, about four in ten do.
+_PAIRS = {word[i : i + 2] for word in _WORDS for i in range(len(word) - 1)}
+_REFERENCES = [
+    ("commit ", " fixed it"),
+    ("sha256:", "\n"),
+    ("SHA-256 of the file: ", ""),
+    ("md5 = ", "\n"),
+    ('digest="', '"'),
+    ("checksum ", "."),
+    ("ISBN ", ","),
+    ("uuid: ", "\n"),
+    ("\n", "  archive.tar.gz\n"),
+    ('"hash": "', '"'),
+]
 _SURROUNDINGS = [
     ("", ""),
     ("see ", " for more"),
@@ -80,22 +104,28 @@ _SURROUNDINGS = [
 
 def describe(text: str, start: int, end: int) -> list[float]:
     """The FEATURES of the candidate at these places of a text."""
-    found, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 1]
+    found, before, after = text[start:end], text[max(0, start - 40) : start], text[end : end + 40]
     kinds = found.translate(_KINDS)
-    # Runs of letters that the text also uses elsewhere count as covered by its words.
+    # Runs of letters that the text also uses nearby count as covered by its words.
     # Copies of the candidate itself are no such use.
-    others = text.replace(found, " ")
-    covered = sum(len(run) for run in _RUN.findall(found) if run in others)
+    runs = _RUN.findall(found)
+    others = f"{text[max(0, start - NEARBY) : start]} {text[end : end + NEARBY]}".replace(found, " ")
+    covered = sum(len(run) for run in runs if run in others)
+    pairs = [run[i : i + 2].lower() for run in runs for i in range(len(run) - 1)]
     return [
         float(len(found)),
         kinds.count("0") / len(found),
         sum(a != b for a, b in zip(kinds, kinds[1:])) / len(found),
         sum(found.count(c) for c in "aeiouAEIOU") / len(found),
+        sum(pair in _PAIRS for pair in pairs) / max(1, len(pairs)),
         covered / len(found),
+        sum(found.count(c) for c in "-_/") / len(found),
+        float(not _NOT_HEX.search(found)),
         float(found.count("/") + before.endswith(("/", ".", "\\"))),
         float(bool(_NAMED.search(before))),
+        float(bool(_IDENTIFIER.search(before) or _FILE_AFTER.match(after))),
         float(bool(_ASSIGNED.search(before))),
-        float(before[-1:] in ("'", '"') and before[-1:] == after),
+        float(before[-1:] in ("'", '"') and before[-1:] == after[:1]),
     ]
 
 
@@ -112,8 +142,9 @@ def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _random_key(rng: random.Random) -> str:
-    """Like a key: characters drawn at random from one of the usual alphabets."""
-    key = "".join(rng.choices(rng.choice(_ALPHABETS), k=rng.choice((16, 20, 24, 32, 40, 43, 64, 88))))
+    """Like a key: characters drawn at random from one of the usual alphabets, often hexadecimal."""
+    alphabet = rng.choice(_ALPHABETS[:2] if rng.random() < 0.4 else _ALPHABETS)
+    key = "".join(rng.choices(alphabet, k=rng.choice((16, 20, 24, 32, 40, 43, 64, 88))))
     return key + rng.choice(("", "", "=", "=="))
 
 
@@ -132,15 +163,35 @@ def _plain_name(rng: random.Random) -> str:
     return name if len(name) >= 16 else name + "_" + _plain_name(rng)
 
 
+def _identifier(rng: random.Random) -> str:
+    """Harmless though random: a digest, a UUID, or digits in groups after a short name."""
+    digits = lambda k: "".join(rng.choices("0123456789abcdef", k=k))
+    kind = rng.randrange(4)
+    if kind == 0:
+        return "-".join(map(digits, (8, 4, 4, 4, 12)))
+    if kind == 1:
+        groups = ["".join(rng.choices(_DIGITS, k=rng.randint(1, 6))) for _ in range(rng.randint(4, 6))]
+        return "-".join([rng.choice(("ISBN", "ISSN", "RFC", "No")), *groups, "0000"])
+    return digits(rng.choice((32, 40, 40, 64, 64)))
+
+
 def example_findings(n: int = EXAMPLES) -> list[tuple[float, ...]]:
-    """Labelled findings that are right by construction: ``n`` random keys (1) and ``n`` plain
-    names (0) as (label, *FEATURES).  Both stand in the same surroundings, from assignments to
-    running text, so what a string is made of decides and not what stands before it."""
+    """Labelled findings that are right by construction: ``n`` random keys (1), and ``n`` plain
+    names and ``n`` identifiers (0), as (label, *FEATURES).  Keys and names stand in the same
+    surroundings, from assignments to running text, so there only what a string is made of
+    decides.  Identifiers stand where texts refer to them; those with a form of their own also
+    stand in running text."""
     rng, rows = random.Random(7), []
-    for label, make in ((1.0, _random_key), (0.0, _plain_name)):
+    for label, make, surroundings in (
+        (1.0, _random_key, _SURROUNDINGS),
+        (0.0, _plain_name, _SURROUNDINGS),
+        (0.0, _identifier, _REFERENCES),
+    ):
         for i in range(n):
-            before, after = _SURROUNDINGS[i % len(_SURROUNDINGS)]
+            before, after = surroundings[i % len(surroundings)]
             around, found = " ".join(rng.choices(_WORDS, k=30)), make(rng)
+            if make is _identifier and "-" in found and i % 2:
+                before, after = rng.choice(_SURROUNDINGS[:2])
             start = len(around) + 1 + len(before)
             rows.append((label, *describe(f"{around} {before}{found}{after}", start, start + len(found))))
     return rows
@@ -151,7 +202,8 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
 
     The forest learns from `example_findings` and, if given, from ``labelled``: FEATURES and
     ``label`` (1 for a secret), of which at most TRAINING_ROWS are used.  Digests and random
-    identifiers are made like keys, and count as secrets.
+    identifiers are made like keys: they count as secrets unless the words next to them say
+    what they are.
     Returns per candidate: doc_id, start and end (code points), the features, probability and
     is_secret.  Null and empty texts have no candidates.
     """
@@ -164,7 +216,7 @@ def find_secrets(docs: DataFrame, labelled: DataFrame | None = None) -> DataFram
         for label in (1, 0):
             training = training.union(known.where(F.col("label") == label).orderBy(F.xxhash64(*FEATURES)).limit(TRAINING_ROWS // 2))
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="_features")
-    forest = RandomForestClassifier(featuresCol="_features", numTrees=30, maxDepth=6, seed=7, featureSubsetStrategy="sqrt")
+    forest = RandomForestClassifier(featuresCol="_features", numTrees=30, maxDepth=8, seed=7, featureSubsetStrategy="0.5")
     model = forest.fit(vectors.transform(training))
     judged = model.transform(vectors.transform(found)).withColumn("probability", vector_to_array("probability")[1])
     return judged.select("doc_id", "start", "end", *FEATURES, "probability", (F.col("probability") >= 0.5).alias("is_secret"))
