@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from xmlzones.llm import jaccard, packing, quality, secrets
@@ -16,10 +17,22 @@ from xmlzones.llm.tables import documents_of, saved
 
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs`` written with a number of its own for each row as doc_id, and the given doc_id as
+    """``docs`` with a number of its own for each row as doc_id, and the given doc_id as
     _given_id.  So what an operator says of a row reaches only that row, though ids may repeat
-    or be null."""
-    return saved(docs.withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+    or be null.
+
+    The number is the row's place in its file, after that of the file, so it is the same in
+    every read and needs no copy of the table.  Rows that aren't read from files are written
+    first."""
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    try:
+        placed = docs.withColumns(place)
+    except AnalysisException:
+        placed = saved(docs, "rows").withColumns(place)
+    number = F.row_number().over(Window.orderBy("_file")).cast("long")
+    files = saved(placed.select("_file").distinct().withColumn("_number", number), "files")  # one row a file
+    key = F.shiftleft("_number", 40) + F.col("_row")
+    return placed.join(files, "_file").withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", key).drop("_file", "_number", "_row")
 
 
 def with_given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
