@@ -160,6 +160,19 @@ def test_archives_with_records_inside_payloads(spark, tmp_path, monkeypatch):
     assert got == want
 
 
+def test_archives_with_long_addresses_and_repeated_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "RANGE_BYTES", 50_000)
+    address = "http://a.example/" + "a" * 100_000
+    copied = "<p>" + "copy " * 300
+    rows = [(1, address, copied), (2, None, copied), (2, None, copied), (None, address, copied), (3, address, "short"), (4, "", "WARC/1.1\r\n" * 200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for name, table, want in (("some", pages, rows), ("none", pages.limit(0), [])):
+        warc.write_pages(table, str(tmp_path / name))
+        got = [(r.page_id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read_pages(spark, str(tmp_path / name)).collect()]
+        again = lambda i: ("revisit", 2) if i == 1 else ("response", None)
+        assert collections.Counter(got) == collections.Counter((i, len(h), *again(i)) for i, _, h in want)
+
+
 def test_shards_grow_only_into_the_new_one(docs, rows):
     got = sharding.shard_documents(docs, 4).collect()
     assert all(r.grown_shard in (r.shard, 4) for r in got)

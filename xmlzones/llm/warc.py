@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -28,7 +29,22 @@ LEAST_REVISIT_BYTES = 1000
 
 _START = re.compile(rb"WARC/1\.[01]\r\n")
 _LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)[ \t]*(?=\r\n)", re.IGNORECASE)
-_HEADER_BYTES = 1 << 16  # headers are shorter than this
+_HEADERS_END = re.compile(rb"\r\n\r\n")
+_CHUNK_BYTES = 1 << 16
+
+# Words of 64 marks each, at most: a few megabytes, however many pages there are.
+MARK_WORDS = 1 << 18
+
+
+def _with_marks(rows: DataFrame, revisits: DataFrame) -> DataFrame:
+    """Adds ``marked``: false only for rows that surely aren't among the revisits.  The marks
+    are bits at the keys' hashes, in a table of bounded size that each task gets."""
+    slot = F.pmod(F.xxhash64("page_id", "digest"), F.lit(64 * MARK_WORDS))
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 as int))")).alias("bits")
+    marks = revisits.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("word")).agg(bits)
+    placed = rows.withColumn("slot", slot).withColumn("word", F.expr("slot div 64"))
+    marked = F.coalesce(F.getbit("bits", F.col("slot") % 64) == 1, F.lit(False))
+    return placed.join(F.broadcast(marks), "word", "left").withColumn("marked", marked).drop("word", "slot", "bits")
 
 
 def write_pages(pages: DataFrame, path: str) -> None:
@@ -37,7 +53,9 @@ def write_pages(pages: DataFrame, path: str) -> None:
 
     Of pages with equal html of LEAST_REVISIT_BYTES or more, the one with the largest page_id
     is a response and the others revisit it, without a payload.  All others are responses.
-    A null html is an empty payload; a null url is left out."""
+    A null html is an empty payload; a null url is left out.  Repeated rows each get a
+    record, and pages without a page_id are responses.  Only pages that may be revisits are
+    shuffled; the others go from the table straight to an archive."""
     html = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", "url", html.alias("html")).select(
         "*", F.sha1(F.encode("html", "UTF-8")).alias("digest"), F.octet_length("html").alias("bytes")
@@ -45,6 +63,10 @@ def write_pages(pages: DataFrame, path: str) -> None:
     light = rows.select("page_id", "digest", "bytes").where(F.col("bytes") >= LEAST_REVISIT_BYTES)
     latest = light.groupBy("digest").agg(F.max("page_id").alias("latest"), F.count("*").alias("n")).where("n > 1")
     revisits = light.join(latest, "digest").where("page_id < latest").select("page_id", "digest", "latest").distinct()
+    revisits = saved(revisits, "revisits")
+    rows = _with_marks(rows, revisits)
+    unique = rows.where("not marked").withColumn("latest", F.lit(None).cast(revisits.schema["latest"].dataType))
+    rows = unique.unionByName(rows.where("marked").join(revisits, ["page_id", "digest"], "left"))
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     page = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("")), F.lit(">"))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"), line("Content-Length", F.col("bytes").cast("string")), F.lit("\r\n"))
@@ -54,7 +76,7 @@ def write_pages(pages: DataFrame, path: str) -> None:
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
         line("WARC-Record-ID", page("page_id")),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.coalesce(line("WARC-Target-URI", F.regexp_replace("url", r"[\x00-\x20\x7F]", "")), F.lit("")),
         F.when(again, F.concat(line("WARC-Refers-To", page("latest")), line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest")))).otherwise(""),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))),
@@ -64,33 +86,46 @@ def write_pages(pages: DataFrame, path: str) -> None:
         F.col("block"),
     )
     # A record ends in two line ends, which the text writer puts after each row.
-    rows.join(revisits, ["page_id", "digest"], "left").withColumn("block", block).select(record.alias("value")).write.option(
-        "lineSep", "\r\n\r\n"
-    ).text(path)
+    rows.withColumn("block", block).select(record.alias("value")).write.option("lineSep", "\r\n\r\n").text(path)
 
 
 def candidates(data: bytes, start: int, end: int) -> list[tuple[int, int]]:
     """Places in ``data``, which begins at byte ``start`` of a file, where a record may begin
     before byte ``end``, each with the place after that record."""
+    stops = [m.start() for m in _HEADERS_END.finditer(data)]
+    lengths = [(m.start(), int(m[1])) for m in _LENGTH.finditer(data)]
     out = []
     for found in _START.finditer(data, 0, end - start + 10):
-        stop = data.find(b"\r\n\r\n", found.start(), found.start() + _HEADER_BYTES)
-        length = _LENGTH.search(data, found.start(), stop + 2) if stop >= 0 else None
-        if length and start + found.start() < end:
-            out.append((start + found.start(), start + stop + 4 + int(length[1]) + 4))
+        stop, length = bisect_left(stops, found.start()), bisect_left(lengths, (found.start(), 0))
+        if start + found.start() < end and stop < len(stops) and length < len(lengths) and lengths[length][0] < stops[stop]:
+            out.append((start + found.start(), start + stops[stop] + 4 + lengths[length][1] + 4))
     return out
 
 
+def read_range(file: BinaryIO, start: int, end: int) -> bytes:
+    """The bytes of a range, and on to the end of the headers of a record that begins in it."""
+    file.seek(start)
+    data = bytearray(file.read(end - start + 10))
+    last = max(data.rfind(b"WARC/1.0\r\n"), data.rfind(b"WARC/1.1\r\n"))
+    seen = last
+    while last >= 0 and data.find(b"\r\n\r\n", seen) < 0 and (more := file.read(_CHUNK_BYTES)):
+        seen = max(last, len(data) - 3)
+        data += more
+    return bytes(data)
+
+
 def read_record(file: BinaryIO, at: int) -> tuple[dict[str, str], bytes, int] | None:
     """Headers, block and end of the record at a place of a file; None at the file's end."""
     file.seek(at)
     head = file.read(4096)
     if not head:
         return None
-    while (stop := head.find(b"\r\n\r\n")) < 0 and len(head) < _HEADER_BYTES and (more := file.read(4096)):
-        head += more
-    if stop < 0 or not _START.match(head):
+    if not _START.match(head):
         raise ValueError(f"no record at byte {at}")
+    while (stop := head.find(b"\r\n\r\n")) < 0 and (more := file.read(max(_CHUNK_BYTES, len(head)))):
+        head += more
+    if stop < 0:
+        raise ValueError(f"record at byte {at} has no end of its headers")
     lines = head[:stop].decode("utf-8", "replace").split("\r\n")[1:]
     headers = {k.strip().lower(): v.strip() for k, _, v in (x.partition(":") for x in lines)}
     length = int(headers["content-length"])
@@ -112,8 +147,7 @@ def _chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row in batch.to_pylist():
             with _open(row["path"]) as file:
-                file.seek(row["start"])
-                data = file.read(row["end"] - row["start"] + _HEADER_BYTES)
+                data = read_range(file, row["start"], row["end"])
             leaves: dict[int, int] = {}
             for at, after in reversed(candidates(data, row["start"], row["end"])):
                 leaves[at] = leaves.get(after, after)
