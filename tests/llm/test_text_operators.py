@@ -66,7 +66,28 @@ def test_quality_counts_and_verdicts(docs, rows):
         lines = [x for x in (text or "").split("\n") if WORD.search(x)]
         r = got[i]
         assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines) == (len(w), sum(map(len, w)), len(repeated), len(lines) - len(set(lines)))
-        assert not (r.kept and len(w) < 20)
+        assert r.n_symbols == sum(c in "#*$%&|<>" for c in text or "")
+        assert r.base_failed == (len(w) < 20 or 100 * len(repeated) > 30 * len(w))
+        assert not (r.kept and r.base_failed)
+
+
+@pytest.mark.parametrize("share", [0.002, 0.3])
+def test_one_bad_vote_is_outvoted_and_several_are_not(spark, share):
+    """The texts are made up: prose, prose with one fault each, and text with several."""
+    rng = random.Random(8)
+    words = ["the", "of", "and", "to"] * 8 + ["".join(rng.choices("aeioustrnl", k=5)) for _ in range(150)]
+    prose = lambda n=90: [rng.choice(words) for _ in range(n)]
+    marked = lambda: " ".join([*prose(), *"##########", *prose(5)])
+    shouted = lambda: " ".join(prose()).upper()
+    foreign = lambda: " ".join(w * 2 for w in prose() if len(w) == 5)
+    ruined = lambda: " ".join(w + "$$$" for w in prose())
+    n = 500
+    makers = [marked, shouted, foreign, ruined]
+    texts = [(" ".join(prose()), True) for _ in range(n)]
+    texts += [(make(), make is not ruined) for make in makers for _ in range(max(1, int(n * share / len(makers))))]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.kept for r in quality.score_quality(docs).collect()}
+    assert got == {i: good for i, (_, good) in enumerate(texts)}
 
 
 def test_packing_is_whole_and_gapless(docs, rows):

@@ -21,7 +21,16 @@ SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 8
 
 GOOD, BAD, ABSTAIN = 1, -1, 0
-EXPECTED_ACCURACY = 0.9
+# How often a rule is expected to cast each vote, on good and on bad documents, before any data.
+EXPECTED_RATES = {GOOD: (0.6, 0.2), BAD: (0.05, 0.5)}
+EXPECTED_WEIGHT = 10  # documents that this expectation counts for
+# No vote, nor the prior, moves the odds by more than this factor: rules err together more often
+# than the estimates assume, and none may decide alone.
+MOST_ODDS = 20
+
+# Frequent words of English, German, French and Spanish prose.
+COMMON_WORDS = "the of and to in is that for it as with on der die das und ist von zu mit le la les et est des que en el los se por".split()
+PLAIN_WORD = r"^[('\"]*[\p{L}\p{M}'-]+[.,;:!?)'\"]*$"
 
 
 def _let(value: Column, body) -> Column:
@@ -87,6 +96,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("windows")).cast("long").alias("n_repeat_words"),
         F.size("lines").cast("long").alias("n_lines"),
+        F.size(F.filter("words", lambda w: F.lower(w).isin(COMMON_WORDS))).cast("long").alias("n_common_words"),
+        F.size(F.filter("words", lambda w: w.rlike(PLAIN_WORD))).cast("long").alias("n_plain_words"),
         F.size(F.array_distinct("hashes")).cast("long").alias("n_distinct_words"),
         without(r"\p{Lu}+").cast("long").alias("n_upper"),
         without(r"[!?]+").cast("long").alias("n_shouts"),
@@ -98,21 +109,25 @@ def _vote(bad: Column, good: Column) -> Column:
 
 
 def rules() -> dict[str, Column]:
-    """The votes, by rule name.  Each looks at another trait, so that their errors are
-    about independent."""
+    """The votes, by rule name.  Between the two limits of a rule it abstains."""
     share = lambda part, whole: F.col(part) / F.greatest(F.col(whole), F.lit(1))
-    never = F.lit(False)
+    symbols, repeated = share("n_symbols", "n_words"), share("n_repeat_words", "n_words")
+    lines, distinct = share("n_dup_lines", "n_lines"), share("n_distinct_words", "n_words")
+    upper, shouts = share("n_upper", "word_chars"), share("n_shouts", "n_words")
+    common, plain = share("n_common_words", "n_words"), share("n_plain_words", "n_words")
+    size = share("word_chars", "n_words")
+    long = F.col("n_words") >= 500  # the longer a text, the more of its words return
     return {
-        "length": _vote(F.col("n_words") < 20, never),
-        "symbols": _vote(share("n_symbols", "n_words") > 0.1, never),
-        "repeated_words": _vote(share("n_repeat_words", "n_words") > 0.3, share("n_repeat_words", "n_words") < 0.05),
-        "repeated_lines": _vote((F.col("n_dup_lines") >= 2) & (share("n_dup_lines", "n_lines") > 0.3), never),
-        "distinct_words": _vote(
-            share("n_distinct_words", "n_words") < F.when(F.col("n_words") < 500, 0.3).otherwise(0.1), never
-        ),
-        "upper_case": _vote(share("n_upper", "word_chars") > 0.3, never),
-        "shouting": _vote(share("n_shouts", "n_words") > 0.2, never),
-        "word_length": _vote(~share("word_chars", "n_words").between(2.5, 12), never),
+        "length": _vote(F.col("n_words") < 20, F.col("n_words") >= 50),
+        "symbols": _vote(symbols > 0.1, symbols < 0.02),
+        "plain_words": _vote(plain < 0.7, plain > 0.9),
+        "common_words": _vote(common < 0.02, common > 0.1),
+        "repeated_words": _vote(repeated > 0.3, repeated < 0.05),
+        "repeated_lines": _vote((F.col("n_dup_lines") >= 2) & (lines > 0.3), (F.col("n_lines") >= 3) & (lines < 0.1)),
+        "distinct_words": _vote(distinct < F.when(long, 0.1).otherwise(0.3), distinct > F.when(long, 0.2).otherwise(0.5)),
+        "upper_case": _vote(upper > 0.3, upper < 0.1),
+        "shouting": _vote(shouts > 0.2, F.lit(False)),
+        "word_length": _vote(~size.between(2.5, 12), size.between(3.5, 7)),
     }
 
 
@@ -120,26 +135,27 @@ def estimate_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 20
     """Expectation-maximisation over vote patterns and their counts.  Returns the prior
     log odds of a good document, and for each rule the log odds that each vote adds.
 
-    A rule's accuracy is the share of its good (or bad) votes that are right.  It is taken
-    to be EXPECTED_ACCURACY at first, and that expectation counts three times as much as the
-    rule's own votes, so that a rule which finds a fault of its own is not outvoted by rules that
-    look for others.  A vote for good never counts against a document, nor the other way
-    round, and abstaining says nothing."""
+    A vote adds the log ratio of how often the rule casts it on good and on bad documents, so
+    a rule that often votes bad on documents which the others find good counts for little.
+    A vote for good never counts against a document, nor the other way round, and abstaining
+    says nothing."""
     if not patterns:
         return 0.0, []
-    belief = [0.1 if BAD in p else 0.9 for p, _ in patterns]  # to begin with
+    most = math.log(MOST_ODDS)
+    belief = [0.1 if p.count(BAD) > 1 else 0.9 for p, _ in patterns]  # to begin with
     total = sum(n for _, n in patterns)
     prior, weights = 0.0, [{} for _ in patterns[0][0]]
     for _ in range(rounds):
         good = sum(n * b for (_, n), b in zip(patterns, belief))
-        prior = math.log((good + 1) / (total - good + 1))
+        prior = min(max(math.log((good + 1) / (total - good + 1)), -most), most)
         for j, weight in enumerate(weights):
-            for v in (GOOD, BAD):
+            for v, (on_good, on_bad) in EXPECTED_RATES.items():
                 cast = sum(n for p, n in patterns if p[j] == v)
-                right = sum(n * (b if v == GOOD else 1 - b) for (p, n), b in zip(patterns, belief) if p[j] == v)
-                accuracy = (right + EXPECTED_ACCURACY * (3 * cast + 1)) / (4 * cast + 1)
-                odds = v * math.log(accuracy / (1 - accuracy)) - prior
-                weight[v] = max(odds, 0.0) if v == GOOD else min(odds, 0.0)
+                right = sum(n * b for (p, n), b in zip(patterns, belief) if p[j] == v)
+                on_good = (right + EXPECTED_WEIGHT * on_good) / (good + EXPECTED_WEIGHT)
+                on_bad = (cast - right + EXPECTED_WEIGHT * on_bad) / (total - good + EXPECTED_WEIGHT)
+                odds = math.log(on_good / on_bad)
+                weight[v] = min(max(odds, 0.0), most) if v == GOOD else max(min(odds, 0.0), -most)
         now = [1 / (1 + math.exp(-prior - sum(w.get(v, 0.0) for w, v in zip(weights, p)))) for p, _ in patterns]
         moved = max(abs(a - b) for a, b in zip(now, belief))
         belief = now
