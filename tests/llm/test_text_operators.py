@@ -9,6 +9,7 @@ import io
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -156,6 +157,27 @@ def test_words_encode_as_whole_texts_do():
     assert pieces.decode_pieces(path, ids, at) == model.decode(model.encode(odd))
 
 
+def test_long_runs_without_spaces_take_time_in_proportion(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    rng = random.Random(2)
+    path = f"{VOCABULARIES}/piece_bpe_32k.model"
+    model = SentencePieceProcessor(model_file=path)
+    runs = ["".join(rng.choices(letters, k=n)) for letters, n in (("etaoinshrdlu", 400_000), ("日本語の国人", 100_000), ("a", 50_001), ("ab", 30_000))]
+    started = time.process_time()
+    ids, at = pieces.encode_pieces(path, pa.array(runs))
+    assert time.process_time() - started < 20
+    assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == model.encode(runs)
+    docs = spark.createDataFrame([(1, "A river, a stone."), (1, "A river, a stone."), (None, None), (3, runs[0])], "doc_id long, text string")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    want = collections.Counter()
+    for i, text in [(1, "A river, a stone.")] * 2 + [(None, ""), (3, runs[0])]:
+        ids = [*model.encode(text), 2]
+        want[i, len(ids), digest(" ".join(map(str, ids))), digest(model.decode(ids))] += 1
+    assert collections.Counter(map(tuple, pieces.piece_round_trip(docs, path).collect())) == want
+    assert pieces.piece_round_trip(docs.limit(0), path).count() == 0
+
+
 def test_records_round_trip_and_find_damage():
     record = records.frame(7, np.array([1, 70000, 3]))
     assert records.unframe(record)[1].tolist() == [1, 70000, 3]

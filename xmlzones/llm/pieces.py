@@ -23,6 +23,7 @@ from xmlzones.llm.tables import documents_of
 from xmlzones.llm.tokens import WordCache, take_ranges
 
 SPACE = "▁"  # stands for a space in pieces
+REMEMBERED_PAIRS = 1 << 19  # pairs of tokens whose compatibility a task keeps at a time
 
 
 class PieceEncoder:
@@ -37,6 +38,7 @@ class PieceEncoder:
         self.pieces, self.order, self.byte_ids = pieces, order, byte_ids
         self.texts = {i: p for p, i in pieces.items()}
         self.sizes = {i: len(p) for p, i in pieces.items()}
+        self.longest = max(self.sizes.values(), default=0)
         self.characters = frozenset(p for p in pieces if len(p) == 1)
         # The next shorter piece that starts a piece, and -1 after the shortest.
         self.shorter = {
@@ -64,19 +66,22 @@ class PieceEncoder:
         """Whether two tokens stay apart when their joint text is merged; ``before`` is -1
         at the start, where the token only has to be reachable."""
         parts = [self.texts[i] for i in (before, token) if i >= 0]
+        if len(self.compatible) >= REMEMBERED_PAIRS:
+            self.compatible.clear()
         self.compatible[before, token] = self.merged("".join(parts)) == parts
         return self.compatible[before, token]
 
     def cover(self, text: str) -> list[int]:
         """The ids of a text all of whose characters are pieces."""
-        longest, sizes, shorter, compatible = self.matches.iter_long, self.sizes, self.shorter, self.compatible
+        matches, sizes, shorter, compatible, reach = self.matches.iter_long, self.sizes, self.shorter, self.compatible, self.longest
         tokens: list[int] = []
-        at, end, before, open_bits = 0, len(text), -1, -1
-        token = next(longest(text))[1]
+        at, end, before = 0, len(text), -1
+        failed = bytearray((end >> 3) + 1)  # a bit for each position
+        token = next(matches(text[:reach]))[1]
         while at < end:
             while token >= 0:
-                fits = compatible.get((before, token))
-                if (self.fits(before, token) if fits is None else fits) and open_bits >> at + sizes[token] & 1:
+                fits, after = compatible.get((before, token)), at + sizes[token]
+                if (self.fits(before, token) if fits is None else fits) and not failed[after >> 3] >> (after & 7) & 1:
                     break
                 token = shorter[token]
             if token >= 0:
@@ -84,9 +89,10 @@ class PieceEncoder:
                 at += sizes[token]
                 before = token
                 if at < end:
-                    token = next(longest(text, at))[1]
+                    # No piece is longer than this part of the text.
+                    token = next(matches(text[at : at + reach]))[1]
             else:
-                open_bits &= ~(1 << at)
+                failed[at >> 3] |= 1 << (at & 7)
                 last = tokens.pop()
                 at -= sizes[last]
                 before = tokens[-1] if tokens else -1
