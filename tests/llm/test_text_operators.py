@@ -10,6 +10,7 @@ import os
 import random
 import re
 import time
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -188,6 +189,25 @@ def test_records_round_trip_and_find_damage():
     assert only[0] == 7
 
 
+def test_records_are_read_in_order_and_shuffled(spark, docs, rows, tmp_path, monkeypatch):
+    from tokenizers import Tokenizer
+
+    monkeypatch.setattr(records, "ROWS_PER_FILE", 20)
+    path, vocabulary = str(tmp_path / "some"), f"{VOCABULARIES}/word_bpe_49k.json"
+    tokenizer = Tokenizer.from_file(vocabulary)
+    texts = [(None, "without an id"), *[(i, t) for i, t, *_ in rows]]
+    want = [(i, [*tokenizer.encode(t or "", add_special_tokens=False).ids, 1]) for i, t in texts]
+    records.write_records(spark.createDataFrame(texts, "doc_id long, text string"), path, vocabulary)
+    starts = np.cumsum([0] + [len(ids) for _, ids in want]).tolist()
+    expected = {(i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())) for (i, ids), start in zip(want, starts)}
+    assert set(map(tuple, records.read_records(spark, path).collect())) == expected
+    orders = [[(r.doc_id, r.ids) for r in records.read_shuffled(spark, path, seed).collect()] for seed in (1, 1, 2)]
+    by_id = lambda found: sorted(found, key=lambda r: (r[0] is not None, r[0]))
+    assert orders[0] == orders[1] != orders[2] and by_id(orders[0]) == by_id(orders[2]) == want
+    records.write_records(docs.limit(0), str(tmp_path / "none"), vocabulary)
+    assert records.read_records(spark, str(tmp_path / "none")).count() == 0
+
+
 def test_archives_with_records_inside_payloads(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(warc, "RANGE_BYTES", 700)
     # Made to look like a record inside a page.

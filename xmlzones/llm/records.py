@@ -3,7 +3,7 @@
 A record is framed as
     length of the body (8 bytes) | masked checksum of those bytes (4) | body | masked checksum of the body (4)
 in little-endian order.  The body holds the document's id (8 bytes), the width of a token
-id in bytes (1) and the ids.  The checksum is CRC-32, turned and shifted by a constant so
+id in bytes (1) and the ids.  A document without an id has 0 for it, and 128 added to the width.  The checksum is CRC-32, turned and shifted by a constant so
 that a checksum of data that holds checksums stays useful.
 
 The index is a Parquet table with the file, place and size of every record.  It names only
@@ -17,6 +17,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
 from typing import BinaryIO
 
 import numpy as np
@@ -32,9 +33,12 @@ from xmlzones.session import new_work_dir
 
 # Documents in a file, on average.
 ROWS_PER_FILE = 20_000
+# Records that a task of a shuffled read holds at a time.
+FETCHED_RECORDS = 1_000
 _HEAD = struct.Struct("<QI")
 _BODY = struct.Struct("<qB")
 _SUM = struct.Struct("<I")
+_NO_ID = 128
 
 
 def masked_checksum(data: bytes) -> int:
@@ -42,15 +46,16 @@ def masked_checksum(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF
 
 
-def frame(doc_id: int, ids: np.ndarray) -> bytes:
+def frame(doc_id: int | None, ids: np.ndarray) -> bytes:
     """The record of one document; ids are stored in two bytes each if they all fit."""
     width = 2 if len(ids) == 0 or ids.max() < 1 << 16 else 4
-    body = _BODY.pack(doc_id, width) + ids.astype(f"<u{width}").tobytes()
+    head = _BODY.pack(0, width | _NO_ID) if doc_id is None else _BODY.pack(doc_id, width)
+    body = head + ids.astype(f"<u{width}").tobytes()
     size = struct.pack("<Q", len(body))
     return size + _SUM.pack(masked_checksum(size)) + body + _SUM.pack(masked_checksum(body))
 
 
-def unframe(record: bytes) -> tuple[int, np.ndarray]:
+def unframe(record: bytes) -> tuple[int | None, np.ndarray]:
     """The document and ids of a record; raises ValueError if it is damaged."""
     if len(record) < _HEAD.size + _BODY.size + _SUM.size:
         raise ValueError("record is cut short")
@@ -61,10 +66,10 @@ def unframe(record: bytes) -> tuple[int, np.ndarray]:
     if _SUM.unpack_from(record, len(record) - 4)[0] != masked_checksum(body):
         raise ValueError("record has a damaged body")
     doc_id, width = _BODY.unpack_from(body)
-    return doc_id, np.frombuffer(body, f"<u{width}", offset=_BODY.size)
+    return None if width & _NO_ID else doc_id, np.frombuffer(body, f"<u{width & ~_NO_ID}", offset=_BODY.size)
 
 
-def records_of(file: BinaryIO) -> Iterator[tuple[int, np.ndarray]]:
+def records_of(file: BinaryIO) -> Iterator[tuple[int | None, np.ndarray]]:
     """The documents and ids of all records of an open file, in order."""
     while head := file.read(_HEAD.size):
         if len(head) < _HEAD.size or _HEAD.unpack(head)[1] != masked_checksum(head[:8]):
@@ -82,8 +87,8 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -
 
     ``path`` is a new folder that all machines share.  A document is its ids by the
     tokenizers file ``tokenizer`` and ``end_id``; a null text counts as empty.  Rows with
-    equal doc_ids follow each other in the order of their texts.  A null doc_id has no
-    place in a record and raises ValueError."""
+    equal doc_ids follow each other in the order of their texts, and rows without a doc_id
+    come first.  An empty table gives an empty index."""
     rows = with_ranges(docs.select("doc_id", "text"), "doc_id", "part", ROWS_PER_FILE)
     parts = rows.agg(F.max("part")).first()[0] or 0
     rows = rows.repartition(parts + 1, "part").sortWithinPartitions("part", "doc_id", "text")
@@ -94,8 +99,6 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int = 1) -
         store.create_dir(folder, recursive=True)
         name, part, at, file = "", None, 0, None
         for batch in units.slices(batches):
-            if batch.column("doc_id").null_count:
-                raise ValueError("a document without a doc_id can't be written")
             ids, offsets = encode_texts(words, batch.column("text"), end_id)
             index = []
             for i, (doc_id, own) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("part").to_pylist())):
@@ -144,6 +147,32 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return files.repartition(max(1, files.count()), "file").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
+def read_shuffled(spark: SparkSession, path: str, seed: int = 0) -> DataFrame:
+    """All documents under ``path`` (doc_id, ids) in a random order that ``seed`` decides.
+
+    Only the index is shuffled; each task then fetches its records from their places."""
+    order = F.xxhash64(F.lit(seed), "file", "position")
+    index = spark.read.parquet(f"{path}/index").select("file", "position", "size", order.alias("order"))
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _records_folder(path)
+        for batch in (b.slice(at, FETCHED_RECORDS) for b in batches for at in range(0, b.num_rows, FETCHED_RECORDS)):
+            places = list(zip(*[batch.column(c).to_pylist() for c in ("file", "position", "size")]))
+            found: list = [None] * len(places)
+            # Each file is opened once for a batch and read forwards.
+            by_place = sorted(range(len(places)), key=places.__getitem__)
+            for name, group in groupby(by_place, lambda i: places[i][0]):
+                with store.open_input_file(f"{folder}/{name}") as file:
+                    for i in group:
+                        file.seek(places[i][1])
+                        found[i] = unframe(file.read(places[i][2]))
+            ids, tokens = zip(*found)
+            tokens = pa.array([t.astype(np.int64) for t in tokens], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), tokens], names=["doc_id", "ids"])
+
+    return index.repartitionByRange("order").sortWithinPartitions("order").mapInArrow(fetch, "doc_id long, ids array<long>")
+
+
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Writes all documents as records of the 49k lower-case vocabulary and reads them."""
     path = new_work_dir(spark, "token-records")
