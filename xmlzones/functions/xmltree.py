@@ -14,6 +14,7 @@ well-formed.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from collections.abc import Iterable, Iterator
 
 # Separator between the tags of an element path, and the key given to the root.
 PATH_SEPARATOR = "_"
@@ -115,6 +116,29 @@ def normal_form(root: ET.Element) -> str:
     return "".join(out)
 
 
+def element_rows(root: ET.Element) -> Iterator[tuple]:
+    """The document's elements in document order: (element, parent, tag, attributes,
+    text, tail), where ``element`` counts from 1 and the root has no parent.  Empty
+    texts are None."""
+    stack: list[tuple[ET.Element, int | None]] = [(root, None)]
+    number = 0
+    while stack:
+        elem, parent = stack.pop()
+        number += 1
+        yield number, parent, elem.tag, dict(elem.attrib), elem.text or None, elem.tail or None
+        stack.extend((child, number) for child in reversed(elem))
+
+
+def from_element_rows(rows: Iterable[tuple]) -> ET.Element:
+    """The document whose :func:`element_rows` these are, in that order."""
+    made: dict[int | None, ET.Element] = {}
+    for number, parent, tag, attributes, text, tail in rows:
+        elem = ET.Element(tag, dict(attributes)) if parent is None else ET.SubElement(made[parent], tag, dict(attributes))
+        elem.text, elem.tail = text, tail
+        made[number] = elem
+    return made[1]
+
+
 def root_fields_error(text: str | None) -> tuple[str | None, dict[str, str | None] | None, str | None]:
     """Root tag and path map of a document, or the reason it is not well-formed."""
     try:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from xmlzones.functions.columns import utc_date, utf8_text
-from xmlzones.operators import books, dedup, documents, encode, records, schemas
+from xmlzones.functions.columns import utc_date, utf8_text, utf8_valid
+from xmlzones.operators import books, dedup, documents, encode, faults, records, schemas
 from xmlzones.plans import promote as promotion
 from xmlzones.plans.publish import DEFAULT_TOPIC, publish_documents, publish_encoded, publish_table, start_document_stream
 from xmlzones.plans.replay import replay_corrections
@@ -285,6 +285,28 @@ def quarantine_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/quarantine")
 
 
+def shred_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every element of each outbound document with its attributes and texts, from which
+    the document can be rebuilt."""
+    return documents.shred(read_documents(spark, data_dir), "doc_id", "xml_content")
+
+
+def feed_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Elements of the feed's documents that no schema version declares, and declared fields
+    that no document carries."""
+    parsed = documents.with_path_map(messages(spark, data_dir), utf8_text("value"), root="root")
+    return faults.schema_drift(parsed, declared(spark, data_dir))
+
+
+def producer_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, malformed, repeated and fresh catalog-books messages of each producer."""
+    parsed = documents.with_path_map(messages(spark, data_dir, BOOKS_TOPIC), utf8_text("value"))
+    kept = [*faults.MESSAGE_ID, "timestamp", "key", F.isnull("value").alias("missing"), utf8_valid("value").alias("valid_utf8")]
+    fields = declared_version(spark, data_dir, "book", 1)
+    flat = documents.project_declared(parsed, fields, keep=[*kept, documents.ERROR])
+    return faults.faults_by_producer(_written(spark, flat, "producer-faults"), BOOK_KEYS)
+
+
 def encode_catalog_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """One compact XML book document per book_catalog row."""
     catalog = read_table(spark, data_dir, "book_catalog")
@@ -750,6 +772,16 @@ def unpromoted_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expirable_raw_days(
+    spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2026, 3, 15), keep_days: int = 7
+) -> DataFrame:
+    """Each day of the raw zone: past its retention and safe to delete, past it but not
+    fully promoted, or to be kept.  Nothing is deleted."""
+    return promotion.expirable_days(
+        read_table(spark, data_dir, "raw_book_records"), read_table(spark, data_dir, "promote_requests"), as_of, keep_days
+    )
+
+
 def missed_by_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows that arrived after the last promotion of their day."""
     return promotion.missed_by_promotion(
@@ -771,6 +803,20 @@ def current_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.current_records(read_table(spark, data_dir, "raw_book_records"), RAW_RECORD_KEYS)
 
 
+def book_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each book's record, with the time span in which it was current."""
+    return books.record_history(read_table(spark, data_dir, "raw_book_records"), RAW_RECORD_KEYS[1:])
+
+
+def promote_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day promoted with book v5, rows without a required value set aside; rows
+    written and rejected for each date."""
+    work = new_work_dir(spark, "promote-required")
+    fields = declared_version(spark, data_dir, "book", 5)
+    raw = table_path(data_dir, "raw_book_records")
+    return promotion.promote_complete(spark, raw, f"{work}/processed", f"{work}/rejects", fields)
+
+
 def reconcile_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog books that the feed failed to deliver."""
     return books.undelivered_books(read_table(spark, data_dir, "book_catalog"), read_table(spark, data_dir, "raw_book_records"))

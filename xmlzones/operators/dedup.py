@@ -84,6 +84,13 @@ def map_digest(fields: Column) -> Column:
     return F.sha2(F.to_json(map_key(fields)), 256)
 
 
+def record_digest(columns: list[str]) -> Column:
+    """A key of fixed size for a record that stays the same when columns are added to its
+    schema, as long as they are null: names and texts of the columns that aren't."""
+    texts = [F.col(f"`{c}`").cast("string").alias(c) for c in sorted(columns)]
+    return F.sha2(F.to_json(F.struct(*texts), {"ignoreNullFields": "true"}), 256)
+
+
 def same_record(left: str, right: str, keys: list[str]) -> Column:
     """Whether rows of two aliased tables are equal in all ``keys``, nulls included."""
     equal = [F.col(f"{left}.`{k}`").eqNullSafe(F.col(f"{right}.`{k}`")) for k in keys]

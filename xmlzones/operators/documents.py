@@ -13,11 +13,13 @@ tags read ``{uri}local``; attributes and text after a child are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xmlzones.functions import xmltree
 from xmlzones.functions.udfs import normalize_xml, parse_xml
 from xmlzones.operators.schemas import DeclaredField, type_from_name
 
@@ -204,6 +206,69 @@ def with_document_error(df: DataFrame, text: Column | str, error: str = ERROR) -
     return df.withColumn(parsed, parse_xml(_col(text))).withColumn(error, F.col(f"{parsed}.error")).drop(parsed)
 
 
+ELEMENT_FIELDS = "element int, parent int, tag string, attributes map<string,string>, text string, tail string"
+# Elements that a task hands back to Spark at once.
+ELEMENTS_PER_BATCH = 20_000
+
+
+def shred(df: DataFrame, key: str, text: str) -> DataFrame:
+    """Every well-formed document as one row per element, without loss: ``key``, the
+    element's place in document order (from 1), its parent's place (null for the root),
+    tag, attributes, text before the first child and text after the element.
+
+    Names with a namespace read ``{uri}local``; comments, processing instructions and
+    namespace declarations are left out; empty texts are null.  Other documents give no row.
+    :func:`rebuild` is the way back."""
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["element", "parent", "tag", "attributes", "text", "tail"]
+        kinds = [pa.int32(), pa.int32(), pa.string(), pa.map_(pa.string(), pa.string()), pa.string(), pa.string()]
+
+        def batch_of(source: pa.Array, places: list[int], rows: list[tuple]) -> pa.RecordBatch:
+            columns = [pa.array(list(c), k) for c, k in zip(zip(*rows), kinds)]
+            return pa.RecordBatch.from_arrays([source.take(pa.array(places)), *columns], names=["key", *names])
+
+        for batch in batches:
+            places, rows = [], []
+            for i, document in enumerate(batch.column(1)):
+                try:
+                    root = xmltree.parse_document(document.as_py())
+                except ValueError:
+                    continue
+                for number, parent, tag, attributes, before, after in xmltree.element_rows(root):
+                    places.append(i)
+                    rows.append((number, parent, tag, list(attributes.items()), before, after))
+                    if len(rows) == ELEMENTS_PER_BATCH:
+                        yield batch_of(batch.column(0), places, rows)
+                        places, rows = [], []
+            if rows:
+                yield batch_of(batch.column(0), places, rows)
+
+    plain = df.select(F.col(key).alias("key"), F.col(text).alias("document"))
+    kind = plain.schema["key"].dataType.simpleString()
+    return plain.mapInArrow(elements, f"key {kind}, {ELEMENT_FIELDS}").withColumnRenamed("key", key)
+
+
+def rebuild(elements: DataFrame, key: str) -> DataFrame:
+    """The documents that :func:`shred` took apart: ``key`` and ``xml``, in normal form.
+    Keys must be distinct per document; all elements of one document meet in one row."""
+
+    def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            xml = [
+                xmltree.normal_form(xmltree.from_element_rows(tuple(e.values()) for e in document.as_py()))
+                for document in batch.column(1)
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(xml, pa.string())], names=["key", "xml"])
+
+    names = [f.split()[0] for f in ELEMENT_FIELDS.split(", ")]
+    # Maps can't be compared, so the elements are sorted by their number alone.
+    by_number = lambda a, b: a["element"] - b["element"]
+    whole = elements.groupBy(F.col(key).alias("key")).agg(F.array_sort(F.collect_list(F.struct(*names)), by_number).alias("elements"))
+    kind = whole.schema["key"].dataType.simpleString()
+    return whole.mapInArrow(documents, f"key {kind}, xml string").withColumnRenamed("key", key)
+
+
 def split_documents(checked: DataFrame, error: str = ERROR) -> tuple[DataFrame, DataFrame]:
     """Good and bad rows of a DataFrame that carries a document ``error`` column.
 

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from xmlzones.functions.columns import utc_date
 from xmlzones.operators.records import trim_strings
-from xmlzones.operators.schemas import schema_outcome, validate_schema
+from xmlzones.operators.schemas import DeclaredField, flat_struct, schema_outcome, validate_schema
 from xmlzones.sources.zones import PROCESSED_PARTITION, overwrite_date_partitions, read_zone
 
 log = logging.getLogger(__name__)
@@ -146,6 +146,36 @@ def reports_frame(spark: SparkSession, reports: list[RequestReport]) -> DataFram
     )
 
 
+def promote_complete(
+    spark: SparkSession,
+    raw_zone: str,
+    processed_zone: str,
+    rejects: str,
+    declared: list[DeclaredField],
+) -> DataFrame:
+    """Promote every date of the raw zone, but only rows with all the values that the
+    declared schema requires (its fields that aren't nullable).
+
+    The other rows go to the table ``rejects`` as they are, with ``lacking``, the names of the
+    required columns that are null, and the date as partition.  Both tables replace the dates that they
+    write, so another run changes nothing.  An empty text is a value.  Returns run_date,
+    rows_written and rows_rejected, one row for each date in the raw zone."""
+    expected = flat_struct(declared)
+    raw = read_zone(spark, raw_zone)
+    validate_schema(raw.schema, expected)
+    nulls = [F.when(F.col(f"`{f.column}`").isNull(), F.lit(f.column)) for f in declared if not f.nullable]
+    lacking = F.array_compact(F.array(*nulls).cast("array<string>"))
+    marked = raw.withColumn("lacking", lacking)
+    bad = marked.where(F.size("lacking") > 0).withColumn(PROCESSED_PARTITION, F.make_date(*DATE_PARTS))
+    good = prepare_promotion(marked.where(F.size("lacking") == 0).drop("lacking"), None, expected)
+    counts = raw.select(F.make_date(*DATE_PARTS).alias("run_date")).distinct()
+    for rows, path, name in ((bad, rejects, "rows_rejected"), (good, processed_zone, "rows_written")):
+        overwrite_date_partitions(spread_for_write(rows), path)
+        held = spark.read.schema(rows.schema).parquet(path).groupBy(F.col(PROCESSED_PARTITION).alias("run_date"))
+        counts = counts.join(held.agg(F.count(F.lit(1)).alias(name)), "run_date", "left")
+    return counts.select("run_date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("rows_written", "rows_rejected")])
+
+
 def schema_gate(
     spark: SparkSession,
     raw_zone: str,
@@ -222,6 +252,21 @@ def unpromoted_days(raw: DataFrame, requests: DataFrame) -> DataFrame:
     return per_date.join(requests.select("run_date"), "run_date", "left_anti")
 
 
+def expirable_days(raw: DataFrame, requests: DataFrame, as_of: dt.date, keep_days: int) -> DataFrame:
+    """Which dates of the raw zone may be deleted: run_date, records and outcome.
+
+    A date is past its retention if it lies more than ``keep_days`` days before ``as_of``.  Its
+    outcome is then ``expired``, or ``unpromoted`` if it was never promoted or has rows that came
+    after its last promotion; all others are ``kept``."""
+    date = F.make_date(*DATE_PARTS).alias("run_date")
+    days = raw.groupBy(date).agg(F.count(F.lit(1)).alias("records"), F.max("processing_time").alias("newest"))
+    latest = requests.groupBy("run_date").agg(F.max("requested_at").alias("latest"))
+    promoted = F.coalesce(F.col("newest") <= F.col("latest"), F.lit(False))
+    past = F.date_diff(F.lit(as_of), "run_date") > keep_days
+    outcome = F.when(~past, "kept").when(promoted, "expired").otherwise("unpromoted")
+    return days.join(latest, "run_date", "left").select("run_date", "records", outcome.alias("outcome"))
+
+
 def missed_by_promotion(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """Raw rows a scheduled promotion never saw: their UTC date has no request, or
     they arrived after the latest request for that date.

@@ -56,12 +56,15 @@ def start_raw_zone_sink(
     return writer.start()
 
 
-def read_zone(spark: SparkSession, zone_path: str) -> DataFrame:
+def read_zone(spark: SparkSession, zone_path: str, *, merge_schema: bool = False) -> DataFrame:
     """Read a zone from its root.  A missing zone raises ``PATH_NOT_FOUND``.
 
+    With ``merge_schema`` the columns are those of all files, for a zone whose schema has
+    grown; older rows have nulls in newer columns.
+
     Reading the root honours a streaming sink's commit log, so only committed
     files count; partition folders become columns."""
-    return spark.read.parquet(zone_path)
+    return spark.read.option("mergeSchema", merge_schema).parquet(zone_path)
 
 
 def _as_date(run_date: dt.date | str) -> dt.date:

@@ -35,6 +35,7 @@ from xmlzones.operators.dedup import (
     drop_repeats_forever,
     drop_repeats_within_watermark,
     map_digest,
+    record_digest,
 )
 from xmlzones.operators.documents import (
     ERROR,
@@ -213,15 +214,25 @@ def raw_zone_records(
 
 
 def distinct_records(
-    records: DataFrame, declared: Declared, dedup: str, watermark_delay: str, type_column: str, combine: bool = False
+    records: DataFrame,
+    declared: Declared,
+    dedup: str,
+    watermark_delay: str,
+    type_column: str,
+    combine: bool = False,
+    schema_may_grow: bool = False,
 ) -> DataFrame:
     """Good records without repeats, with their hour partitions.  ``combine`` drops most
-    repeats of a stream before they reach its state."""
+    repeats of a stream before they reach its state; ``schema_may_grow`` keys the state by a
+    digest instead of the declared columns."""
     fields = record_fields(declared, type_column)
     if declared is None:
         # State holds a digest for each record, not its whole map.
         key = "__fields_key"
         records, keys = records.withColumn(key, map_digest(F.col(FIELDS))), [key]
+    elif schema_may_grow:
+        key = "__record_key"
+        records, keys = records.withColumn(key, record_digest([f.column for f in fields])), [key]
     else:
         key, keys = "", [f.column for f in fields]
     if combine and records.isStreaming and dedup != "none":
@@ -333,6 +344,7 @@ def start_ingest(
     additions: str | None = None,
     parse_once: bool = False,
     combine: bool = False,
+    schema_may_grow: bool = False,
 ) -> IngestRun:
     """Start the ingest queries.
 
@@ -361,7 +373,12 @@ def start_ingest(
 
     ``combine`` is for feeds in which single records make up much of a micro-batch: repeats
     are dropped in each task, in Python, before they go to the state (see
-    :func:`xmlzones.operators.dedup.combine_repeats`)."""
+    :func:`xmlzones.operators.dedup.combine_repeats`).
+
+    ``schema_may_grow`` lets a later run on the same checkpoint declare more columns.  Repeats
+    are then told by a digest that doesn't change with columns that are null, so a record that
+    arrived under the older schema is still known.  A checkpoint keeps the choice that it began
+    with.  Read such a zone with ``read_zone(..., merge_schema=True)``."""
     run = IngestRun(raw_zone=raw_zone, checkpoint=checkpoint, quarantine=quarantine)
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds or 0} seconds"}
     check_declared(record_fields(declared, type_column))
@@ -384,7 +401,7 @@ def start_ingest(
 
     with _state_partitions(spark, state_partitions):
         good = good_records(open_parsed(), declared, fail_on_bad=quarantine is None, type_column=type_column)
-        records = distinct_records(good, declared, dedup, watermark_delay, type_column, combine)
+        records = distinct_records(good, declared, dedup, watermark_delay, type_column, combine, schema_may_grow)
         if additions is not None:
             schema = additions_schema(declared, type_column)
             make_table(spark, additions, schema)
