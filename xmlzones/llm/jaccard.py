@@ -31,8 +31,10 @@ from pyspark.sql import functions as F
 from xmlzones.llm import units
 from xmlzones.llm.tables import components, documents_of, saved
 
-# Shingles are counted in this many bins; the counts only order them, rare ones first.
-BINS = 1 << 20
+# Shingles are counted in this many bins (a power of two); the counts only order them, rare ones first.
+BINS = 1 << 22
+# Places of the order for bins about as full as usual; fuller ones hold common shingles.
+_USUAL_PLACES = 64
 # Bits of the map that marks the documents to compare.
 SLOTS = 1 << 26
 _PARTS = 64
@@ -97,7 +99,28 @@ def _marks_allow(percent: int) -> Column:
 
 
 def _bins(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(44)).astype(np.int64)
+    return (shingles >> np.uint64(65 - BINS.bit_length())).astype(np.int64)
+
+
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts as compressed bytes, all lowest bytes first, since most others are zero."""
+    return pa.compress(counts.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _order_of_bins(counts: np.ndarray) -> np.ndarray:
+    """A byte for each bin, by which shingles are ordered: the emptier a bin, the less likely
+    are its shingles to be shared.  From _USUAL_PLACES on, a bin is fuller than chance explains."""
+    usual = counts.sum() / BINS
+    spread = max(usual, 1.0) ** 0.5
+    over = counts - usual - 4 * spread
+    chance = np.clip((over / spread + 8) * _USUAL_PLACES / 8, 0, _USUAL_PLACES - 1)
+    common = _USUAL_PLACES + 2 * np.log2(1 + np.maximum(over, 0))
+    return np.where(over > 0, np.minimum(common, 255), chance).astype(np.uint8)
 
 
 def _shingle_counts(texts: DataFrame, n: int) -> np.ndarray:
@@ -107,13 +130,13 @@ def _shingle_counts(texts: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BINS, np.int64)
         for batch in units.slices(batches):
-            total += np.bincount(_bins(shingle_sets(batch.column("text"), n)[0]), minlength=BINS)
+            np.add.at(total, _bins(shingle_sets(batch.column("text"), n)[0]), 1)
         spread = TaskContext.get().partitionId() % 256
         yield pa.RecordBatch.from_pydict(
             {
                 "part": pa.array(range(_PARTS), pa.int32()),
                 "spread": pa.array([spread] * _PARTS, pa.int32()),
-                "counts": pa.array([total[i * width : (i + 1) * width].tobytes() for i in range(_PARTS)], pa.binary()),
+                "counts": pa.array([_packed(total[i * width : (i + 1) * width]) for i in range(_PARTS)], pa.binary()),
             }
         )
 
@@ -121,12 +144,12 @@ def _shingle_counts(texts: DataFrame, n: int) -> np.ndarray:
         total = np.zeros(width, np.int64)
         for batch in batches:
             for x in batch.column("counts"):
-                total += np.frombuffer(x.as_py(), np.int64)
+                total += _unpacked(x.as_py(), width)
         yield pa.RecordBatch.from_pydict(
             {
                 "part": pa.array([key[0].as_py()], pa.int32()),
                 "spread": pa.array([0], pa.int32()),
-                "counts": pa.array([total.tobytes()], pa.binary()),
+                "counts": pa.array([_packed(total)], pa.binary()),
             }
         )
 
@@ -136,7 +159,7 @@ def _shingle_counts(texts: DataFrame, n: int) -> np.ndarray:
         sums = sums.groupBy(*by).applyInArrow(add, kind)
     out = np.zeros(BINS, np.int64)
     for row in sums.toLocalIterator():
-        out[row.part * width : (row.part + 1) * width] += np.frombuffer(row.counts, np.int64)
+        out[row.part * width : (row.part + 1) * width] += _unpacked(row.counts, width)
     return out
 
 
@@ -155,10 +178,7 @@ def _least_overlap(a: int | np.ndarray, percent: int) -> np.ndarray:
 def _features(texts: DataFrame, n: int, percent: int) -> DataFrame:
     """Per document: the size of its set, a 128-bit key of the set, how many of its
     shingles are rare, its marks, and those of its shingles that a linked set may meet it in."""
-    counts = _shingle_counts(texts, n)
-    usual = counts.sum() / BINS
-    level = np.minimum(np.log2(1 + np.maximum(0, counts - usual - 4 * usual**0.5)) * 2, 255).astype(np.uint8)
-    levels = texts.sparkSession.sparkContext.broadcast(level)  # BINS bytes
+    levels = texts.sparkSession.sparkContext.broadcast(_order_of_bins(_shingle_counts(texts, n)))  # BINS bytes
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in units.slices(batches):
@@ -169,7 +189,7 @@ def _features(texts: DataFrame, n: int, percent: int) -> DataFrame:
             order = np.lexsort((sets, common, doc))
             place = np.arange(len(sets)) - offsets[:-1][doc]
             met = place < (sizes - _least_overlap(sizes, percent) + 1)[doc]
-            rare = np.concatenate([[0], np.cumsum(common == 0)])
+            rare = np.concatenate([[0], np.cumsum(common < _USUAL_PLACES)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
