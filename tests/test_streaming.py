@@ -253,6 +253,20 @@ def test_bounded_batches_land_every_record_once(spark, table_dir, max_messages):
         assert (1 <= r.files <= r.rows) if r.rows else r.files == 0
 
 
+def test_bounded_batches_make_few_files_of_a_topic_out_of_order(spark, sf001, scratch):
+    # Messages made up for the test: 20 for each of 6 hours, stored in turns.
+    start = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    rows = [
+        (None, bytearray(f"<book><title>t{i}</title></book>", "utf-8"), "catalog-books", 0, i, start + dt.timedelta(hours=i % 6, seconds=i), 0)
+        for i in range(120)
+    ]
+    spark.createDataFrame(rows, topics.MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/topic_messages.parquet")
+    spark.read.parquet(f"{sf001}/declared_schemas.parquet").write.parquet(f"{scratch}/declared_schemas.parquet")
+    got = jobs.ingest_bounded_batches(spark, str(scratch), 20).collect()
+    assert {(r.hour, r.rows) for r in got} == {(h, 20) for h in range(6)} and len(got) == 6
+    assert max(r.files for r in got) <= ingest.FILES_PER_HOUR
+
+
 def test_new_streams_take_the_given_state_partitions(spark, sf001, scratch):
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)

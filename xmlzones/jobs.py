@@ -76,11 +76,12 @@ def messages(
     )
 
 
-def _book_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-formed catalog-books messages flattened to book v1, with the message
-    columns kept (batch)."""
+def _book_records(spark: SparkSession, data_dir: str, feed: DataFrame | None = None) -> DataFrame:
+    """Well-formed catalog-books messages (or those of ``feed``) flattened to book v1,
+    with the message columns kept (batch)."""
     fields = declared_version(spark, data_dir, "book", 1)
-    parsed = ingest.parse_messages(messages(spark, data_dir, BOOKS_TOPIC), clock=F.col("timestamp"))
+    feed = messages(spark, data_dir, BOOKS_TOPIC) if feed is None else feed
+    parsed = ingest.parse_messages(feed, clock=F.col("timestamp"))
     return documents.project_declared(
         parsed.where(F.col(documents.ERROR).isNull()),
         fields,
@@ -500,11 +501,12 @@ def ingest_bounded_batches(spark: SparkSession, data_dir: str, max_messages: int
     micro-batches take at most ``max_messages`` messages, to choose a batch size.
     Hours with good messages whose records all landed elsewhere have none.
 
-    The topic is laid out in files of at most that many messages, and each
-    micro-batch takes one."""
+    The topic is laid out by time in files of at most that many messages, and each
+    micro-batch takes one.  So a batch writes to few hour folders, as it does when a live
+    feed is read."""
     work = new_work_dir(spark, "bounded-batches")
     feed = messages(spark, data_dir, BOOKS_TOPIC, parse=False)
-    feed.write.option("maxRecordsPerFile", max_messages).parquet(f"{work}/topic")
+    topics.write_by_time(feed, f"{work}/topic", max_messages)
     ingest.run_ingest(
         lambda: topics.read_topic(
             spark, f"{work}/topic", BOOKS_TOPIC, streaming=True, max_files_per_trigger=1, min_partitions=parallelism(spark)
@@ -517,10 +519,14 @@ def ingest_bounded_batches(spark: SparkSession, data_dir: str, max_messages: int
         quarantine=f"{work}/quarantine",
         state_partitions=parallelism(spark),
     )
-    hours = records.with_hour_partitions(_book_records(spark, data_dir)).select(*HOUR_COLUMNS).distinct()
     landed = zones.files_per_partition(spark, f"{work}/raw_zone", HOUR_COLUMNS)
-    counts = [F.coalesce(F.col(c).cast("long"), F.lit(0)).alias(c) for c in ("files", "rows")]
-    return hours.join(landed, HOUR_COLUMNS, "left").select(*HOUR_COLUMNS, *counts)
+    landed = _written(spark, landed.select(*HOUR_COLUMNS, F.col("files").cast("long"), "rows"), "landed")
+    # An hour with records has good messages, so only messages of other hours are parsed again.
+    timed = records.with_hour_partitions(feed, "timestamp").alias("m")
+    others = timed.join(F.broadcast(landed.alias("h")), dedup.same_record("m", "h", HOUR_COLUMNS), "left_anti")
+    others = _book_records(spark, data_dir, others.select(*topics.MESSAGE_COLUMNS))
+    empty = records.with_hour_partitions(others).select(*HOUR_COLUMNS).distinct()
+    return landed.unionByName(empty.withColumns({"files": F.lit(0).cast("long"), "rows": F.lit(0).cast("long")}))
 
 
 def ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:

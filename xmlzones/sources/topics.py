@@ -236,6 +236,22 @@ def write_messages(
     _file_messages(messages, base).write.mode("append").parquet(location)
 
 
+# Messages that one task of write_by_time sorts, on average.
+SORTED_MESSAGES = 1_000_000
+
+
+def write_by_time(messages: DataFrame, location: str, max_messages: int) -> None:
+    """Lay out stored messages, all columns as they are, as a new topic folder with files of
+    at most ``max_messages`` that each cover a short time.
+
+    Each task writes one range of times, and only its last file may have fewer messages; so
+    tasks get many files each, unless these are large."""
+    tasks = -(-messages.count() // max(1, min(16 * max_messages, SORTED_MESSAGES)))
+    order = ["timestamp", "partition", "offset"]
+    ranges = messages.repartitionByRange(max(1, tasks), *order).sortWithinPartitions(*order)
+    ranges.write.option("maxRecordsPerFile", max_messages).parquet(location)
+
+
 def start_message_stream(
     messages: DataFrame,
     location: str,
