@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -37,3 +38,22 @@ def test_patterned_words_have_ids_of_their_own():
     path = f"{folder}/piece_bpe_32k.model"
     ids, at = pieces.encode_pieces(path, pa.array(words))
     assert [ids[a:b].tolist() for a, b in zip(at, at[1:])] == SentencePieceProcessor(model_file=path).encode(words)
+
+
+def test_a_full_cache_keeps_the_words_that_come_again(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 50)
+    encoded = []
+
+    def encode(words):
+        encoded.extend(words)
+        return [[len(w), *w.encode()] for w in words]
+
+    cache = tokens.WordCache(encode, tokens.single_spaces)
+    for i in range(20):
+        text = "common" + "".join(f" rare{i}x{k}" for k in range(10)) + " words"
+        ids, at = cache(*units.text_bytes(pa.array([text, None, "common"])))
+        expected = [x for w in re.findall(" ?[^ ]+", text) for x in (len(w), *w.encode())]
+        assert ids.tolist() == [*expected, 6, *b"common"]
+        assert at.tolist() == [0, len(expected), len(expected), len(expected) + 7]
+        assert len(cache.keys) <= 50
+    assert encoded.count("common") == encoded.count(" words") == 1

@@ -16,10 +16,10 @@ import pyarrow as pa
 
 from xmlzones.llm import units
 
-# Words whose ids a task's process keeps at most; beyond it, it starts afresh.
-KEPT_WORDS = 1_500_000
+# Words whose ids a task's process keeps at most; beyond it, it forgets those that came once.
+KEPT_WORDS = 300_000
 # Words joined into one text for a call of the tokenizer.
-_JOINED = 1000
+_JOINED = 100
 
 
 def take_ranges(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -41,6 +41,27 @@ class WordCache:
     def forget(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.starts, self.lengths, self.flat = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.again = np.zeros(0, bool)  # whether a later buffer had the word too
+
+    def forget_rare(self, room: int) -> None:
+        """Keeps the words that came again, if that leaves room for so many others."""
+        kept = np.flatnonzero(self.again)
+        if len(kept) + room > KEPT_WORDS:
+            self.forget()
+            return
+        self.flat = take_ranges(self.flat, self.starts[kept], self.lengths[kept])
+        self.keys, self.lengths = self.keys[kept], self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.again = np.zeros(len(kept), bool)
+
+    def _unknown(self, distinct: np.ndarray) -> np.ndarray:
+        """The places of words that aren't kept; the others are marked as seen again."""
+        if not len(self.keys):
+            return np.arange(len(distinct))
+        at = np.minimum(np.searchsorted(self.keys, distinct), len(self.keys) - 1)
+        known = self.keys[at] == distinct
+        self.again[at[known]] = True
+        return np.flatnonzero(~known)
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a buffer, and the texts' n+1 offsets in them."""
@@ -49,24 +70,24 @@ class WordCache:
         begin = np.flatnonzero(mark)
         end = np.append(begin[1:], len(data))[: len(begin)]
         words, distinct = pd.factorize(units.hashes(data, begin, end))
-        at = np.minimum(np.searchsorted(self.keys, distinct), max(len(self.keys) - 1, 0))
-        new = np.flatnonzero(self.keys[at] != distinct) if len(self.keys) else np.arange(len(distinct))
+        new = self._unknown(distinct)
         if len(new):
             if len(self.keys) + len(new) > KEPT_WORDS and len(self.keys):
-                self.forget()
-                new = np.arange(len(distinct))
+                self.forget_rare(len(new))
+                new = self._unknown(distinct)
             first = np.zeros(len(distinct), np.int64)
             first[words[::-1]] = np.arange(len(words))[::-1]
             raw = data.tobytes()
             found = self.encode([raw[b:e].decode() for b, e in zip(begin[first[new]].tolist(), end[first[new]].tolist())])
             sizes = np.fromiter(map(len, found), np.int64, len(found))
-            self.starts = np.append(self.starts, len(self.flat) + np.cumsum(sizes) - sizes)
-            self.lengths = np.append(self.lengths, sizes)
+            starts = len(self.flat) + np.cumsum(sizes) - sizes
             self.flat = np.concatenate([self.flat, *[np.asarray(x, np.uint32) for x in found]])
-            keys = np.append(self.keys, distinct[new])
-            order = np.argsort(keys)
-            self.keys, self.starts, self.lengths = keys[order], self.starts[order], self.lengths[order]
-            at = np.searchsorted(self.keys, distinct)
+            order = np.argsort(distinct[new])
+            keys = distinct[new][order]
+            place = np.searchsorted(self.keys, keys)
+            self.keys, self.again = np.insert(self.keys, place, keys), np.insert(self.again, place, False)
+            self.starts, self.lengths = np.insert(self.starts, place, starts[order]), np.insert(self.lengths, place, sizes[order])
+        at = np.searchsorted(self.keys, distinct)
         sizes = self.lengths[at][words]
         ids = take_ranges(self.flat, self.starts[at][words], sizes)
         return ids, np.append(0, np.cumsum(sizes))[np.searchsorted(begin, offsets)]
@@ -104,14 +125,14 @@ def word_tokenizer(path: str, separator: str) -> WordCache:
         for k in range(0, len(plain), _JOINED):
             part = plain[k : k + _JOINED]
             text = separator.join([words[i] for i in part])
-            ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             cuts = np.flatnonzero(ids == mark)
             if len(cuts) != len(part) - 1:
                 continue
             for i, x, y in zip(part, np.append(0, cuts + 1).tolist(), np.append(cuts, len(ids)).tolist()):
                 out[i] = ids[x:y]
         left = [i for i, x in enumerate(out) if x is None]
-        for i, found in zip(left, tokenizer.encode_batch([words[i] for i in left], add_special_tokens=False)):
+        for i, found in zip(left, tokenizer.encode_batch_fast([words[i] for i in left], add_special_tokens=False)):
             out[i] = found.ids
         return out
 
