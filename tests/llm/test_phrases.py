@@ -5,7 +5,10 @@ from __future__ import annotations
 import collections
 import random
 import re
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from xmlzones.llm import phrases
@@ -51,3 +54,18 @@ def test_large_counts_are_exact(spark):
 
 def test_an_empty_table(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
+
+
+def test_a_shard_takes_few_bytes_a_word():
+    rng = np.random.default_rng(5)
+    text = " ".join(f"w{x}" for x in rng.zipf(1.3, 300_000) % 20_000)
+    sequence, words = phrases.word_numbers(pa.array([text]))
+    words = words.cast(pa.string())
+    tracemalloc.start()
+    try:
+        counted = sum(len(texts) for texts, *_ in phrases.count_phrases(sequence, words, 5, np.full(len(sequence), 3)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted > 100_000
+    assert peak < 175 * len(sequence)

@@ -27,7 +27,6 @@ from pyspark.sql.types import StructType
 
 from xmlzones.llm import units
 from xmlzones.llm.tables import documents_of, saved
-from xmlzones.llm.tokens import take_ranges
 
 # Bytes of text in a shard, of which each takes a task about 60 bytes of memory.
 SHARD_BYTES = 12_000_000
@@ -55,22 +54,37 @@ class WordIndex:
     """The FM-index of a sequence, exact for phrases of up to ``depth`` words."""
 
     def __init__(self, sequence: np.ndarray, depth: int) -> None:
-        rank, known = sequence.astype(np.int64), 1
-        while known < depth:  # places in the order of their next ``known`` words, doubled each time
-            after = np.roll(rank, -known)
-            _, rank = np.unique(rank * (int(rank.max(initial=0)) + 1) + after, return_inverse=True)
-            known *= 2
-        self.order = order = np.argsort(rank, kind="stable")
+        key, known = sequence.astype(np.int64), 1
+        while True:  # ``key`` orders places by their next ``known`` words
+            rank, width, joined = key, int(key.max(initial=0)) + 1, 1
+            while known * joined < depth and width ** (joined + 1) < 1 << 63:
+                key = key * width + np.roll(rank, -known * joined)
+                joined += 1
+            known *= joined
+            order = np.argsort(key)
+            if known >= depth:
+                break
+            key = key[order]
+            key[1:] = np.cumsum(key[1:] != key[:-1])
+            key[:1] = 0
+            key[order] = key.copy()
+        del key, rank
+        self.order = order = order.astype(np.int32)
         self.before = sequence[order - 1]  # the transform: the word before each place in order
-        self.step = np.empty(len(order), np.int64)  # where the place one word earlier stands
-        self.step[np.argsort(self.before, kind="stable")] = np.arange(len(order))
+        by_word = self.before * np.int64(len(order)) + np.arange(len(order))
+        by_word.sort()
+        self.step = np.empty(len(order), np.int32)  # where the place one word earlier stands
+        self.step[by_word % len(order)] = np.arange(len(order), dtype=np.int32)
 
     def only_word(self, start: np.ndarray, size: np.ndarray) -> np.ndarray:
         """The word before all places of each range, or 0 if there are several or none."""
-        padded = np.append(self.before, 0)
-        ends = np.ravel(np.column_stack([start, start + size]))
+        padded = np.append(self.before, np.int32(0))
+        order = np.argsort(start)  # in order, the gaps between ranges are read once
+        ends = np.ravel(np.column_stack([start, start + size])[order])
         least, most = np.minimum.reduceat(padded, ends)[::2], np.maximum.reduceat(padded, ends)[::2]
-        return np.where(least == most, least, 0)
+        only = np.empty(len(start), np.int64)
+        only[order] = np.where(least == most, least, 0)
+        return only
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -82,18 +96,34 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
-def phrase_bins(sequence: np.ndarray, words: pa.Array, bins: int, depth: int) -> list[np.ndarray]:
-    """For phrases of 2 to ``depth`` words: the bin of the one that starts at each place of the
-    sequence, or -1 where its piece is too short."""
+def phrase_bins(sequence: np.ndarray, words: pa.Array, bins: int, depth: int) -> Iterator[np.ndarray]:
+    """For phrases of 2 to ``depth`` words, length by length: the bin of the one that starts at
+    each place of the sequence, or -1 where its piece is too short."""
     data, at = units.text_bytes(words)
     hashed = np.append(np.uint64(0), units.hashes(data, at[:-1], at[1:]))[sequence]
-    own, whole, found = hashed, sequence > 0, []
+    own, whole = hashed, sequence > 0
     for length in range(1, depth):
         later = np.append(hashed[length:], np.zeros(min(length, len(hashed)), np.uint64))
         own = units.mix(own * np.uint64(3) + later)
         whole = whole & np.append(sequence[length:] > 0, np.zeros(min(length, len(sequence)), bool))
-        found.append(np.where(whole, (own % np.uint64(bins)).astype(np.int64), -1))
-    return found
+        yield np.where(whole, (own % np.uint64(bins)).astype(np.int64), -1)
+
+
+def bins_by_range(sequence: np.ndarray, words: pa.Array, bins: int, width: int, depth: int) -> Iterator[tuple]:
+    """The ranges of ``width`` bins that the sequence's phrases fall in, ascending: the range's
+    number, its distinct bins, ascending, and how many phrases fall in each."""
+    found = np.empty((depth - 1, len(sequence)), np.int64)
+    for row, of in zip(found, phrase_bins(sequence, words, bins, depth)):
+        row[:] = of
+    found = found.ravel()
+    found.sort()
+    at = int(np.searchsorted(found, 0))
+    while at < len(found):
+        number = int(found[at]) // width
+        end = int(np.searchsorted(found, (number + 1) * width))
+        first = np.flatnonzero(np.diff(found[at:end], prepend=-1))
+        yield number, found[at:end][first], np.diff(first, append=end - at)
+        at = end
 
 
 def count_phrases(sequence: np.ndarray, words: pa.Array, depth: int, reach: np.ndarray) -> Iterator[tuple]:
@@ -102,24 +132,31 @@ def count_phrases(sequence: np.ndarray, words: pa.Array, depth: int, reach: np.n
     length of the longest phrase to count from each place on."""
     if not sequence.any():
         return
-    sequence, reach = np.concatenate([[0], sequence, [0]]), np.concatenate([[0], reach, [0]])
+    sequence, reach = (np.concatenate([[0], x, [0]]).astype(np.int32) for x in (sequence, reach))
     front, back = WordIndex(sequence, depth), WordIndex(sequence[::-1], depth)
     counts = np.bincount(sequence, minlength=len(words) + 1)
     start = np.cumsum(counts) - counts
     size, start, mirrored, texts = counts[1:], start[1:], start[1:], words
+    width = len(words) + 1
     for length in range(2, depth + 1):
         # All occurrences of each phrase, by the word before them.
-        phrase = np.repeat(np.arange(len(size)), size)
-        places = take_ranges(np.arange(len(sequence)), start, size)
-        width = len(words) + 1
-        longer, first, n = np.unique(phrase * width + front.before[places], return_index=True, return_counts=True)
-        phrase, word = np.divmod(longer, width)
+        places = np.repeat(start - np.cumsum(size) + size, size)
+        places += np.arange(len(places))
+        longer = np.repeat(np.arange(len(size)) * width, size)
+        longer += front.before[places]
+        order = np.argsort(longer)
+        longer = longer[order]
+        begin = np.flatnonzero(np.diff(longer, prepend=-1))
+        n = np.diff(begin, append=len(longer))
+        phrase, word = np.divmod(longer[begin], width)
+        first = places[np.minimum.reduceat(order, begin)]
+        del places, longer, order
         # In the mirrored index the longer phrases share the range of the shorter, by that word.
         earlier = np.cumsum(n) - n
         begins = earlier[np.searchsorted(phrase, phrase)]
         mirrored = mirrored[phrase] + earlier - begins
-        start = front.step[places[first]]
-        starts_at = (front.order[places[first]] - 1) % len(sequence)
+        start = front.step[first].astype(np.int64)
+        starts_at = (front.order[first] - 1) % len(sequence)
         real = np.flatnonzero((word > 0) & (reach[starts_at] >= length))
         size, start, mirrored, word, rest = n[real], start[real], mirrored[real], word[real], phrase[real]
         if not len(real):
@@ -163,13 +200,9 @@ def _shards(docs: DataFrame, bins: int, width: int, depth: int) -> DataFrame:
 
         yield batch(1, numbers=pa.array([packed(sequence)], pa.binary()), words=pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words))
         yield batch(len(words), word=words, n=pa.array(np.bincount(sequence, minlength=len(words) + 1)[1:]))
-        found, n = np.unique(np.concatenate(phrase_bins(sequence, words, bins, depth)), return_counts=True)
-        found, n = found[found >= 0], n[found >= 0]
-        ranges, first = np.unique(found // width, return_index=True)
-        ends = np.append(first[1:], len(found)).tolist()
-        steps = [packed(np.diff(found[a:b], prepend=r * width)) for r, a, b in zip(ranges.tolist(), first.tolist(), ends)]
-        counts = [packed(n[a:b]) for a, b in zip(first.tolist(), ends)]
-        yield batch(len(ranges), range=pa.array(ranges, pa.int32()), bins=pa.array(steps, pa.binary()), counts=pa.array(counts, pa.binary()))
+        for of, found, n in bins_by_range(sequence, words, bins, width, depth):
+            steps = packed(np.diff(found, prepend=of * width))
+            yield batch(1, range=pa.array([of], pa.int32()), bins=pa.array([steps], pa.binary()), counts=pa.array([packed(n)], pa.binary()))
 
     schema = to_arrow_schema(StructType.fromDDL(SHARDS))
 
@@ -209,7 +242,7 @@ def _full_bins(width: int, least: int):
     return full
 
 
-def _phrases(bins: int, depth: int):
+def _phrases(bins: int, width: int, depth: int):
     """A function that counts a shard's phrases that may be frequent, given which of its bins are."""
     text, number = pa.string(), pa.int64()
     schema = pa.schema([("lang", text), ("phrase", text), ("n", number), ("before", text), ("after", text)])
@@ -219,18 +252,21 @@ def _phrases(bins: int, depth: int):
         if full.num_rows:
             sequence, words = unpacked(shard.column("numbers")[0].as_py()), shard.column("words").combine_chunks().flatten()
             full = full.sort_by("range")
-            flags = [np.unpackbits(np.frombuffer(f.as_py(), np.uint8), count=n.as_py()) for f, n in zip(full.column("flags"), full.column("size"))]
-            own = phrase_bins(sequence, words, bins, depth)
-            distinct = np.unique(np.concatenate(own))
-            often = np.append(distinct[distinct >= 0][np.concatenate(flags).astype(bool)], bins)
-            reach = np.ones(len(sequence), np.int64)
-            for length, of in enumerate(own, 2):
-                reach[(reach == length - 1) & (often[np.searchsorted(often, of)] == of)] = length
+            often = []
+            for (_, distinct, _), flags in zip(bins_by_range(sequence, words, bins, width, depth), full.column("flags")):
+                often.append(distinct[np.unpackbits(np.frombuffer(flags.as_py(), np.uint8), count=len(distinct)).astype(bool)])
+            often = np.concatenate([*often, [bins]])
+            reach = np.ones(len(sequence), np.int32)
+            for length, of in enumerate(phrase_bins(sequence, words, bins, depth), 2):
+                # A frequent phrase has a frequent phrase at its start and another at its end.
+                places = np.flatnonzero((reach == length - 1) & (np.append(reach[1:], 0) >= length - 1))
+                of = of[places]
+                reach[places[often[np.searchsorted(often, of)] == of]] = length
             # Only words in frequent pairs, with a 0 wherever two neighbours are no such pair.
             left = reach > 1
             right = np.append(False, left[:-1])
             kept = np.column_stack([left | right, right & ~left])
-            nothing = np.zeros(len(sequence), np.int64)
+            nothing = np.zeros(len(sequence), np.int32)
             short, reach = np.column_stack([sequence, nothing])[kept], np.column_stack([reach, nothing])[kept]
             used, short = np.unique(np.append(0, short), return_inverse=True)
             words = words.take(pa.array(used[1:] - 1))
@@ -265,7 +301,7 @@ def frequent_phrases(docs: DataFrame, depth: int = 5, least: int = 100) -> tuple
     full = binned.applyInArrow(_full_bins(width, least), "shard long, range int, size long, flags binary")
     index = shards.where("numbers is not null").select(F.col("shard").alias("shard"), "lang", "numbers", "words")
     longer = index.groupBy("shard").cogroup(full.groupBy("shard")).applyInArrow(
-        _phrases(bins, depth), "lang string, phrase string, n long, before string, after string"
+        _phrases(bins, width, depth), "lang string, phrase string, n long, before string, after string"
     )
 
     def always(word: str):
