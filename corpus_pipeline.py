@@ -32,18 +32,30 @@ def with_row_keys(docs: DataFrame) -> DataFrame:
     number = F.row_number().over(Window.orderBy("_file")).cast("long")
     files = saved(placed.select("_file").distinct().withColumn("_number", number), "files")  # one row a file
     key = F.shiftleft("_number", 40) + F.col("_row")
-    return placed.join(files, "_file").withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", key).drop("_file", "_number", "_row")
+    return placed.join(F.broadcast(files), "_file").withColumn("_given_id", F.col("doc_id")).withColumn("doc_id", key).drop("_file", "_number", "_row")
 
 
 def with_given_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.withColumn("doc_id", F.col("_given_id")).select(columns)
 
 
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows``, numbered by :func:`with_row_keys`, but for those whose doc_id is in ``dropped``.
+
+    Each task gets the dropped rows as bitmaps, with one bit for each row of a file.  So texts are
+    neither shuffled nor sorted, however many rows are dropped."""
+    bits = dropped.groupBy(F.bitmap_bucket_number("doc_id").alias("_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("doc_id")).alias("_bits"))
+    place = F.bitmap_bit_position("doc_id").cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(place, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    is_dropped = F.getbit(byte, place % 8) == 1
+    marked = rows.withColumn("_bucket", F.bitmap_bucket_number("doc_id")).join(F.broadcast(bits), "_bucket", "left")
+    return marked.where(~F.coalesce(is_dropped, F.lit(False))).drop("_bucket", "_bits")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     rows = with_row_keys(docs)
-    kept = quality.score_quality(rows).where("kept").select("doc_id")
-    return with_given_ids(rows.join(kept, "doc_id", "left_semi"), docs.columns)
+    return with_given_ids(without(rows, quality.score_quality(rows).where("not kept")), docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +67,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     members = members.join(rows.select("doc_id", "_given_id"), "doc_id")
     first = members.groupBy("component_id").agg(F.min(F.struct("_given_id", "doc_id")).alias("first")).select("first.doc_id")
     others = members.select("doc_id").join(first, "doc_id", "left_anti")
-    return with_given_ids(rows.join(others, "doc_id", "left_anti"), docs.columns)
+    return with_given_ids(without(rows, others), docs.columns)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from xmlzones.llm import jaccard, packing, pieces, quality, records, secrets, sharding, spots, tokens, units, warc, weighting
+from xmlzones.llm import jaccard, packing, pieces, quality, records, secrets, sharding, spots, tables, tokens, units, warc, weighting
 
 SCHEMA = "doc_id long, text string, key string, part int, n long"  # the last three clash with names in use
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -301,6 +301,24 @@ def test_stages_judge_rows_whose_ids_repeat_or_are_null(spark):
     assert texts(corpus_pipeline.remove_secrets) == collections.Counter([*rows[:5], (None, rows[5][1].replace(key, "[secret]")), rows[6]])
 
 
+def test_rows_are_dropped_without_a_shuffle_of_the_texts(spark):
+    docs = spark.range(70_000).selectExpr("id % 9 AS doc_id", "concat('text ', id) AS text").repartition(3)
+    rows = tables.saved(corpus_pipeline.with_row_keys(docs), "rows")
+    dropped = rows.where("hash(text) % 3 = 0").select("doc_id")
+    kept = corpus_pipeline.without(rows, dropped)
+    assert sorted(r.text for r in kept.collect()) == sorted(r.text for r in rows.where("hash(text) % 3 != 0").collect())
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if many rows were dropped
+    try:
+        for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_one_of_each_group):
+            plan = stage(spark, docs.limit(50), "")._jdf.queryExecution().executedPlan().toString()
+            texts = [line for line in plan.splitlines() if "text#" in line]
+            assert texts and not any("Exchange" in line or "SortMergeJoin" in line for line in texts)
+            assert plan.index("BroadcastHashJoin") < (plan + "SortMergeJoin").index("SortMergeJoin")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard.jaccard_groups(none).count() == 0
