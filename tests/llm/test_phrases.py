@@ -69,3 +69,25 @@ def test_a_shard_takes_few_bytes_a_word():
         tracemalloc.stop()
     assert counted > 100_000
     assert peak < 175 * len(sequence)
+
+
+def test_binning_a_shard_takes_few_bytes_a_word():
+    rng = np.random.default_rng(6)
+    text = " ".join(f"w{x}" for x in rng.zipf(1.3, 500_000) % 20_000)
+    sequence, words = phrases.word_numbers(pa.array([text]))
+    tracemalloc.start()
+    try:
+        counted = sum(int(n.sum()) for _, _, n in phrases.bins_by_range(sequence, words, 1_000_000, 20_000, 5))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted == sum(len(sequence) - 1 - k for k in range(1, 5))  # the last place ends the text
+    assert peak < 50 * len(sequence)
+
+
+def test_texts_in_several_arrays_are_numbered_as_in_one():
+    texts = ["New york, new\tcity", "", "of the new", "York. of", "\n", "zest"]
+    sequence, words = phrases.word_numbers(pa.array(texts))
+    parted, same_words = phrases.word_numbers(*(pa.array(texts[at : at + 2]) for at in (0, 2, 4)))
+    assert parted.tolist() == sequence.tolist()
+    assert same_words.to_pylist() == words.to_pylist() == ["new", "york", "city", "of", "the", "zest"]

@@ -30,24 +30,30 @@ from xmlzones.llm.tables import documents_of, saved
 
 # Bytes of text in a shard, of which each takes a task about 60 bytes of memory.
 SHARD_BYTES = 12_000_000
+# Places of a sequence whose phrases are hashed at a time.
+BLOCK = 1 << 16
 # No phrase goes across these characters.
 STOP = r"[.,;:!?\n-\r]"
 # Bins are summed in at least so many ranges, and in one more for each so many bytes of text.
-RANGES, RANGE_BYTES = 64, 1 << 30
+RANGES, RANGE_BYTES = 64, 1 << 26
 # Parts in which a language's phrases are ranked before the last ranking.
 RANKED_APART = 64
 
 
-def word_numbers(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+def word_numbers(*texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """The lower-cased texts as one sequence of word numbers from 1, with 0 between pieces,
-    and the words by number less 1."""
-    marked = pc.replace_substring_regex(pc.ascii_lower(texts.cast(pa.large_string())), STOP + "|$", " \n ")
-    coded = pc.dictionary_encode(pc.list_flatten(pc.split_pattern(pc.replace_substring(marked, "\t", " "), " ")))
-    words = coded.dictionary
+    and the words by number less 1.  Each array of texts is cut into words on its own."""
+
+    def coded(part: pa.Array) -> pa.Array:
+        marked = pc.replace_substring_regex(pc.ascii_lower(part.cast(pa.large_string())), STOP + "|$", " \n ")
+        return pc.dictionary_encode(pc.list_flatten(pc.split_pattern(pc.replace_substring(marked, "\t", " "), " ")))
+
+    parts = pa.chunked_array([coded(part) for part in texts]).unify_dictionaries().chunks
+    words = parts[0].dictionary
     gap, stop = np.array(pc.equal(words, "")), np.array(pc.equal(words, "\n"))
-    number = np.where(gap, -1, np.where(stop, 0, np.cumsum(~gap & ~stop)))
-    sequence = number[coded.indices.to_numpy()]
-    return sequence[sequence >= 0].astype(np.int32), words.filter(pa.array(~gap & ~stop))
+    number = np.where(gap, -1, np.where(stop, 0, np.cumsum(~gap & ~stop))).astype(np.int32)
+    numbered = (number[part.indices.to_numpy()] for part in parts)
+    return np.concatenate([part[part >= 0] for part in numbered]), words.filter(pa.array(~gap & ~stop))
 
 
 class WordIndex:
@@ -96,26 +102,27 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
-def phrase_bins(sequence: np.ndarray, words: pa.Array, bins: int, depth: int) -> Iterator[np.ndarray]:
-    """For phrases of 2 to ``depth`` words, length by length: the bin of the one that starts at
-    each place of the sequence, or -1 where its piece is too short."""
+def phrase_bins(sequence: np.ndarray, words: pa.Array, bins: int, depth: int) -> np.ndarray:
+    """For phrases of 2 to ``depth`` words, a row for each length: the bin of the one that starts
+    at each place of the sequence, or -1 where its piece is too short."""
     data, at = units.text_bytes(words)
-    hashed = np.append(np.uint64(0), units.hashes(data, at[:-1], at[1:]))[sequence]
-    own, whole = hashed, sequence > 0
-    for length in range(1, depth):
-        later = np.append(hashed[length:], np.zeros(min(length, len(hashed)), np.uint64))
-        own = units.mix(own * np.uint64(3) + later)
-        whole = whole & np.append(sequence[length:] > 0, np.zeros(min(length, len(sequence)), bool))
-        yield np.where(whole, (own % np.uint64(bins)).astype(np.int64), -1)
+    hashed = np.append(np.uint64(0), units.hashes(data, at[:-1], at[1:]))
+    found = np.full((depth - 1, len(sequence)), -1, np.int64)
+    for begin in range(0, len(sequence), BLOCK):
+        block = sequence[begin : begin + BLOCK + depth - 1]
+        later, whole = hashed[block], block > 0
+        own = later
+        for length, row in enumerate(found[:, begin : begin + BLOCK], 1):
+            own = units.mix(own[:-1] * np.uint64(3) + later[length:])
+            whole = whole[:-1] & (block[length:] > 0)
+            row[: len(own)] = np.where(whole, (own % np.uint64(bins)).astype(np.int64), -1)[: len(row)]
+    return found
 
 
 def bins_by_range(sequence: np.ndarray, words: pa.Array, bins: int, width: int, depth: int) -> Iterator[tuple]:
     """The ranges of ``width`` bins that the sequence's phrases fall in, ascending: the range's
     number, its distinct bins, ascending, and how many phrases fall in each."""
-    found = np.empty((depth - 1, len(sequence)), np.int64)
-    for row, of in zip(found, phrase_bins(sequence, words, bins, depth)):
-        row[:] = of
-    found = found.ravel()
+    found = phrase_bins(sequence, words, bins, depth).ravel()
     found.sort()
     at = int(np.searchsorted(found, 0))
     while at < len(found):
@@ -176,10 +183,11 @@ def _shards(docs: DataFrame, bins: int, width: int, depth: int) -> DataFrame:
     """Texts (lang, text) as shards, with three kinds of rows: see SHARDS."""
 
     def portions(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
-        """The batch's texts by language; a text beyond SHARD_BYTES comes in several parts."""
+        """The batch's texts by language; a text beyond a quarter of SHARD_BYTES comes in
+        several parts."""
         for lang in batch.column("lang").unique():
             texts = batch.column("text").filter(pc.equal(batch.column("lang"), lang))
-            if texts.nbytes <= SHARD_BYTES:
+            if texts.nbytes <= SHARD_BYTES // 4:
                 yield lang.as_py(), texts
                 continue
             for text in texts.to_pylist():
@@ -191,8 +199,10 @@ def _shards(docs: DataFrame, bins: int, width: int, depth: int) -> DataFrame:
                     at = end
 
     def rows(number: int, lang: str, texts: list[pa.Array]) -> Iterator[pa.RecordBatch]:
-        sequence, words = word_numbers(pa.concat_arrays(texts))
+        sequence, words = word_numbers(*texts)
         words = words.cast(pa.string())
+        texts.clear()
+        pa.default_memory_pool().release_unused()  # or it keeps what cutting the texts took
 
         def batch(size: int, **columns: pa.Array) -> pa.RecordBatch:
             columns |= {"shard": pa.array(np.full(size, number)), "lang": pa.array([lang] * size, pa.string())}
@@ -232,12 +242,11 @@ def _full_bins(width: int, least: int):
     def full(counted: pa.Table) -> pa.Table:
         shards = counted.sort_by("shard")
         total = np.zeros(width, np.uint32)
-        binned = [np.cumsum(unpacked(b.as_py())) for b in shards.column("bins")]
-        for bins, counts in zip(binned, shards.column("counts")):
-            total[bins] += np.minimum(unpacked(counts.as_py()), least).astype(np.uint32)
-        flags = [np.packbits(total[bins] >= least).tobytes() for bins in binned]
-        sizes = pa.array([len(bins) for bins in binned], pa.int64())
-        return pa.table({"shard": shards.column("shard"), "range": shards.column("range"), "size": sizes, "flags": pa.array(flags, pa.binary())})
+        for steps, counts in zip(shards.column("bins"), shards.column("counts")):
+            total[np.cumsum(unpacked(steps.as_py()))] += np.minimum(unpacked(counts.as_py()), least).astype(np.uint32)
+        often = total >= least
+        flags = [np.packbits(often[np.cumsum(unpacked(steps.as_py()))]).tobytes() for steps in shards.column("bins")]
+        return pa.table({"shard": shards.column("shard"), "range": shards.column("range"), "flags": pa.array(flags, pa.binary())})
 
     return full
 
@@ -298,7 +307,7 @@ def frequent_phrases(docs: DataFrame, depth: int = 5, least: int = 100) -> tuple
     frequent = words.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
     binned = shards.where("bins is not null").select("shard", "range", "bins", "counts").groupBy("range")
-    full = binned.applyInArrow(_full_bins(width, least), "shard long, range int, size long, flags binary")
+    full = binned.applyInArrow(_full_bins(width, least), "shard long, range int, flags binary")
     index = shards.where("numbers is not null").select(F.col("shard").alias("shard"), "lang", "numbers", "words")
     longer = index.groupBy("shard").cogroup(full.groupBy("shard")).applyInArrow(
         _phrases(bins, width, depth), "lang string, phrase string, n long, before string, after string"
